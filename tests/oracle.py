@@ -1,0 +1,50 @@
+"""Compare a Spark result with DuckDB running reference SQL on the same tables."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+
+import duckdb
+from pyspark.sql import DataFrame
+
+
+def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, 6)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return _norm(v.item())
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0) for x in row)
+
+
+def normalized(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def assert_same_rows(df: DataFrame, sql: str, tables_dir: str) -> None:
+    """Same column names and the same multiset of rows (floats to 6 places)."""
+    cols, expected = duckdb_rows(sql, tables_dir)
+    assert df.columns == cols, (df.columns, cols)
+    got = normalized([tuple(r) for r in df.collect()])
+    want = normalized(expected)
+    assert len(got) == len(want), (len(got), len(want))
+    assert got == want
