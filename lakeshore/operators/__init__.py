@@ -1,7 +1,7 @@
 """DataFrame -> DataFrame building blocks shared by the jobs."""
 
 from lakeshore.operators.aggregates import conditional_counts, group_mean, latest_per_key
-from lakeshore.operators.joins import lookup_exact
+from lakeshore.operators.joins import broadcast_if_small, lookup_exact
 from lakeshore.operators.ranking import top_k
 from lakeshore.operators.relational import (
     fill_missing,
@@ -15,6 +15,7 @@ from lakeshore.operators.windows import running_mean, whole_group_mean
 
 __all__ = [
     "PRESENCE",
+    "broadcast_if_small",
     "conditional_counts",
     "feed_presence",
     "fill_missing",

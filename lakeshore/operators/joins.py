@@ -30,3 +30,13 @@ def lookup_exact(
         pairs += [F.lit(label), F.lit(value).cast(output_type)]
     table = F.create_map(*pairs)
     return df.withColumn(output, F.try_element_at(table, F.col(column))).where(F.col(output).isNotNull())
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the
+    join strategy to the planner (sort-merge, with adaptive skew splitting).
+
+    Meant for static dimensions joined to a stream: adaptive execution does not
+    re-plan micro-batches, so the size check is made once, up front.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
