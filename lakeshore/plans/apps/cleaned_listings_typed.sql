@@ -1,4 +1,4 @@
--- DuckDB reference SQL over the raw tables registered as views by name.
+-- Plain SQL for DuckDB over the raw tables registered as views by name.
 -- Cleaned listings with numeric rating (default -1) and price without its dollar sign.
 WITH typed AS (
   SELECT App AS application_name, Category AS category, TRY_CAST(Rating AS DOUBLE) AS r, TRY_CAST(Reviews AS FLOAT) AS reviews, Size AS size,

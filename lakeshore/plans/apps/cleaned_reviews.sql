@@ -1,4 +1,4 @@
--- DuckDB reference SQL over the raw tables registered as views by name.
+-- Plain SQL for DuckDB over the raw tables registered as views by name.
 -- Cleaned reviews: exact sentiment lookup, scores as floats.
 WITH reviews AS (
   SELECT App AS application_name, Translated_Review AS translated_review, CAST(ranks.sentiment_rank AS BIGINT) AS sentiment_rank,

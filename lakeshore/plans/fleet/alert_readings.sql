@@ -1,4 +1,4 @@
--- DuckDB reference SQL over the raw tables registered as views by name.
+-- Plain SQL for DuckDB over the raw tables registered as views by name.
 -- Enriched readings that break the speed, rpm or gear rule.
 WITH messages AS (
   SELECT "offset", "timestamp", decode(value) AS value_text,

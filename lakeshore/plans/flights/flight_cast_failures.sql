@@ -1,4 +1,4 @@
--- DuckDB reference SQL over the raw tables registered as views by name.
+-- Plain SQL for DuckDB over the raw tables registered as views by name.
 -- Per feed and numeric column: raw cells and cells the lenient typing rejects.
 SELECT 'flights' AS feed, 'DayofMonth' AS column_name, count(DayofMonth) AS raw_values, count(*) FILTER (WHERE DayofMonth IS NOT NULL AND (CASE WHEN regexp_full_match(DayofMonth, '\s*[+-]?(\d+\.?\d*|\.\d+)\s*') THEN TRY_CAST(trunc(TRY_CAST(regexp_extract(DayofMonth, '[+-]?(\d+\.?\d*|\.\d+)', 0) AS DECIMAL(38,6))) AS INTEGER) END) IS NULL) AS failed FROM flight_feed
 UNION ALL

@@ -1,4 +1,4 @@
--- DuckDB reference SQL over the raw tables registered as views by name.
+-- Plain SQL for DuckDB over the raw tables registered as views by name.
 -- Raw labels outside the exact content-rating and sentiment lookups, with their row counts.
 SELECT 'apps' AS source, Content_Rating AS label, count(*) AS dropped FROM app_catalog
 WHERE Content_Rating IS NULL OR Content_Rating NOT IN ('Adults only 18+', 'Mature 17+', 'Teen', 'Everyone 10+', 'Everyone')

@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs.
+"""Plain SQL kept beside the jobs.
 
 Some jobs have a plain-SQL statement of their result, written for DuckDB over
 the raw tables registered as views under their table names.  They document
@@ -11,6 +11,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(package: str, name: str) -> str:
+def plain_sql(package: str, name: str) -> str:
     """The text of ``<name>.sql`` in ``package`` (e.g. ``lakeshore.plans.flights``)."""
     return resources.files(package).joinpath(f"{name}.sql").read_text()

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL on the same tables."""
+"""Compare a Spark result with DuckDB running plain SQL on the same tables."""
 
 from __future__ import annotations
 

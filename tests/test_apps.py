@@ -1,4 +1,4 @@
-"""App store jobs: reference SQL, edge cases, stream equals batch."""
+"""App store jobs: plain SQL, edge cases, stream equals batch."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lakeshore.plans import apps
 from lakeshore.plans.apps import transforms as t
-from lakeshore.plans.sql import reference_sql
+from lakeshore.plans.sql import plain_sql
 
 from tests.conftest import data_dir
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 PKG = "lakeshore.plans.apps"
 
@@ -26,9 +26,9 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_against_reference_sql(spark, job, sql, scale):
+def test_against_plain_sql(spark, job, sql, scale):
     tables = data_dir(scale)
-    assert_same_rows(job(spark, tables), reference_sql(PKG, sql), tables)
+    assert_same_rows(job(spark, tables), plain_sql(PKG, sql), tables)
 
 
 def _raw_listing(spark, rows):

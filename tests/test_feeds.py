@@ -1,4 +1,4 @@
-"""Feed jobs: reference SQL, round trips, the T/t case clash, partitions."""
+"""Feed jobs: plain SQL, round trips, the T/t case clash, partitions."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lakeshore.plans import feeds
 from lakeshore.plans.feeds import transforms as t
-from lakeshore.plans.sql import reference_sql
+from lakeshore.plans.sql import plain_sql
 
 from tests.conftest import data_dir
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 PKG = "lakeshore.plans.feeds"
 
@@ -27,9 +27,9 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
-def test_against_reference_sql(spark, job, sql, scale):
+def test_against_plain_sql(spark, job, sql, scale):
     tables = data_dir(scale)
-    assert_same_rows(job(spark, tables), reference_sql(PKG, sql), tables)
+    assert_same_rows(job(spark, tables), plain_sql(PKG, sql), tables)
 
 
 def _pages(spark, bodies):

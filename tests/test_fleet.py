@@ -1,4 +1,4 @@
-"""Fleet jobs: reference SQL, edge cases, streams equal their batch forms."""
+"""Fleet jobs: plain SQL, edge cases, streams equal their batch forms."""
 
 from __future__ import annotations
 
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from lakeshore.functions import round_quotient
 from lakeshore.plans import fleet
 from lakeshore.plans.fleet import transforms as t
-from lakeshore.plans.sql import reference_sql
+from lakeshore.plans.sql import plain_sql
 
 from tests.conftest import data_dir
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 PKG = "lakeshore.plans.fleet"
 
@@ -34,9 +34,9 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{c[0].__name__}" for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_against_reference_sql(spark, job, sql, scale):
+def test_against_plain_sql(spark, job, sql, scale):
     tables = data_dir(scale)
-    assert_same_rows(job(spark, tables), reference_sql(PKG, sql), tables)
+    assert_same_rows(job(spark, tables), plain_sql(PKG, sql), tables)
 
 
 def test_decode_edge_cases(spark):

@@ -1,4 +1,4 @@
-"""Flights jobs: checked against reference SQL and hand-made edge cases."""
+"""Flights jobs: checked against plain SQL and hand-made edge cases."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from lakeshore.plans import flights as fl
 from lakeshore.plans.flights import transforms as t
-from lakeshore.plans.sql import reference_sql
+from lakeshore.plans.sql import plain_sql
 from lakeshore.functions import lenient_int
 from lakeshore.operators import feed_presence, only_in, present_in_both
 
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 PKG = "lakeshore.plans.flights"
 
@@ -37,11 +37,11 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[1] + "-" + c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_against_reference_sql(spark, job, sql, scale):
+def test_against_plain_sql(spark, job, sql, scale):
     from tests.conftest import data_dir
 
     tables = data_dir(scale)
-    assert_same_rows(job(spark, tables), reference_sql(PKG, sql), tables)
+    assert_same_rows(job(spark, tables), plain_sql(PKG, sql), tables)
 
 
 def test_lenient_int_examples(spark):

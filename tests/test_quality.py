@@ -1,4 +1,4 @@
-"""Quality reports: reference SQL and their laws."""
+"""Quality reports: plain SQL and their laws."""
 
 from __future__ import annotations
 
@@ -6,20 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.plans import apps, quality
-from lakeshore.plans.sql import reference_sql
+from lakeshore.plans.sql import plain_sql
 from lakeshore.sources import read_table
 
 from tests.conftest import data_dir
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 PKG = "lakeshore.plans.quality"
 
 
 @pytest.mark.parametrize("job,sql", [(quality.lookup_rejects, "rejected_labels"), (quality.join_key_repeats, "repeated_keys")])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_against_reference_sql(spark, job, sql, scale):
+def test_against_plain_sql(spark, job, sql, scale):
     tables = data_dir(scale)
-    assert_same_rows(job(spark, tables), reference_sql(PKG, sql), tables)
+    assert_same_rows(job(spark, tables), plain_sql(PKG, sql), tables)
 
 
 def test_rejects_account_for_dropped_rows(spark, odd):
