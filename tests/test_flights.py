@@ -32,6 +32,8 @@ CASES = [
     (fl.carrier_delay_averages, "carrier_delay_averages"),
     (fl.top_routes, "top_routes"),
     (fl.flight_cast_failures, "flight_cast_failures"),
+    (fl.reconcile_flight_feeds, "reconcile_row_counts"),
+    (fl.flights_batch_run, "batch_row_counts"),
 ]
 
 
