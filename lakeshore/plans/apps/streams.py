@@ -22,6 +22,7 @@ from lakeshore.plans.apps.transforms import (
     with_listings,
 )
 from lakeshore.sources import Topic, stream_parquet, stream_to_parquet
+from lakeshore.streaming import start_stateful
 
 
 def publish_review_files(
@@ -51,16 +52,23 @@ def running_sentiment(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per-app sentiment over every review message so far, joined to the
     listings and published as updates (only the apps each batch touched).
 
     State is keyed by app name and lives in the checkpoint; it grows with the
-    number of apps, not with the number of reviews.
+    number of apps, not with the number of reviews.  Reviews are partially
+    aggregated before the shuffle, so an app with a large share of the reviews
+    does not overload one task.
     """
     reviews = decode_reviews(reviews_topic.read_stream(spark, max_files_per_trigger=max_files_per_trigger))
     updates = with_listings(sentiment_per_app(reviews), listings)
-    return stats_topic.publish_stream(encode_json(updates), checkpoint, "update", processing_time=processing_time)
+    return start_stateful(
+        spark,
+        lambda: stats_topic.publish_stream(encode_json(updates), checkpoint, "update", processing_time=processing_time),
+        state_partitions,
+    )
 
 
 def latest_review_stats(spark: SparkSession, stats_topic: Topic) -> DataFrame:

@@ -17,6 +17,7 @@ from lakeshore.functions import decode_json, encode_json
 from lakeshore.operators import latest_per_key
 from lakeshore.plans.fleet import transforms as t
 from lakeshore.sources import Topic, stream_to_parquet
+from lakeshore.streaming import start_stateful
 
 
 def read_readings(spark: SparkSession, sensor_topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -97,11 +98,16 @@ def raw_to_alert_files(
 
 
 def running_alert_counts(
-    spark: SparkSession, alerts_topic: Topic, counts_topic: Topic, checkpoint: str
+    spark: SparkSession,
+    alerts_topic: Topic,
+    counts_topic: Topic,
+    checkpoint: str,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """All-time alert count per car, published for the cars each batch touched."""
     alert_rows = decode_enriched(alerts_topic.read_stream(spark))
-    return counts_topic.publish_stream(encode_json(t.alerts_per_car(alert_rows)), checkpoint, "update")
+    counts = encode_json(t.alerts_per_car(alert_rows))
+    return start_stateful(spark, lambda: counts_topic.publish_stream(counts, checkpoint, "update"), state_partitions)
 
 
 def latest_alert_counts(spark: SparkSession, counts_topic: Topic) -> DataFrame:

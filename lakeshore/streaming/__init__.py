@@ -1,5 +1,5 @@
 """Bounded, resumable Structured Streaming runs."""
 
-from lakeshore.streaming.runs import drain
+from lakeshore.streaming.runs import drain, start_stateful
 
-__all__ = ["drain"]
+__all__ = ["drain", "start_stateful"]

@@ -9,6 +9,9 @@ or a lost executor.  For a live service pass ``processing_time`` instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -19,3 +22,23 @@ def drain(*queries: StreamingQuery) -> None:
         error = query.exception()
         if error is not None:
             raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
+
+
+def start_stateful(spark: SparkSession, start: Callable[[], StreamingQuery], state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stateful query with ``state_partitions`` state-store partitions.
+
+    A stateful query fixes its partition count from ``spark.sql.shuffle.partitions``
+    when it first starts and keeps it in its checkpoint for life.  Every
+    micro-batch touches every state partition, so the count should follow the
+    cluster's parallelism rather than a batch-oriented default.  The setting
+    is applied only while the query starts; the session keeps its own value.
+    Without ``state_partitions``, the context's default parallelism is used.
+    """
+    key = "spark.sql.shuffle.partitions"
+    wanted = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(wanted))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)
