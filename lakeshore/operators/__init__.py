@@ -1,7 +1,7 @@
 """DataFrame -> DataFrame building blocks shared by the jobs."""
 
 from lakeshore.operators.aggregates import conditional_counts, group_mean, latest_per_key
-from lakeshore.operators.joins import broadcast_if_small, lookup_exact
+from lakeshore.operators.joins import broadcast_if_small, fits_broadcast, lookup_exact, salted_left_join
 from lakeshore.operators.ranking import top_k
 from lakeshore.operators.relational import (
     fill_missing,
@@ -18,6 +18,7 @@ __all__ = [
     "broadcast_if_small",
     "conditional_counts",
     "feed_presence",
+    "fits_broadcast",
     "fill_missing",
     "filter_any_rule",
     "filter_threshold",
@@ -29,6 +30,7 @@ __all__ = [
     "present_in_both",
     "project_alias",
     "running_mean",
+    "salted_left_join",
     "top_k",
     "whole_group_mean",
 ]

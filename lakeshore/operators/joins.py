@@ -32,11 +32,43 @@ def lookup_exact(
     return df.withColumn(output, F.try_element_at(table, F.col(column))).where(F.col(output).isNotNull())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the
-    join strategy to the planner (sort-merge, with adaptive skew splitting).
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, checked by counting at
+    most ``max_rows + 1`` of them.
 
     Meant for static dimensions joined to a stream: adaptive execution does not
     re-plan micro-batches, so the size check is made once, up front.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    salts: int,
+    salt_columns: list[str],
+) -> DataFrame:
+    """Left join on ``left_key == right_key`` that spreads hot keys.
+
+    Each left row gets a salt in ``[0, salts)`` hashed from its own
+    ``salt_columns`` (deterministic, so a retried task salts alike) and the
+    right side is repeated once per salt; the join is on (key, salt).  A key
+    holding a third of the left rows then lands in ``salts`` tasks instead of
+    one.  The right side grows ``salts`` times, so salt only joins whose right
+    side is a dimension.  Works on streams, where adaptive skew handling does
+    not apply.
+    """
+    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_columns]), F.lit(salts)))
+    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    lhs, rhs = salted_left.alias("_l"), salted_right.alias("_r")
+    cond = (F.col(f"_l.{left_key}").cast("bigint") == F.col(f"_r.{right_key}")) & (F.col("_l._salt") == F.col("_r._salt"))
+    keep = [F.col(f"_l.`{c}`") for c in left.columns] + [F.col(f"_r.`{c}`") for c in right.columns if c not in left.columns]
+    return lhs.join(rhs, cond, "left").select(*keep)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the
+    join strategy to the planner (sort-merge, with adaptive skew splitting)."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 )
 
 from lakeshore.functions import decode_json, hashed_int, round_quotient
-from lakeshore.operators import broadcast_if_small, filter_any_rule, top_k
+from lakeshore.operators import filter_any_rule, fits_broadcast, salted_left_join, top_k
 
 #: A sensor reading as its JSON message carries it.
 SENSOR_SCHEMA = StructType(
@@ -98,6 +98,9 @@ GEAR_STEP = 30
 #: Car profiles up to this many rows are broadcast to the readings.
 CAR_BROADCAST_ROWS = 2_000_000
 
+#: Beyond that, readings are salted over this many tasks per car.
+CAR_JOIN_SALTS = 16
+
 
 def model_dimension(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(MODELS, MODEL_SCHEMA)
@@ -152,19 +155,31 @@ def car_profiles(cars: DataFrame, models: DataFrame, colors: DataFrame) -> DataF
     )
 
 
-def _enrich(readings: DataFrame, profiles: DataFrame, step: float) -> DataFrame:
-    joined = readings.join(profiles, readings["car_id"].cast("bigint") == profiles["car_id"], "left")
+def _join_profiles(readings: DataFrame, profiles: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Readings left-joined to car profiles: broadcast when the registry is
+    small enough, else a salted shuffle join that splits hot cars."""
+    if fits_broadcast(profiles, broadcast_rows):
+        joined = readings.join(F.broadcast(profiles), readings["car_id"].cast("bigint") == profiles["car_id"], "left")
+        return joined.select(readings["*"], *[profiles[c] for c in profiles.columns if c != "car_id"])
+    profiles = profiles.withColumnRenamed("car_id", "_profile_car_id")
+    return salted_left_join(readings, profiles, "car_id", "_profile_car_id", CAR_JOIN_SALTS, readings.columns).drop(
+        "_profile_car_id"
+    )
+
+
+def _enrich(readings: DataFrame, profiles: DataFrame, step: float, broadcast_rows: int) -> DataFrame:
+    joined = _join_profiles(readings, profiles, broadcast_rows)
     return joined.select(
-        readings["event_id"].alias("eventId"),
-        readings["car_id"].alias("carId"),
+        F.col("event_id").alias("eventId"),
+        F.col("car_id").alias("carId"),
         "driver_id",
         "carBrand",
         "carModel",
         "colorName",
-        readings["speed"],
-        readings["rpm"],
-        readings["gear"],
-        round_quotient(readings["speed"], step).alias("expectedGear"),
+        "speed",
+        "rpm",
+        "gear",
+        round_quotient("speed", step).alias("expectedGear"),
         F.coalesce("_car_found", F.lit(False)).alias("_car_found"),
         "_model_found",
         "_color_found",
@@ -177,18 +192,20 @@ def enrich_readings(
     models: DataFrame,
     colors: DataFrame,
     step: float = GEAR_STEP,
+    broadcast_rows: int = CAR_BROADCAST_ROWS,
 ) -> DataFrame:
     """Readings left-joined to their car, model and colour, plus the gear
     expected at their speed.  Unknown cars keep NULL attributes; a car listed
     k times gives k rows.
 
     Cars are joined to the two dimensions first, so the readings meet a single
-    car-profile table in one join.  The profile is broadcast when it is below
-    :data:`CAR_BROADCAST_ROWS` rows, which keeps a hot car's readings spread
-    over all tasks; a larger registry goes through a shuffle join.
+    car-profile table in one join.  The profile is broadcast when it has at
+    most ``broadcast_rows`` rows, which keeps a hot car's readings spread over
+    all tasks; a larger registry goes through a salted shuffle join, which
+    spreads a hot car over :data:`CAR_JOIN_SALTS` tasks.
     """
-    profiles = broadcast_if_small(car_profiles(cars, models, colors), CAR_BROADCAST_ROWS)
-    return _enrich(readings, profiles, step).select(*ENRICHED_SCHEMA.fieldNames())
+    profiles = car_profiles(cars, models, colors)
+    return _enrich(readings, profiles, step, broadcast_rows).select(*ENRICHED_SCHEMA.fieldNames())
 
 
 def alert_rules(max_speed: int = 120, max_rpm: int = 6000) -> dict[str, Column]:
@@ -216,10 +233,15 @@ def rule_counts(enriched: DataFrame, max_speed: int = 120, max_rpm: int = 6000)
     )
 
 
-def enrichment_gaps(readings: DataFrame, cars: DataFrame, models: DataFrame, colors: DataFrame) -> DataFrame:
+def enrichment_gaps(
+    readings: DataFrame,
+    cars: DataFrame,
+    models: DataFrame,
+    colors: DataFrame,
+    broadcast_rows: int = CAR_BROADCAST_ROWS,
+) -> DataFrame:
     """One row: enriched rows, and those whose car, model or colour was not found."""
-    profiles = broadcast_if_small(car_profiles(cars, models, colors), CAR_BROADCAST_ROWS)
-    marked = _enrich(readings, profiles, GEAR_STEP)
+    marked = _enrich(readings, car_profiles(cars, models, colors), GEAR_STEP, broadcast_rows)
     return marked.agg(
         F.count(F.lit(1)).alias("enriched_rows"),
         F.count_if(~F.col("_car_found")).alias("no_car"),

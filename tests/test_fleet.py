@@ -96,3 +96,28 @@ def test_generated_events_round_trip(spark, sf001):
     cars = fleet.jobs.registered_cars(spark, sf001)
     direct = t.generate_readings(cars, 3, fleet.jobs.GENERATOR_START, 7)
     assert published.exceptAll(direct).count() == 0 and direct.exceptAll(published).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_salted_enrichment_equals_broadcast(spark, scale):
+    tables = data_dir(scale)
+    readings = t.decode_readings(fleet.jobs.sensor_topic(tables).read(spark))
+    cars = fleet.jobs.registered_cars(spark, tables)
+    dims = (t.model_dimension(spark), t.color_dimension(spark))
+    broadcast = t.enrich_readings(readings, cars, *dims)
+    salted = t.enrich_readings(readings, cars, *dims, broadcast_rows=0)
+    assert salted.count() == broadcast.count()
+    assert salted.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(salted).count() == 0
+    gaps = t.enrichment_gaps(readings, cars, *dims, broadcast_rows=0).first()
+    assert gaps == t.enrichment_gaps(readings, cars, *dims).first()
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    from lakeshore.operators import salted_left_join
+
+    left = spark.range(4000).selectExpr("CAST(7 AS INT) AS car_id", "id")
+    right = spark.createDataFrame([(7, "x")], "pid bigint, name string")
+    out = salted_left_join(left, right, "car_id", "pid", 8, ["id"])
+    assert out.count() == 4000 and out.where("name = 'x'").count() == 4000
+    per_salt = left.selectExpr("pmod(xxhash64(id), 8) AS s").groupBy("s").count().collect()
+    assert len(per_salt) == 8 and max(r["count"] for r in per_salt) < 1000
