@@ -17,7 +17,7 @@ from lakeshore.functions import decode_json, encode_json
 from lakeshore.plans.fleet import streams
 from lakeshore.plans.fleet import transforms as t
 from lakeshore.session import new_run_dir
-from lakeshore.sources import Topic, scan_parquet_schema
+from lakeshore.sources import Lake, Topic, scan_parquet_schema
 from lakeshore.streaming import drain
 
 GENERATOR_START = dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc)
@@ -128,6 +128,20 @@ def generate_sensor_events(
     return topic.read(spark).select(decode_json("value", t.GENERATED_SENSOR_SCHEMA).alias("r")).select("r.*")
 
 
+def write_fleet_dimensions(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
+    """Overwrite the model and colour dimensions under ``<lake_root>/dims``."""
+    lake = Lake(lake_root)
+    return {
+        "car_models": lake.write(t.model_dimension(spark), "dims", "car_models"),
+        "car_colors": lake.write(t.color_dimension(spark), "dims", "car_colors"),
+    }
+
+
+def write_generated_cars(spark: SparkSession, lake_root: str, n: int = 20, seed: int = 7) -> DataFrame:
+    """Overwrite ``<lake_root>/dims/cars`` with a seeded registry of ``n`` cars."""
+    return Lake(lake_root).write(t.generate_cars(spark, n, seed), "dims", "cars")
+
+
 # ---- reports ----------------------------------------------------------------
 
 

@@ -170,6 +170,7 @@ def _join_profiles(readings: DataFrame, profiles: DataFrame, broadcast_rows: int
 def _enrich(readings: DataFrame, profiles: DataFrame, step: float, broadcast_rows: int) -> DataFrame:
     joined = _join_profiles(readings, profiles, broadcast_rows)
     return joined.select(
+        F.col("current_time").alias("eventTime"),
         F.col("event_id").alias("eventId"),
         F.col("car_id").alias("carId"),
         "driver_id",
@@ -193,10 +194,12 @@ def enrich_readings(
     colors: DataFrame,
     step: float = GEAR_STEP,
     broadcast_rows: int = CAR_BROADCAST_ROWS,
+    keep_event_time: bool = False,
 ) -> DataFrame:
     """Readings left-joined to their car, model and colour, plus the gear
     expected at their speed.  Unknown cars keep NULL attributes; a car listed
-    k times gives k rows.
+    k times gives k rows.  The reading time is dropped unless
+    ``keep_event_time``, which adds it first as ``eventTime``.
 
     Cars are joined to the two dimensions first, so the readings meet a single
     car-profile table in one join.  The profile is broadcast when it has at
@@ -205,7 +208,8 @@ def enrich_readings(
     spreads a hot car over :data:`CAR_JOIN_SALTS` tasks.
     """
     profiles = car_profiles(cars, models, colors)
-    return _enrich(readings, profiles, step, broadcast_rows).select(*ENRICHED_SCHEMA.fieldNames())
+    columns = (["eventTime"] if keep_event_time else []) + ENRICHED_SCHEMA.fieldNames()
+    return _enrich(readings, profiles, step, broadcast_rows).select(*columns)
 
 
 def alert_rules(max_speed: int = 120, max_rpm: int = 6000) -> dict[str, Column]:
@@ -280,6 +284,25 @@ def rank_alerting_drivers(alert_rows: DataFrame, k: int = 10) -> DataFrame:
     return top_k(per_driver, [F.desc("alerts"), F.asc("driver_id")], k)
 
 
+def generate_cars(spark: SparkSession, n: int, seed: int, models: int = 7, colors: int = 7) -> DataFrame:
+    """A seeded registry of ``n`` cars: unique 7-digit car ids, 9-digit driver
+    ids, model and colour ids in ``1..models`` and ``1..colors``.
+
+    Car ids come from the row number, so they never collide; the other columns
+    are hashes of (seed, row, column), so the table does not depend on how
+    ``spark.range`` is partitioned.
+    """
+    if n > 9_000_000:
+        raise ValueError("7-digit car ids allow at most 9,000,000 cars")
+    row = F.col("id")
+    return spark.range(n).select(
+        (F.lit(1_000_000) + row).alias("car_id"),
+        (F.lit(100_000_000) + hashed_int(seed, 0, 900_000_000, row, F.lit("driver"))).cast("bigint").alias("driver_id"),
+        hashed_int(seed, 1, models, row, F.lit("model")).alias("model_id"),
+        hashed_int(seed, 1, colors, row, F.lit("color")).alias("color_id"),
+    )
+
+
 def generate_readings(cars: DataFrame, ticks: int, start: dt.datetime, seed: int) -> DataFrame:
     """One seeded reading per distinct car per tick.
 

@@ -121,3 +121,29 @@ def test_salted_join_spreads_a_hot_key(spark):
     assert out.count() == 4000 and out.where("name = 'x'").count() == 4000
     per_salt = left.selectExpr("pmod(xxhash64(id), 8) AS s").groupBy("s").count().collect()
     assert len(per_salt) == 8 and max(r["count"] for r in per_salt) < 1000
+
+
+def test_generated_cars(spark, tmp_path):
+    cars = t.generate_cars(spark, 500, seed=3)
+    again = t.generate_cars(spark, 500, seed=3)
+    assert cars.exceptAll(again).count() == 0
+    stats = cars.agg(
+        F.countDistinct("car_id"), F.min("car_id"), F.max("car_id"), F.min("driver_id"), F.max("driver_id"),
+        F.min("model_id"), F.max("model_id"), F.min("color_id"), F.max("color_id"),
+    ).first()
+    assert stats[0] == 500 and 1_000_000 <= stats[1] and stats[2] <= 9_999_999
+    assert 100_000_000 <= stats[3] and stats[4] <= 999_999_999
+    assert 1 <= stats[5] and stats[6] <= 7 and 1 <= stats[7] and stats[8] <= 7
+    written = fleet.jobs.write_generated_cars(spark, str(tmp_path / "lake"), n=20)
+    assert written.count() == 20 and written.columns == ["car_id", "driver_id", "model_id", "color_id"]
+    dims = fleet.jobs.write_fleet_dimensions(spark, str(tmp_path / "lake"))
+    assert dims["car_models"].count() == 7 and dims["car_colors"].count() == 7
+
+
+def test_enrichment_can_keep_event_time(spark, sf001):
+    readings = t.decode_readings(fleet.jobs.sensor_topic(sf001).read(spark))
+    cars = fleet.jobs.registered_cars(spark, sf001)
+    out = t.enrich_readings(readings, cars, t.model_dimension(spark), t.color_dimension(spark), keep_event_time=True)
+    assert out.columns[0] == "eventTime" and out.columns[1:] == t.ENRICHED_SCHEMA.fieldNames()
+    base = t.enrich_readings(readings, cars, t.model_dimension(spark), t.color_dimension(spark))
+    assert out.drop("eventTime").exceptAll(base).count() == 0 and out.count() == base.count()
