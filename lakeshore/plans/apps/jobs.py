@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeshore.plans.apps import streams
 from lakeshore.plans.apps import transforms as t
 from lakeshore.session import new_run_dir
-from lakeshore.sources import Lake, Topic, read_table
+from lakeshore.sources import Lake, Topic, read_table, spread_thin_scan
 from lakeshore.streaming import drain
 
 
@@ -22,7 +22,7 @@ def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return t.clean_review_rows(read_table(spark, tables_dir, "app_reviews"))
+    return t.clean_review_rows(spread_thin_scan(read_table(spark, tables_dir, "app_reviews")))
 
 
 def clean_apps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.plans.feeds import transforms as t
 from lakeshore.session import new_run_dir
-from lakeshore.sources import Topic, overwrite_parquet, read_table, stream_to_parquet
+from lakeshore.sources import Topic, overwrite_parquet, read_table, spread_thin_scan, stream_to_parquet
 from lakeshore.streaming import drain
 
 
 def publish_trips(spark: SparkSession, tables_dir: str, trips_topic: Topic) -> None:
     """Split the saved pages and publish one message per trip."""
-    trips_topic.publish(t.split_pages(read_table(spark, tables_dir, "taxi_pages")))
+    trips_topic.publish(t.split_pages(spread_thin_scan(read_table(spark, tables_dir, "taxi_pages"))))
 
 
 def land_trips(

@@ -17,7 +17,7 @@ from lakeshore.functions import decode_json, encode_json
 from lakeshore.plans.fleet import streams
 from lakeshore.plans.fleet import transforms as t
 from lakeshore.session import new_run_dir
-from lakeshore.sources import Lake, Topic, scan_parquet_schema
+from lakeshore.sources import Lake, Topic, scan_parquet_schema, spread_thin_scan
 from lakeshore.streaming import drain
 
 GENERATOR_START = dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc)
@@ -33,8 +33,12 @@ def registered_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_parquet_schema(spark, f"{tables_dir.rstrip('/')}/car_fleet.parquet", t.CAR_SCHEMA)
 
 
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_thin_scan(sensor_topic(tables_dir).read(spark))
+
+
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return t.decode_readings(sensor_topic(tables_dir).read(spark))
+    return t.decode_readings(_messages(spark, tables_dir))
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +151,7 @@ def write_generated_cars(spark: SparkSession, lake_root: str, n: int = 20, seed:
 
 def sensor_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor messages that decode to no readable field."""
-    return t.decode_failures(sensor_topic(tables_dir).read(spark))
+    return t.decode_failures(_messages(spark, tables_dir))
 
 
 def distinct_sensor_events(spark: SparkSession, tables_dir: str) -> DataFrame:

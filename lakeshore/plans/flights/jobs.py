@@ -25,17 +25,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.plans.flights import transforms as t
-from lakeshore.sources import Lake, read_table
+from lakeshore.sources import Lake, read_table, spread_thin_scan
 
 
 def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spread_thin_scan(_raw(spark, tables_dir, name))
+
+
 def _typed_feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
-        t.type_flights(_raw(spark, tables_dir, "flight_feed")),
-        t.type_flights(_raw(spark, tables_dir, "flight_feed_raw")),
+        t.type_flights(_feed(spark, tables_dir, "flight_feed")),
+        t.type_flights(_feed(spark, tables_dir, "flight_feed_raw")),
     )
 
 
@@ -76,11 +80,11 @@ class FlightStages:
         return self._stage("airports", "source", lambda: _typed_airports(self.spark, self.tables_dir))
 
     def flights(self) -> DataFrame:
-        return self._stage("flights", "source", lambda: t.type_flights(_raw(self.spark, self.tables_dir, "flight_feed")))
+        return self._stage("flights", "source", lambda: t.type_flights(_feed(self.spark, self.tables_dir, "flight_feed")))
 
     def flights_raw(self) -> DataFrame:
         return self._stage(
-            "flights_raw", "source", lambda: t.type_flights(_raw(self.spark, self.tables_dir, "flight_feed_raw"))
+            "flights_raw", "source", lambda: t.type_flights(_feed(self.spark, self.tables_dir, "flight_feed_raw"))
         )
 
     def presence(self) -> DataFrame:
@@ -189,8 +193,8 @@ def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flight_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw numeric cells per feed and column that could not be typed."""
     feeds = {
-        "flights": _raw(spark, tables_dir, "flight_feed"),
-        "flights_raw": _raw(spark, tables_dir, "flight_feed_raw"),
+        "flights": _feed(spark, tables_dir, "flight_feed"),
+        "flights_raw": _feed(spark, tables_dir, "flight_feed_raw"),
     }
     return t.cast_failures(feeds)
 

@@ -5,6 +5,7 @@ from lakeshore.sources.files import (
     read_table,
     scan_csv,
     scan_parquet_schema,
+    spread_thin_scan,
     stream_csv,
     stream_parquet,
 )
@@ -27,6 +28,7 @@ __all__ = [
     "read_table",
     "scan_csv",
     "scan_parquet_schema",
+    "spread_thin_scan",
     "stream_csv",
     "stream_parquet",
     "stream_to_console",

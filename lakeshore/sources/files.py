@@ -72,3 +72,19 @@ def stream_parquet(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_stream_location(path))
+
+
+def spread_thin_scan(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread a batch scan that yields too few partitions for the cluster.
+
+    A table stored as one large row group is read by one task, and so is all
+    the per-row parsing fused into that scan.  When the scan has fewer than
+    half of ``parallelism`` partitions (default: the context's default
+    parallelism), its rows are redistributed round-robin first.  A table
+    spread over many files already has enough partitions and is returned
+    unchanged, so on a large input this adds no shuffle.
+    """
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < target:
+        return df.repartition(target)
+    return df

@@ -65,11 +65,15 @@ class Topic:
         starting_offsets: str = "earliest",
         fail_on_data_loss: bool = True,
         max_files_per_trigger: int | None = None,
+        min_partitions: int | None = None,
     ) -> DataFrame:
         """Subscribe to the topic as a stream with at least a ``value`` column.
 
         ``starting_offsets`` and ``fail_on_data_loss`` are Kafka's options; a
         folder topic always starts from its first file, which is ``earliest``.
+        Kafka reads one task per topic partition unless ``min_partitions``
+        (default: the context's default parallelism) splits the offset ranges,
+        so a single-partition topic is still decoded by many tasks.
         """
         if self.is_kafka:
             return (
@@ -78,6 +82,7 @@ class Topic:
                 .option("subscribe", self.name)
                 .option("startingOffsets", starting_offsets)
                 .option("failOnDataLoss", str(fail_on_data_loss).lower())
+                .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
                 .load()
             )
         schema = spark.read.parquet(self.path).schema if self._is_table() else FOLDER_SCHEMA
@@ -91,6 +96,7 @@ class Topic:
                 .option("kafka.bootstrap.servers", self.servers)
                 .option("subscribe", self.name)
                 .option("startingOffsets", "earliest")
+                .option("minPartitions", str(spark.sparkContext.defaultParallelism))
                 .load()
             )
         if self._is_table():
