@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.plans.flights import transforms as t
-from lakeshore.sources import Lake, read_table, spread_thin_scan
+from lakeshore.sources import Lake, read_table
 
 
 def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,7 +33,9 @@ def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spread_thin_scan(_raw(spark, tables_dir, name))
+    # Typing is cheap and the reconciliation shuffle follows right away, so
+    # the feeds are not spread before it.
+    return _raw(spark, tables_dir, name)
 
 
 def _typed_feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
