@@ -19,6 +19,9 @@ and continue from the stored copy, overwriting on every rerun:
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,20 +67,36 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 class FlightStages:
     """Writes the stages of the flights batch to the lake, each once per run,
-    and hands the stored copies to the next stage."""
+    and hands the stored copies to the next stage.
+
+    :meth:`together` writes independent stages at the same time: Spark's
+    scheduler then overlaps their jobs instead of leaving executors idle
+    between small writes.  A stage asked for by two threads is built once.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, lake: Lake | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.lake = lake or Lake.for_dataset(spark, tables_dir)
         self._done: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     def _stage(self, name: str, zone: str, build) -> DataFrame:
         key = f"{zone}/{name}"
-        if key not in self._done:
-            self._done[key] = self.lake.write(build(), zone, name)
+        with self._guard:
+            lock = self._locks.setdefault(key, threading.Lock())
+        with lock:
+            if key not in self._done:
+                self._done[key] = self.lake.write(build(), zone, name)
         return self._done[key]
 
+    @staticmethod
+    def together(*stages: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Run independent stage methods concurrently; return their tables."""
+        with ThreadPoolExecutor(max_workers=len(stages)) as pool:
+            return [f.result() for f in [pool.submit(stage) for stage in stages]]
+
     def airports(self) -> DataFrame:
         return self._stage("airports", "source", lambda: _typed_airports(self.spark, self.tables_dir))
 
@@ -169,6 +188,7 @@ def busiest_airports_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame
     """From the raw airport list and both raw feeds to the ten busiest
     airports, writing every stage on the way."""
     stages = FlightStages(spark, tables_dir)
+    stages.together(stages.airports, stages.flights, stages.flights_raw)
     return t.rank_departure_airports(stages.dated(), stages.airports())
 
 
@@ -204,6 +224,8 @@ def flight_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_flight_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed feeds, matched and unmatched flights; report sizes."""
     stages = FlightStages(spark, tables_dir)
+    stages.together(stages.flights, stages.flights_raw)
+    stages.together(stages.matched, stages.unmatched)
     return row_counts(
         {
             "flights": stages.flights(),
@@ -217,6 +239,9 @@ def reconcile_flight_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flights_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole flights batch, every stage written; one row count per table."""
     stages = FlightStages(spark, tables_dir)
+    stages.together(stages.airports, stages.flights, stages.flights_raw)
+    stages.together(stages.matched, stages.unmatched)
+    stages.together(stages.top_airports, stages.anomalies_running, stages.anomalies_all_time)
     return row_counts(
         {
             "airports": stages.airports(),
