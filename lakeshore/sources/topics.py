@@ -15,8 +15,14 @@ Parts are kept in a ``part`` partition column whose value sorts in publication
 order for streams (``s`` and a zero-padded batch id), which is what a reader
 needs to find each key's latest update in a changelog.
 
+Like a Kafka topic, a folder topic has a number of partitions: each
+published part is spread round-robin over that many files (default: the
+context's default parallelism), so the consumers' tasks share the decoding.
+
 A folder topic can also be an existing Parquet table of messages, such as a
-captured Kafka topic with ``offset``, ``timestamp`` and ``value`` columns.
+captured Kafka topic with ``offset``, ``timestamp`` and ``value`` columns.  A
+stream over such a table spreads its rows over the cluster's tasks when the
+table is one file.
 """
 
 from __future__ import annotations
@@ -28,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshore.sources.files import stream_parquet
+from lakeshore.sources.files import spread_thin_scan, stream_parquet
 
 #: Columns of a folder topic.
 FOLDER_SCHEMA = "key binary, value binary, part string"
@@ -41,14 +47,15 @@ class Topic:
     name: str
     servers: str | None = None
     path: str | None = None
+    partitions: int | None = None
 
     @classmethod
     def kafka(cls, servers: str, name: str) -> Topic:
         return cls(name=name, servers=servers)
 
     @classmethod
-    def folder(cls, path: str, name: str | None = None) -> Topic:
-        return cls(name=name or path.rstrip("/").rsplit("/", 1)[-1], path=path.rstrip("/"))
+    def folder(cls, path: str, name: str | None = None, partitions: int | None = None) -> Topic:
+        return cls(name=name or path.rstrip("/").rsplit("/", 1)[-1], path=path.rstrip("/"), partitions=partitions)
 
     @property
     def is_kafka(self) -> bool:
@@ -85,8 +92,13 @@ class Topic:
                 .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
                 .load()
             )
-        schema = spark.read.parquet(self.path).schema if self._is_table() else FOLDER_SCHEMA
-        return stream_parquet(spark, self.path, schema, max_files_per_trigger)
+        if self._is_table():
+            table = spark.read.parquet(self.path)
+            stream = stream_parquet(spark, self.path, table.schema, max_files_per_trigger)
+            if spread_thin_scan(table) is not table:
+                stream = stream.repartition(spark.sparkContext.defaultParallelism)
+            return stream
+        return stream_parquet(spark, self.path, FOLDER_SCHEMA, max_files_per_trigger)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages currently in the topic, as a batch."""
@@ -114,6 +126,9 @@ class Topic:
         key = F.col("key").cast("binary") if "key" in df.columns else F.lit(None).cast("binary")
         return df.select(key.alias("key"), F.col("value").cast("binary").alias("value"))
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        return messages.repartition(self.partitions or messages.sparkSession.sparkContext.defaultParallelism)
+
     def publish(self, df: DataFrame) -> None:
         """Publish every row of a batch ``df`` (a ``value`` column, optional ``key``)."""
         messages = self._as_message(df)
@@ -122,7 +137,7 @@ class Topic:
                 "topic", self.name
             ).save()
             return
-        messages.write.mode("append").parquet(f"{self.path}/part=b{uuid.uuid4().hex}")
+        self._spread(messages).write.mode("append").parquet(f"{self.path}/part=b{uuid.uuid4().hex}")
 
     def publish_stream(
         self,
@@ -151,9 +166,9 @@ class Topic:
                 .option("topic", self.name)
                 .start()
             )
-        path = self.path
+        path, spread = self.path, self._spread
 
         def write_part(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{path}/part=s{batch_id:012d}")
+            spread(batch).write.mode("overwrite").parquet(f"{path}/part=s{batch_id:012d}")
 
         return writer.foreachBatch(write_part).start()
