@@ -21,7 +21,7 @@ from lakeshore.plans.apps.transforms import (
     sentiment_per_app,
     with_listings,
 )
-from lakeshore.sources import Topic, stream_parquet, stream_to_parquet
+from lakeshore.sources import Topic, stream_parquet, stream_to_console, stream_to_parquet
 from lakeshore.streaming import start_stateful
 
 
@@ -94,10 +94,8 @@ def consume_review_stats(
     return stream_to_parquet(updates.select("s.*"), sink_path, checkpoint, processing_time=processing_time)
 
 
-def watch_review_stats(spark: SparkSession, stats_topic: Topic):
+def watch_review_stats(spark: SparkSession, stats_topic: Topic) -> StreamingQuery:
     """Print every sentiment update to the console as it arrives."""
-    from lakeshore.sources import stream_to_console
-
     updates = stats_topic.read_stream(spark).select(decode_json("value", REVIEW_STATS_CONSUMER_SCHEMA).alias("s"))
     return stream_to_console(updates.select("s.*"), "append")
 
