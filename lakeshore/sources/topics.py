@@ -15,9 +15,10 @@ Parts are kept in a ``part`` partition column whose value sorts in publication
 order for streams (``s`` and a zero-padded batch id), which is what a reader
 needs to find each key's latest update in a changelog.
 
-Like a Kafka topic, a folder topic has a number of partitions: each
-published part is spread round-robin over that many files (default: the
-context's default parallelism), so the consumers' tasks share the decoding.
+Like a Kafka topic, a folder topic has a number of partitions: a published
+part that arrives in fewer than half that many tasks is spread round-robin
+over that many files (default: the context's default parallelism), so the
+consumers' tasks share the decoding.
 
 A folder topic can also be an existing Parquet table of messages, such as a
 captured Kafka topic with ``offset``, ``timestamp`` and ``value`` columns.  A
@@ -127,7 +128,9 @@ class Topic:
         return df.select(key.alias("key"), F.col("value").cast("binary").alias("value"))
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        return messages.repartition(self.partitions or messages.sparkSession.sparkContext.defaultParallelism)
+        """Spread messages over the topic's partitions unless they already
+        arrive spread over at least half as many tasks."""
+        return spread_thin_scan(messages, self.partitions)
 
     def publish(self, df: DataFrame) -> None:
         """Publish every row of a batch ``df`` (a ``value`` column, optional ``key``)."""
