@@ -44,7 +44,7 @@ def test_lake_rerun_overwrites(spark, tmp_path):
 
 def test_folder_topic_round_trip_and_partitions(spark, tmp_path):
     topic = Topic.folder(str(tmp_path / "topic"), partitions=3)
-    topic.publish(spark.range(10).select(F.col("id").cast("string").alias("value")))
+    topic.publish(spark.range(10).coalesce(1).select(F.col("id").cast("string").alias("value")))
     values = topic.read_values(spark)
     assert sorted(int(r.value) for r in values.collect()) == list(range(10))
     files = [f for f in (tmp_path / "topic").rglob("*.parquet")]
