@@ -13,6 +13,7 @@ from lakeshore.plans.sql import plain_sql
 from lakeshore.functions import lenient_int
 from lakeshore.operators import feed_presence, only_in, present_in_both
 
+from tests.conftest import data_dir
 from tests.sql_check import assert_same_rows
 
 PKG = "lakeshore.plans.flights"
@@ -40,14 +41,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[1] + "-" + c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_plain_sql(spark, job, sql, scale):
-    from tests.conftest import data_dir
-
     tables = data_dir(scale)
     assert_same_rows(job(spark, tables), plain_sql(PKG, sql), tables)
 
 
 def test_lenient_int_examples(spark):
-    # Text spellings of numbers as they occur in the raw feeds.
+    # Made-up spellings of numbers, like those found in the raw feeds.
     cases = {
         " 7 ": 7, "12.00": 12, "-3.7": -3, ".5": 0, "7.": 7, "+5": 5, "-0.9": 0,
         "": None, "x": None, "1e2": None, "NA": None, "99999999999": None,
@@ -106,3 +105,41 @@ def test_batch_run_reports_and_overwrites(spark, sf001):
     assert first["dated"] == fl.flights_dated(spark, sf001).count()
     assert first["top_airports"] == 10
     assert first["anomalies_running"] == fl.delay_anomalies_running(spark, sf001).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matched_and_unmatched_partition_the_distinct_union(spark, scale):
+    tables = data_dir(scale)
+    from lakeshore.sources import read_table
+
+    a = t.type_flights(read_table(spark, tables, "flight_feed"))
+    b = t.type_flights(read_table(spark, tables, "flight_feed_raw"))
+    distinct_union = a.unionByName(b).distinct()
+    presence = t.reconcile(a, b)
+    both = t.matched(presence)
+    one = t.unmatched(presence).drop("source_of_data")
+    assert both.count() + one.count() == distinct_union.count()
+    assert both.unionByName(one).exceptAll(distinct_union).count() == 0
+    assert both.join(one, t.FLIGHT_COLUMNS, "inner").count() == 0
+    assert both.exceptAll(a.intersect(b)).count() == 0 and a.intersect(b).exceptAll(both).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pre_aggregated_averages_equal_window_forms(spark, scale):
+    from pyspark.sql import Window
+
+    dated = fl.flights_dated(spark, data_dir(scale))
+    running = Window.partitionBy("carrier").orderBy("flight_date")
+    whole = Window.partitionBy("carrier")
+    want = dated.select(
+        *dated.columns,
+        F.avg("arr_delay").over(running).alias("avg_till_now"),
+        F.avg("arr_delay").over(whole).alias("avg_all_time"),
+    )
+    from lakeshore.operators import running_mean, whole_group_mean
+
+    got = whole_group_mean(running_mean(dated, ["carrier"], "flight_date", "arr_delay", "avg_till_now"),
+                           ["carrier"], "arr_delay", "avg_all_time")
+    rounded = lambda df: df.select(*dated.columns, F.round("avg_till_now", 9).alias("r"), F.round("avg_all_time", 9).alias("w"))
+    assert got.count() == want.count()
+    assert rounded(got).exceptAll(rounded(want)).count() == 0
