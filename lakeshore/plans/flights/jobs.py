@@ -9,9 +9,10 @@ and continue from the stored copy, overwriting on every rerun:
 ``source/airports``             typed airport list
 ``source/flights``              typed ``flight_feed``
 ``source/flights_raw``          typed ``flight_feed_raw``
-``stg/flight_presence``         distinct rows + presence mask
-``stg/flight_matched``          rows in both feeds
-``stg/flight_unmatched``        rows in one feed, tagged
+``stg/flight_reconciled``       distinct rows partitioned by
+                                ``source_of_data``: ``both`` holds
+                                the matched rows, ``flights`` and
+                                ``flights_raw`` the unmatched ones
 ``transformed/flights``         matched rows with their date
 ``report/...``                  rankings and anomaly lists
 ==============================  ==========================
@@ -56,6 +57,22 @@ def _dated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.date_flights(t.matched(t.reconcile(*_typed_feeds(spark, tables_dir))))
 
 
+def write_reconciled(lake: Lake, presence: DataFrame) -> DataFrame:
+    """Overwrite ``stg/flight_reconciled`` with every distinct row, partitioned
+    by ``source_of_data``, and return it."""
+    return lake.write(t.outcomes(presence), "stg", "flight_reconciled", partition_by=["source_of_data"])
+
+
+def matched_rows(reconciled: DataFrame) -> DataFrame:
+    """The matched flights table: the ``both`` partition of the reconciled table."""
+    return reconciled.where(F.col("source_of_data") == t.IN_BOTH).drop("source_of_data")
+
+
+def unmatched_rows(reconciled: DataFrame) -> DataFrame:
+    """The unmatched flights table: the two single-feed partitions."""
+    return reconciled.where(F.col("source_of_data") != t.IN_BOTH)
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``(output, row_count)`` for each named table, computed by Spark."""
     parts = [
@@ -108,14 +125,22 @@ class FlightStages:
             "flights_raw", "source", lambda: t.type_flights(_feed(self.spark, self.tables_dir, "flight_feed_raw"))
         )
 
-    def presence(self) -> DataFrame:
-        return self._stage("flight_presence", "stg", lambda: t.reconcile(self.flights(), self.flights_raw()))
+    def reconciled(self) -> DataFrame:
+        """Both feeds reconciled in one grouping and written once,
+        partitioned by outcome."""
+        key = "stg/flight_reconciled"
+        with self._guard:
+            lock = self._locks.setdefault(key, threading.Lock())
+        with lock:
+            if key not in self._done:
+                self._done[key] = write_reconciled(self.lake, t.reconcile(self.flights(), self.flights_raw()))
+        return self._done[key]
 
     def matched(self) -> DataFrame:
-        return self._stage("flight_matched", "stg", lambda: t.matched(self.presence()))
+        return matched_rows(self.reconciled())
 
     def unmatched(self) -> DataFrame:
-        return self._stage("flight_unmatched", "stg", lambda: t.unmatched(self.presence()))
+        return unmatched_rows(self.reconciled())
 
     def dated(self) -> DataFrame:
         return self._stage("flights", "transformed", lambda: t.date_flights(self.matched()))
@@ -150,17 +175,18 @@ def ingest_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flights_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct typed flights present in both feeds; overwrites the matched table."""
+    """Distinct typed flights present in both feeds; overwrites the reconciled
+    table, whose ``both`` partition is the matched table."""
     lake = Lake.for_dataset(spark, tables_dir)
-    presence = t.reconcile(*_typed_feeds(spark, tables_dir))
-    return lake.write(t.matched(presence), "stg", "flight_matched")
+    return matched_rows(write_reconciled(lake, t.reconcile(*_typed_feeds(spark, tables_dir))))
 
 
 def flights_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct typed flights in exactly one feed, tagged with that feed."""
+    """Distinct typed flights in exactly one feed, tagged with that feed;
+    overwrites the reconciled table, whose single-feed partitions are the
+    unmatched table."""
     lake = Lake.for_dataset(spark, tables_dir)
-    presence = t.reconcile(*_typed_feeds(spark, tables_dir))
-    return lake.write(t.unmatched(presence), "stg", "flight_unmatched")
+    return unmatched_rows(write_reconciled(lake, t.reconcile(*_typed_feeds(spark, tables_dir))))
 
 
 def unmatched_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +251,6 @@ def reconcile_flight_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed feeds, matched and unmatched flights; report sizes."""
     stages = FlightStages(spark, tables_dir)
     stages.together(stages.flights, stages.flights_raw)
-    stages.together(stages.matched, stages.unmatched)
     return row_counts(
         {
             "flights": stages.flights(),
@@ -240,7 +265,6 @@ def flights_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole flights batch, every stage written; one row count per table."""
     stages = FlightStages(spark, tables_dir)
     stages.together(stages.airports, stages.flights, stages.flights_raw)
-    stages.together(stages.matched, stages.unmatched)
     stages.together(stages.top_airports, stages.anomalies_running, stages.anomalies_all_time)
     return row_counts(
         {

@@ -80,6 +80,22 @@ def unmatched(presence: DataFrame) -> DataFrame:
     return only_in(presence, *FEED_LABELS)
 
 
+#: ``source_of_data`` of rows found in both feeds in the reconciled table.
+IN_BOTH = "both"
+
+
+def outcomes(presence: DataFrame) -> DataFrame:
+    """Every distinct row tagged with where it was found: ``both``, or the one
+    feed holding it.  Stored partitioned by that tag, matched and unmatched
+    rows are two sets of partitions of one table."""
+    tag = (
+        F.when(F.col("presence") == 3, F.lit(IN_BOTH))
+        .when(F.col("presence") == 1, F.lit(FEED_LABELS[0]))
+        .otherwise(F.lit(FEED_LABELS[1]))
+    )
+    return presence.withColumn("source_of_data", tag).drop("presence")
+
+
 def calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     """Latest date in the range for each (day_of_week, day_of_month) pair."""
     return latest_date_per_day_pair(spark, start, end, "flight_date")

@@ -15,7 +15,9 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     """
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Replace the whole table, so a partition absent from this run does
+        # not survive from an earlier one.
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
 
