@@ -2,6 +2,8 @@
 one record per element, published, landed and typed."""
 
 from lakeshore.plans.feeds.jobs import (
+    distinct_stock_bars,
+    distinct_taxi_trips,
     feed_page_failures,
     ingest_stock_bars,
     ingest_taxi_pages,
@@ -12,6 +14,8 @@ from lakeshore.plans.feeds.jobs import (
 )
 
 __all__ = [
+    "distinct_stock_bars",
+    "distinct_taxi_trips",
     "feed_page_failures",
     "ingest_stock_bars",
     "ingest_taxi_pages",

@@ -78,6 +78,19 @@ def taxi_partitions_read_back(spark: SparkSession, tables_dir: str) -> DataFrame
     return trips.groupBy("vendorid").agg(F.count(F.lit(1)).alias("trips"))
 
 
+def distinct_taxi_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of the saved pages with refetched pages counted once: the six
+    trip fields of every trip on each distinct (page offset, body)."""
+    pages = t.distinct_pages(spread_thin_scan(read_table(spark, tables_dir, "taxi_pages")))
+    return t.decode_trips(t.split_pages(pages))
+
+
+def distinct_stock_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed bars with refetched envelopes counted once: one bar per ticker
+    and bar time, from the latest fetch."""
+    return t.latest_bars(read_table(spark, tables_dir, "stock_envelopes"))
+
+
 def ingest_stock_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish one message per bar of the saved envelopes; return the messages."""
     run = new_run_dir(spark, "ingest_stock_bars")

@@ -67,6 +67,40 @@ def typed_bars(envelopes: DataFrame) -> DataFrame:
     return parsed.select(F.inline(F.array("bar"))).toDF(*BAR_FIELDS)
 
 
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """Saved pages with refetches removed: one row per (page offset, body).
+
+    A page fetched twice has the same offset and body; grouping on them keeps
+    one copy.  Bodies are grouped by a hash and compared in full, so a page of
+    any size is compared exactly.
+    """
+    return pages.dropDuplicates(["page_offset", "body"])
+
+
+def latest_bars(envelopes: DataFrame) -> DataFrame:
+    """One bar per (ticker ``T``, bar time ``t``): the one from the most
+    recently fetched envelope (then the highest ``fetch_id``).
+
+    ``T`` and ``t`` clash under case-insensitive resolution, so the columns
+    are renamed by position to unambiguous names for the aggregation and back
+    at the end.  ``max_by`` per key combines partially before the shuffle, so
+    a ticker present in every envelope does not gather in one task.  Bars
+    without a ticker or a time have no key and are left out.
+    """
+    internal = ["ticker", "v", "vw", "o", "c", "h", "l", "bar_time", "n"]
+    results = decode_json("body", "results array<string>").getField("results")
+    bars = envelopes.select(
+        F.struct("fetched_at", "fetch_id").alias("fetch"), F.explode(results).alias("value")
+    ).select("fetch", decode_json("value", BAR_SCHEMA).alias("bar"))
+    keyed = bars.select("fetch", F.inline(F.array("bar"))).toDF("fetch", *internal)
+    keyed = keyed.where(F.col("ticker").isNotNull() & F.col("bar_time").isNotNull())
+    values = ["v", "vw", "o", "c", "h", "l", "n"]
+    latest = keyed.groupBy("ticker", "bar_time").agg(F.max_by(F.struct(*values), "fetch").alias("bar"))
+    ordered = [F.col("ticker")] + [F.col("bar").getField(c) for c in values[:6]]
+    ordered += [F.col("bar_time"), F.col("bar").getField("n")]
+    return latest.select(*ordered).toDF(*BAR_FIELDS)
+
+
 def page_failures(taxi_pages: DataFrame, stock_envelopes: DataFrame) -> DataFrame:
     """Responses whose body does not parse as the JSON it should be: an array
     for trip pages, an object for stock envelopes."""

@@ -22,6 +22,8 @@ CASES = [
     (feeds.taxi_partitions_read_back, "trips_per_vendor"),
     (feeds.stock_bars_typed, "typed_bars"),
     (feeds.feed_page_failures, "page_failures"),
+    (feeds.distinct_taxi_trips, "distinct_page_trips"),
+    (feeds.distinct_stock_bars, "latest_bars"),
 ]
 
 
@@ -61,3 +63,17 @@ def test_partition_filter_prunes(spark, sf001):
     assert "PartitionFilters: [isnotnull(vendorid" in plan
     total = trips.where(F.col("vendorid") == "1").count()
     assert total == trips.groupBy("vendorid").count().where(F.col("vendorid") == "1").first()["count"]
+
+
+def test_latest_bar_wins(spark):
+    import datetime as dt
+
+    # Made-up envelopes: the same bar fetched twice with a revised close.
+    old = '{"results":[{"T":"AAA","t":1,"c":1.0},{"T":"BBB","t":1,"c":5.0}]}'
+    new = '{"results":[{"T":"AAA","t":1,"c":2.0}]}'
+    envelopes = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 2, 9), old), (2, dt.datetime(2024, 1, 2, 10), new)],
+        "fetch_id bigint, fetched_at timestamp, body string",
+    )
+    got = sorted((r[0], r[4]) for r in t.latest_bars(envelopes).collect())
+    assert got == [("AAA", 2.0), ("BBB", 5.0)]
