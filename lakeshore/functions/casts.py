@@ -29,13 +29,16 @@ def lenient_int(c: ColumnOrName) -> Column:
     Anything else gives NULL: ``' 7 '`` 7, ``'12.00'`` 12, ``'-3.7'`` -3,
     ``'.5'`` 0, ``'7.'`` 7; ``''``, ``'x'``, ``'1e2'``, ``'99999999999'`` NULL.
 
-    Text with a fraction is rewritten to sign, ``0`` and the integer digits
-    (``'-3.7'`` becomes ``'-03'``) so that ``try_cast`` reads the integer part;
-    the leading zero makes ``'.5'`` read as 0.  Text without any digit is NULL.
+    Plain integer text is read by ``try_cast`` directly, without any regular
+    expression.  Only text with a decimal point is rewritten to sign, ``0``
+    and the integer digits (``'-3.7'`` becomes ``'-03'``) so that ``try_cast``
+    reads the integer part; the leading zero makes ``'.5'`` read as 0.  Text
+    without any digit is NULL.
     """
     text = _col(c)
     whole = F.regexp_replace(text, _DECIMAL_TEXT, r"$1\0$2")
-    return F.when(text.rlike(r"\d"), whole.try_cast("int"))
+    with_fraction = F.when(text.contains(".") & text.rlike(r"\d"), whole.try_cast("int"))
+    return F.coalesce(text.try_cast("int"), with_fraction)
 
 
 def to_float(c: ColumnOrName) -> Column:
