@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from lakeshore.functions import encode_json
 from lakeshore.plans import apps
@@ -63,3 +64,20 @@ def test_kafka_topics_need_the_connector(spark):
     assert topic.is_kafka
     with pytest.raises(AnalysisException, match="(?i)kafka"):
         topic.read_stream(spark, starting_offsets="earliest", fail_on_data_loss=False)
+
+
+def test_review_publishing_resumes_without_gaps_or_repeats(spark, odd, tmp_path):
+    reviews = t.clean_review_rows(read_table(spark, odd, "app_reviews"))
+    first, second = reviews.randomSplit([1.0, 1.0], 3)
+    folder = str(tmp_path / "reviews_table")
+    topic = Topic.folder(str(tmp_path / "topic"))
+    ck = str(tmp_path / "ck")
+    first.write.mode("append").parquet(folder)
+    drain(streams.publish_review_files(spark, folder, topic, ck))
+    after_first = topic.read(spark).count()
+    drain(streams.publish_review_files(spark, folder, topic, ck))
+    assert topic.read(spark).count() == after_first
+    second.write.mode("append").parquet(folder)
+    drain(streams.publish_review_files(spark, folder, topic, ck))
+    decoded = topic.read_values(spark).select(F.from_json("value", t.REVIEW_SCHEMA).alias("r")).select("r.*")
+    _same(decoded, reviews)
