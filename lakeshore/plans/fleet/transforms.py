@@ -95,8 +95,9 @@ COLOR_SCHEMA = "colorId int, colorName string"
 #: Speed divided by this and rounded half up gives the expected gear.
 GEAR_STEP = 30
 
-#: Car profiles up to this many rows are broadcast to the readings.
-CAR_BROADCAST_ROWS = 2_000_000
+#: Car profiles up to this many rows (about 100 bytes each, so about 50 MB)
+#: are broadcast to the readings.
+CAR_BROADCAST_ROWS = 500_000
 
 #: Beyond that, readings are salted over this many tasks per car.
 CAR_JOIN_SALTS = 16
