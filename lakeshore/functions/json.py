@@ -28,13 +28,18 @@ def decode_json(payload: Column | str, schema: StructType | str) -> Column:
     return F.from_json(text, schema)
 
 
-def encode_json(df: DataFrame, name: str = "value") -> DataFrame:
+def encode_json(df: DataFrame, name: str = "value", key: str | None = None) -> DataFrame:
     """Pack every column of ``df`` into one JSON text column.
 
     NULL fields are left out of the object; timestamps keep milliseconds.
+    With ``key``, that column's text is also returned as ``key``, so a topic
+    keeps every message of one key in one partition, in order.
     """
     packed = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    return df.select(F.to_json(packed, {"timestampFormat": JSON_TIMESTAMP_FORMAT}).alias(name))
+    value = F.to_json(packed, {"timestampFormat": JSON_TIMESTAMP_FORMAT}).alias(name)
+    if key is None:
+        return df.select(value)
+    return df.select(F.col(f"`{key}`").cast("string").alias("key"), value)
 
 
 def json_array_elements(payload: Column | str) -> Column:

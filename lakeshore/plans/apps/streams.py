@@ -9,6 +9,7 @@ for a live service) and own the checkpoint folder, one per query.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.functions import decode_json, encode_json
@@ -63,18 +64,24 @@ def running_sentiment(
     does not overload one task.
     """
     reviews = decode_reviews(reviews_topic.read_stream(spark, max_files_per_trigger=max_files_per_trigger))
-    updates = with_listings(sentiment_per_app(reviews), listings)
+    updates = encode_json(with_listings(sentiment_per_app(reviews), listings), key="application_name")
     return start_stateful(
         spark,
-        lambda: stats_topic.publish_stream(encode_json(updates), checkpoint, "update", processing_time=processing_time),
+        lambda: stats_topic.publish_stream(updates, checkpoint, "update", processing_time=processing_time),
         state_partitions,
     )
 
 
 def latest_review_stats(spark: SparkSession, stats_topic: Topic) -> DataFrame:
-    """Each app's latest update on the stats topic: the stream's current state."""
-    messages = stats_topic.read(spark).select("part", decode_json("value", REVIEW_STATS_SCHEMA).alias("s"))
-    latest = latest_per_key(messages.select("part", "s.*"), ["application_name"], "part")
+    """Each app's latest update on the stats topic: the stream's current state.
+
+    Updates are keyed by app, so one app's updates sit in one partition in
+    publication order."""
+    position = stats_topic.position
+    messages = stats_topic.read(spark).select(
+        F.col(position).alias("_position"), decode_json("value", REVIEW_STATS_SCHEMA).alias("s")
+    )
+    latest = latest_per_key(messages.select("_position", "s.*"), ["application_name"], "_position")
     return latest.select(*REVIEW_STATS_SCHEMA.fieldNames())
 
 

@@ -11,6 +11,7 @@ checkpointed offsets without replaying state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.functions import decode_json, encode_json
@@ -106,13 +107,16 @@ def running_alert_counts(
 ) -> StreamingQuery:
     """All-time alert count per car, published for the cars each batch touched."""
     alert_rows = decode_enriched(alerts_topic.read_stream(spark))
-    counts = encode_json(t.alerts_per_car(alert_rows))
+    counts = encode_json(t.alerts_per_car(alert_rows), key="carId")
     return start_stateful(spark, lambda: counts_topic.publish_stream(counts, checkpoint, "update"), state_partitions)
 
 
 def latest_alert_counts(spark: SparkSession, counts_topic: Topic) -> DataFrame:
-    """Each car's latest running count: the stream's current state."""
+    """Each car's latest running count: the stream's current state.
+
+    Counts are keyed by car, so one car's updates sit in one partition in
+    publication order."""
     messages = counts_topic.read(spark).select(
-        "part", decode_json("value", "carId int, alerts bigint").alias("c")
+        F.col(counts_topic.position).alias("_position"), decode_json("value", "carId int, alerts bigint").alias("c")
     )
-    return latest_per_key(messages.select("part", "c.*"), ["carId"], "part").select("carId", "alerts")
+    return latest_per_key(messages.select("_position", "c.*"), ["carId"], "_position").select("carId", "alerts")

@@ -62,6 +62,13 @@ class Topic:
     def is_kafka(self) -> bool:
         return self.servers is not None
 
+    @property
+    def position(self) -> str:
+        """The column that orders one key's messages: the Kafka offset (a
+        keyed message always goes to the same partition), or the folder
+        topic's part, which sorts in publication order."""
+        return "offset" if self.is_kafka else "part"
+
     def _is_table(self) -> bool:
         return self.path is not None and self.path.endswith(".parquet")
 
