@@ -84,7 +84,12 @@ def spread_thin_scan(df: DataFrame, parallelism: int | None = None) -> DataFrame
     spread over many files already has enough partitions and is returned
     unchanged, so on a large input this adds no shuffle.
     """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 < target:
+    try:
+        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if partitions * 2 < target:
         return df.repartition(target)
     return df
