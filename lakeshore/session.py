@@ -58,6 +58,16 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cluster_parallelism(spark: SparkSession) -> int:
+    """The number of tasks the cluster runs at once (the context's default
+    parallelism); sessions without a context fall back to the shuffle
+    partition setting."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one streaming run: its topics, sinks and checkpoints."""
     return f"{shared_dir(spark)}/lakeshore/runs/{job}-{uuid.uuid4().hex[:12]}"

@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lakeshore.session import cluster_parallelism
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
@@ -84,8 +86,8 @@ def spread_thin_scan(df: DataFrame, parallelism: int | None = None) -> DataFrame
     spread over many files already has enough partitions and is returned
     unchanged, so on a large input this adds no shuffle.
     """
+    target = parallelism or cluster_parallelism(df.sparkSession)
     try:
-        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.

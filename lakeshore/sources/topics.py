@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeshore.session import cluster_parallelism
 from lakeshore.sources.files import spread_thin_scan, stream_parquet
 
 #: Columns of a folder topic.
@@ -97,14 +98,14 @@ class Topic:
                 .option("subscribe", self.name)
                 .option("startingOffsets", starting_offsets)
                 .option("failOnDataLoss", str(fail_on_data_loss).lower())
-                .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
+                .option("minPartitions", str(min_partitions or cluster_parallelism(spark)))
                 .load()
             )
         if self._is_table():
             table = spark.read.parquet(self.path)
             stream = stream_parquet(spark, self.path, table.schema, max_files_per_trigger)
             if spread_thin_scan(table) is not table:
-                stream = stream.repartition(spark.sparkContext.defaultParallelism)
+                stream = stream.repartition(cluster_parallelism(spark))
             return stream
         return stream_parquet(spark, self.path, FOLDER_SCHEMA, max_files_per_trigger)
 
@@ -116,7 +117,7 @@ class Topic:
                 .option("kafka.bootstrap.servers", self.servers)
                 .option("subscribe", self.name)
                 .option("startingOffsets", "earliest")
-                .option("minPartitions", str(spark.sparkContext.defaultParallelism))
+                .option("minPartitions", str(cluster_parallelism(spark)))
                 .load()
             )
         if self._is_table():

@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeshore.session import cluster_parallelism
+
 
 def drain(*queries: StreamingQuery) -> None:
     """Wait for bounded queries to finish and surface any failure."""
@@ -35,7 +37,7 @@ def start_stateful(spark: SparkSession, start: Callable[[], StreamingQuery], sta
     Without ``state_partitions``, the context's default parallelism is used.
     """
     key = "spark.sql.shuffle.partitions"
-    wanted = state_partitions or spark.sparkContext.defaultParallelism
+    wanted = state_partitions or cluster_parallelism(spark)
     previous = spark.conf.get(key)
     spark.conf.set(key, str(wanted))
     try:
