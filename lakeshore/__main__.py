@@ -3,8 +3,9 @@
     python -m lakeshore <job> <tables_dir> [--show N] [--output PATH] [--master URL]
 
 ``<tables_dir>`` holds the input tables as ``<name>.parquet``.  The job's
-result is shown (``--show``) or written as Parquet (``--output``); stages the
-job persists go under ``spark.checkpoint.dir``.  ``python -m lakeshore --list``
+result is shown (``--show``) or written as Parquet to a folder that must not
+exist yet (``--output``); stages the job persists go under
+``spark.checkpoint.dir``.  ``python -m lakeshore --list``
 prints the job names.
 """
 
@@ -30,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("tables_dir", nargs="?", help="folder with the input tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
-    parser.add_argument("--output", help="write the whole result here as Parquet instead of printing")
+    parser.add_argument("--output", help="write the whole result as Parquet to this new folder instead of printing")
     parser.add_argument("--master", help="Spark master, e.g. local[*]; default from the environment")
     parser.add_argument("--list", action="store_true", help="list job names and exit")
     args = parser.parse_args(argv)
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, app_name=f"lakeshore-{args.job}")
     result = available[args.job](spark, args.tables_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0
