@@ -24,11 +24,16 @@ def publish_trips(spark: SparkSession, tables_dir: str, trips_topic: Topic) -> N
 
 
 def land_trips(
-    spark: SparkSession, trips_topic: Topic, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    trips_topic: Topic,
+    sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Stream trip messages into Parquet partitioned by ``vendorid``, exactly once."""
     trips = t.decode_trips(trips_topic.read_stream(spark, max_files_per_trigger=max_files_per_trigger))
-    return stream_to_parquet(trips, sink, checkpoint, partition_by=["vendorid"])
+    return stream_to_parquet(trips, sink, checkpoint, partition_by=["vendorid"], processing_time=processing_time)
 
 
 def read_landed_trips(spark: SparkSession, path: str) -> DataFrame:

@@ -35,10 +35,16 @@ def decode_enriched(messages: DataFrame) -> DataFrame:
 
 
 def readings_to_files(
-    spark: SparkSession, sensor_topic: Topic, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    sensor_topic: Topic,
+    sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Land decoded readings as Parquet, exactly once."""
-    return stream_to_parquet(read_readings(spark, sensor_topic, max_files_per_trigger), sink, checkpoint)
+    readings = read_readings(spark, sensor_topic, max_files_per_trigger)
+    return stream_to_parquet(readings, sink, checkpoint, processing_time=processing_time)
 
 
 def enrich_to_topic(
@@ -48,6 +54,7 @@ def enrich_to_topic(
     enriched_topic: Topic,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Publish every reading enriched with its car, model and colour."""
     enriched = t.enrich_readings(
@@ -56,7 +63,7 @@ def enrich_to_topic(
         t.model_dimension(spark),
         t.color_dimension(spark),
     )
-    return enriched_topic.publish_stream(encode_json(enriched), checkpoint, "append")
+    return enriched_topic.publish_stream(encode_json(enriched), checkpoint, "append", processing_time=processing_time)
 
 
 def enriched_to_alerts(
@@ -66,10 +73,12 @@ def enriched_to_alerts(
     checkpoint: str,
     max_speed: int = 120,
     max_rpm: int = 6000,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Publish the enriched readings that break a rule."""
     enriched = decode_enriched(enriched_topic.read_stream(spark))
-    return alerts_topic.publish_stream(encode_json(t.alerts(enriched, max_speed, max_rpm)), checkpoint, "append")
+    alerts = encode_json(t.alerts(enriched, max_speed, max_rpm))
+    return alerts_topic.publish_stream(alerts, checkpoint, "append", processing_time=processing_time)
 
 
 def raw_alerts(spark: SparkSession, sensor_topic: Topic, cars: DataFrame, max_files_per_trigger: int | None = None):
@@ -80,10 +89,16 @@ def raw_alerts(spark: SparkSession, sensor_topic: Topic, cars: DataFrame, max_fi
 
 
 def raw_to_alerts(
-    spark: SparkSession, sensor_topic: Topic, cars: DataFrame, alerts_topic: Topic, checkpoint: str
+    spark: SparkSession,
+    sensor_topic: Topic,
+    cars: DataFrame,
+    alerts_topic: Topic,
+    checkpoint: str,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Decode, enrich and alert in one query; publish the alerts."""
-    return alerts_topic.publish_stream(encode_json(raw_alerts(spark, sensor_topic, cars)), checkpoint, "append")
+    alerts = encode_json(raw_alerts(spark, sensor_topic, cars))
+    return alerts_topic.publish_stream(alerts, checkpoint, "append", processing_time=processing_time)
 
 
 def raw_to_alert_files(
@@ -93,9 +108,11 @@ def raw_to_alert_files(
     sink: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """As :func:`raw_to_alerts`, appending alerts to Parquet exactly once."""
-    return stream_to_parquet(raw_alerts(spark, sensor_topic, cars, max_files_per_trigger), sink, checkpoint)
+    alerts = raw_alerts(spark, sensor_topic, cars, max_files_per_trigger)
+    return stream_to_parquet(alerts, sink, checkpoint, processing_time=processing_time)
 
 
 def running_alert_counts(
@@ -104,11 +121,16 @@ def running_alert_counts(
     counts_topic: Topic,
     checkpoint: str,
     state_partitions: int | None = None,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """All-time alert count per car, published for the cars each batch touched."""
     alert_rows = decode_enriched(alerts_topic.read_stream(spark))
     counts = encode_json(t.alerts_per_car(alert_rows), key="carId")
-    return start_stateful(spark, lambda: counts_topic.publish_stream(counts, checkpoint, "update"), state_partitions)
+    return start_stateful(
+        spark,
+        lambda: counts_topic.publish_stream(counts, checkpoint, "update", processing_time=processing_time),
+        state_partitions,
+    )
 
 
 def latest_alert_counts(spark: SparkSession, counts_topic: Topic) -> DataFrame:

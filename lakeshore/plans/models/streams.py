@@ -31,17 +31,21 @@ def publish_model_files(
     topic: Topic,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Stream the model files to ``topic``; NULL fields are left out of each
     message and text is kept as read (leading spaces, case)."""
     rows = stream_csv(spark, csv_dir, MODEL_FILE_SCHEMA, max_files_per_trigger)
-    return topic.publish_stream(encode_json(rows), checkpoint, "append")
+    return topic.publish_stream(encode_json(rows), checkpoint, "append", processing_time=processing_time)
 
 
-def land_models(spark: SparkSession, topic: Topic, sink: str, checkpoint: str) -> StreamingQuery:
+def land_models(
+    spark: SparkSession, topic: Topic, sink: str, checkpoint: str, processing_time: str | None = None
+) -> StreamingQuery:
     """Decode model messages and append them to Parquet with camel-case names."""
     decoded = topic.read_stream(spark).select(decode_json("value", MODEL_FILE_SCHEMA).alias("m")).select("m.*")
-    return stream_to_parquet(decoded.withColumnsRenamed(LANDED_COLUMNS), sink, checkpoint)
+    renamed = decoded.withColumnsRenamed(LANDED_COLUMNS)
+    return stream_to_parquet(renamed, sink, checkpoint, processing_time=processing_time)
 
 
 def read_landed_models(spark: SparkSession, sink: str) -> DataFrame:
