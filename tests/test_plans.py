@@ -60,3 +60,27 @@ def test_calendar_and_dimensions_are_broadcast(spark, sf001):
 def test_lookups_need_no_join(spark, sf001):
     plan = _plan(apps.clean_apps(spark, sf001))
     assert "Join" not in plan
+
+
+def test_reconciliation_shuffles_the_feeds_once(spark, sf001):
+    from lakeshore.plans.flights import transforms as t
+    from lakeshore.sources import read_table
+
+    presence = t.reconcile(
+        t.type_flights(read_table(spark, sf001, "flight_feed")),
+        t.type_flights(read_table(spark, sf001, "flight_feed_raw")),
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(presence)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning(") == 1
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
+def test_matched_and_unmatched_prune_partitions(spark, sf001):
+    matched = flights.flights_matched(spark, sf001)
+    unmatched = flights.flights_unmatched(spark, sf001)
+    assert "PartitionFilters: [isnotnull(source_of_data" in _plan(matched)
+    assert "PartitionFilters: [isnotnull(source_of_data" in _plan(unmatched)
