@@ -8,6 +8,8 @@ sinks and checkpoints in a fresh run folder in the shared folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.plans.apps import streams
@@ -69,8 +71,12 @@ def _publish_reviews(spark: SparkSession, tables_dir: str, run: str) -> Topic:
 
 
 def _sentiment_topic(spark: SparkSession, tables_dir: str, run: str) -> Topic:
-    reviews_topic = _publish_reviews(spark, tables_dir, run)
-    listings = clean_apps(spark, tables_dir)
+    # Publishing the reviews and cleaning the listings are independent; run
+    # them together so their jobs overlap.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        published = pool.submit(_publish_reviews, spark, tables_dir, run)
+        cleaned = pool.submit(clean_apps, spark, tables_dir)
+        reviews_topic, listings = published.result(), cleaned.result()
     stats_topic = Topic.folder(f"{run}/topics/review_stats")
     drain(streams.running_sentiment(spark, reviews_topic, listings, stats_topic, f"{run}/checkpoints/sentiment"))
     return stats_topic

@@ -84,3 +84,17 @@ def test_matched_and_unmatched_prune_partitions(spark, sf001):
     unmatched = flights.flights_unmatched(spark, sf001)
     assert "PartitionFilters: [isnotnull(source_of_data" in _plan(matched)
     assert "PartitionFilters: [isnotnull(source_of_data" in _plan(unmatched)
+
+
+def test_running_window_runs_over_daily_aggregate(spark, sf001):
+    dated = flights.flights_dated(spark, sf001)
+    from lakeshore.operators import running_mean
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(running_mean(dated, ["carrier"], "flight_date", "arr_delay", "avg_till_now"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    window_at = plan.index("Window [")
+    below = plan[window_at:]
+    assert "HashAggregate(keys=[carrier" in below and "flight_date" in below.split("HashAggregate(keys=[carrier", 1)[1][:200]
