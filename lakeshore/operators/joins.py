@@ -1,8 +1,12 @@
-"""Lookups against small literal tables.
+"""Lookups and joins to dimensions, sized to what is known about them.
 
-A lookup whose table is a literal mapping of a handful of labels needs no join
-at all: the mapping becomes a map expression evaluated inside the scan's code
-generation, so nothing is shuffled or broadcast.
+* A lookup whose table is a literal mapping of a handful of labels needs no
+  join at all: the mapping becomes a map expression evaluated inside the
+  scan's code generation, so nothing is shuffled or broadcast.
+* A dimension of unknown size is broadcast only after counting that it is
+  below a bound (:func:`fits_broadcast`).
+* Beyond the bound, :func:`salted_left_join` spreads hot keys over several
+  tasks, which also works in streams where adaptive skew handling does not.
 """
 
 from __future__ import annotations
