@@ -23,8 +23,12 @@ def round_quotient(value: Column | str, step: float) -> Column:
 def hashed_int(seed: int, low: int, span: int, *parts: Column) -> Column:
     """A pseudo-random integer in ``[low, low + span)`` from hashing ``parts``.
 
-    The value depends only on the seed and the given columns, never on
-    partitioning or execution order, so reruns reproduce it.
+    The text ``seed|part|part...`` is hashed with MD5 and its first 32 bits,
+    read as an unsigned number, are reduced modulo ``span``.  The value
+    depends only on the seed and the given columns, never on partitioning or
+    execution order, so reruns reproduce it, and any engine with MD5 can
+    recompute it.
     """
-    h = F.xxhash64(F.lit(seed), *parts)
+    text = F.concat_ws("|", F.lit(str(seed)), *[p.cast("string") for p in parts])
+    h = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
     return (F.pmod(h, F.lit(span)) + F.lit(low)).cast("int")

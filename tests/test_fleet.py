@@ -29,6 +29,7 @@ CASES = [
     (fleet.enrichment_gaps, "enrichment_gaps"),
     (fleet.top_alerting_drivers, "top_alerting_drivers"),
     (fleet.running_alerts_per_car, "alerts_per_car"),
+    (fleet.generate_sensor_events, "generated_readings"),
 ]
 
 
