@@ -81,3 +81,49 @@ def test_review_publishing_resumes_without_gaps_or_repeats(spark, odd, tmp_path)
     drain(streams.publish_review_files(spark, folder, topic, ck))
     decoded = topic.read_values(spark).select(F.from_json("value", t.REVIEW_SCHEMA).alias("r")).select("r.*")
     _same(decoded, reviews)
+
+
+class _RecordingReader:
+    """Stands in for a stream reader and records the options it is given."""
+
+    def __init__(self):
+        self.calls = {}
+
+    def format(self, name):
+        self.calls["format"] = name
+        return self
+
+    def option(self, key, value):
+        self.calls[key] = value
+        return self
+
+    def load(self):
+        return self.calls
+
+
+class _Session:
+    def __init__(self):
+        self.readStream = _RecordingReader()
+        self.read = _RecordingReader()
+
+        class _Context:
+            defaultParallelism = 12
+
+        self.sparkContext = _Context()
+
+
+def test_kafka_reader_options():
+    session = _Session()
+    topic = Topic.kafka("broker-1:9092,broker-2:9092", "sensors")
+    calls = topic.read_stream(session, starting_offsets="earliest", fail_on_data_loss=False)
+    assert calls == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker-1:9092,broker-2:9092",
+        "subscribe": "sensors",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+        "minPartitions": "12",
+    }
+    batch = topic.read(session)
+    assert batch["startingOffsets"] == "earliest" and batch["minPartitions"] == "12"
+    assert topic.position == "offset" and Topic.folder("/x/y").position == "part"
