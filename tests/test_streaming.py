@@ -127,3 +127,51 @@ def test_kafka_reader_options():
     batch = topic.read(session)
     assert batch["startingOffsets"] == "earliest" and batch["minPartitions"] == "12"
     assert topic.position == "offset" and Topic.folder("/x/y").position == "part"
+
+
+class _RecordingWriter(_RecordingReader):
+    def outputMode(self, mode):
+        self.calls["outputMode"] = mode
+        return self
+
+    def trigger(self, **kwargs):
+        self.calls["trigger"] = kwargs
+        return self
+
+    def start(self):
+        return self.calls
+
+    def save(self):
+        return self.calls
+
+
+class _Frame:
+    """Stands in for a DataFrame of messages."""
+
+    columns = ["key", "value"]
+
+    def __init__(self):
+        self.writeStream = _RecordingWriter()
+        self.write = _RecordingWriter()
+
+    def select(self, *columns):
+        return self
+
+
+def test_kafka_writer_options(spark):
+    topic = Topic.kafka("broker:9092", "review_stats")
+    stream = _Frame()
+    calls = topic.publish_stream(stream, "/shared/ck/stats", mode="update")
+    assert calls == {
+        "outputMode": "update",
+        "checkpointLocation": "/shared/ck/stats",
+        "trigger": {"availableNow": True},
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker:9092",
+        "topic": "review_stats",
+    }
+    live = _Frame()
+    assert topic.publish_stream(live, "/shared/ck/live", processing_time="1 minute")["trigger"] == {"processingTime": "1 minute"}
+    batch = _Frame()
+    topic.publish(batch)
+    assert batch.write.calls == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "review_stats"}
