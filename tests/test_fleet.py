@@ -148,3 +148,12 @@ def test_enrichment_can_keep_event_time(spark, sf001):
     assert out.columns[0] == "eventTime" and out.columns[1:] == t.ENRICHED_SCHEMA.fieldNames()
     base = t.enrich_readings(readings, cars, t.model_dimension(spark), t.color_dimension(spark))
     assert out.drop("eventTime").exceptAll(base).count() == 0 and out.count() == base.count()
+
+
+def test_fleet_dimensions_content(spark, tmp_path):
+    dims = fleet.jobs.write_fleet_dimensions(spark, str(tmp_path / "lake"))
+    models = sorted(tuple(r) for r in dims["car_models"].collect())
+    colors = sorted(tuple(r) for r in dims["car_colors"].collect())
+    assert models == sorted(t.MODELS) and colors == sorted(t.COLORS)
+    assert dims["car_models"].columns == ["modelId", "carBrand", "carModel"]
+    assert dims["car_colors"].columns == ["colorId", "colorName"]
