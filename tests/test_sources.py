@@ -62,3 +62,13 @@ def test_csv_stream_skips_headers_and_keeps_text(spark, tmp_path):
     rows = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
     assert rows == [(" 1", "Kia", "RIO, 5d"), ("2", None, "X")]
     assert sorted(tuple(r) for r in scan_csv(spark, str(folder)).collect()) == rows
+
+
+def test_spread_only_thin_scans(spark):
+    from lakeshore.sources import spread_thin_scan
+
+    thin = spark.range(100).coalesce(1)
+    spread = spread_thin_scan(thin, parallelism=8)
+    assert spread.rdd.getNumPartitions() == 8 and spread.count() == 100
+    wide = spark.range(100).repartition(8)
+    assert spread_thin_scan(wide, parallelism=8) is wide
