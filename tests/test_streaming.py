@@ -175,3 +175,24 @@ def test_kafka_writer_options(spark):
     batch = _Frame()
     topic.publish(batch)
     assert batch.write.calls == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "review_stats"}
+
+
+def test_live_alert_service_matches_bounded_run(spark, sf001, tmp_path):
+    from lakeshore.plans import fleet
+    from lakeshore.plans.fleet import jobs as fleet_jobs
+
+    alerts = Topic.folder(str(tmp_path / "alerts"))
+    query = fleet_streams.raw_to_alerts(
+        spark,
+        fleet_jobs.sensor_topic(sf001),
+        fleet_jobs.registered_cars(spark, sf001),
+        alerts,
+        str(tmp_path / "ck"),
+        processing_time="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    _same(fleet_streams.decode_enriched(alerts.read(spark)), fleet.detect_alerts(spark, sf001))
