@@ -196,3 +196,16 @@ def test_live_alert_service_matches_bounded_run(spark, sf001, tmp_path):
     finally:
         query.stop()
     _same(fleet_streams.decode_enriched(alerts.read(spark)), fleet.detect_alerts(spark, sf001))
+
+
+def test_stats_consumer_appends_every_update_across_restarts(spark, sf001, tmp_path):
+    stats = apps.review_sentiment_batch(spark, sf001)
+    topic = Topic.folder(str(tmp_path / "stats"))
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    topic.publish(encode_json(stats))
+    drain(streams.consume_review_stats(spark, topic, sink, ck))
+    first = spark.read.parquet(sink).count()
+    topic.publish(encode_json(stats))
+    drain(streams.consume_review_stats(spark, topic, sink, ck))
+    assert first == stats.count()
+    assert spark.read.parquet(sink).count() == 2 * stats.count()
