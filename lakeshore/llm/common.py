@@ -26,12 +26,16 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def matching(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Rows of ``df`` whose key is among ``keys`` (distinct keys, other columns
-    are added).  Keys are broadcast when a count shows that they are few, so
-    the wide rows of ``df`` are not shuffled; otherwise both sides are."""
+def matching(df: DataFrame, keys: DataFrame, on: str, keep_all: bool = False) -> DataFrame:
+    """Rows of ``df`` whose key is among ``keys``, with the other columns of
+    ``keys``; ``keep_all`` keeps the rest too, without them.
+
+    ``keys`` has distinct keys and small rows.  They are broadcast when a count
+    shows that they are few, so the wide rows of ``df`` are not shuffled;
+    otherwise both sides are.
+    """
     few = keys.count() <= BROADCAST_KEYS
-    return df.join(F.broadcast(keys) if few else keys, on)
+    return df.join(F.broadcast(keys) if few else keys, on, "left" if keep_all else "inner")
 
 
 def grouped(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

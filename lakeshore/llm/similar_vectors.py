@@ -8,7 +8,7 @@ theirs, with each other (NN-descent): neighbours of neighbours are likely
 neighbours.  A node keeps its ``NEIGHBOURS`` nearest, and a longer list while
 that list holds nothing but links.
 
-Rounds go on until the graph settles.  Then a bounded set of nodes is compared
+Rounds go on until one finds no new link.  Then a bounded set of nodes is compared
 with all rows to audit the recall; found gaps are closed and lead to further
 rounds.  Links join nodes to components, and the number of links of each vector
 is counted exactly within its component, in blocks, so that it does not depend
@@ -34,9 +34,10 @@ NEIGHBOURS, LONGEST = 8, 32
 #: Nodes of a run in the starting graph, sorted by so many hyperplanes.
 RUN, PLANES = 24, 24
 #: Sorted orders, each by its own hyperplanes, that a descent starts from.
-STARTS = 4
-#: Rounds end when the graph's similarities rise by less than this share.
-SETTLED, MOST_ROUNDS = 0.002, 8
+STARTS = 8
+#: Rounds of a descent at least, and at most; between them it ends with a round
+#: that finds no new link.
+LEAST_ROUNDS, MOST_ROUNDS = 3, 12
 #: Nodes compared with all rows to measure the recall of links.
 AUDITED, LEAST_RECALL = 1000, 0.999
 #: Nodes in a block of the exact count.
@@ -138,11 +139,11 @@ def _refined(graph: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
 
 def _descend(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     graph = _nearest(pairs, threshold)
-    total = graph.agg(F.sum(F.col("cosine") + 1)).first()[0] or 0.0
-    for _ in range(MOST_ROUNDS):
+    links = graph.where(F.col("cosine") >= threshold).count()
+    for done in range(1, MOST_ROUNDS + 1):
         graph = _refined(graph, nodes, threshold)
-        before, total = total, graph.agg(F.sum(F.col("cosine") + 1)).first()[0] or 0.0
-        if total - before <= SETTLED * total:
+        before, links = links, graph.where(F.col("cosine") >= threshold).count()
+        if links == before and done >= LEAST_ROUNDS:
             break
     return graph
 
