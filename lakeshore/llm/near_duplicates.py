@@ -177,11 +177,11 @@ def near_duplicates(
 ) -> DataFrame:
     """Group near-duplicate documents; one row per input row.
 
-    Returns ``row`` (a number of the input row), the id column, ``n_shingles``
-    (size of the text's shingle set), ``component_id`` (smallest id reachable
-    over links, the row's own included), ``kept`` (the id is the component's)
-    and ``first`` (true for exactly one row of each component, also where ids
-    repeat or are NULL).
+    Returns the id column, ``text_key`` (MD5 of the text), ``n_shingles`` (size
+    of the text's shingle set), ``component_id`` (smallest id reachable over
+    links, the row's own included), ``kept`` (the id is the component's) and
+    ``first`` (true for exactly one row of each component, also where ids repeat
+    or are NULL; a row with the smallest id if there is any).
 
     NULL and empty texts have no shingles and are linked with nothing.  A text
     shorter than ``width`` words is one shingle.  Rows with equal sets are
@@ -203,10 +203,11 @@ def near_duplicates(
         ).select(F.monotonically_increasing_id().alias("row"), "row.id", "text_key", "n_shingles", "set_key", "signature"),
         "sketches",
     )
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
     nodes = saved(
         sketches.where("n_shingles > 0")
         .groupBy("set_key", "signature")
-        .agg(F.min("id").alias("id"), F.min("row").alias("first_row"), F.min("text_key").alias("text_key"))
+        .agg(F.min(place).alias("place"), F.min("text_key").alias("text_key"))
         .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
     )
@@ -275,19 +276,39 @@ def near_duplicates(
         components = connected_components(saved(links.unionByName(more), "links"))
 
     labels = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = labels.groupBy("component").agg(F.min("id").alias("component_id"), F.min("first_row").alias("first_row"))
-    labels = labels.join(smallest.withColumnRenamed("first_row", "component_row"), "component").select(
-        "set_key", "component_id", "component_row"
-    )
+    smallest = labels.groupBy("component").agg(F.min("place").alias("smallest"))
+    labels = labels.join(smallest, "component").select("set_key", "smallest")
     alone = F.col("set_key").isNull()
+    component_id = F.when(alone, F.col("id")).otherwise(F.col("smallest.id"))
     return sketches.join(labels, "set_key", "left").select(
-        "row",
         F.col("id").alias(id_column),
+        "text_key",
         "n_shingles",
-        F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
-        F.when(alone, F.col("id").isNotNull() | F.lit(None)).otherwise(F.col("id") == F.col("component_id")).alias("kept"),
-        (alone | (F.col("row") == F.col("component_row"))).alias("first"),
+        component_id.alias("component_id"),
+        (F.col("id") == component_id).alias("kept"),
+        (alone | (F.col("row") == F.col("smallest.row"))).alias("first"),
+    )
+
+
+def distinct_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Keep one document of each near-duplicate group, with all its columns.
+
+    Texts without words are duplicates of nothing and all stay.
+    """
+    groups = near_duplicates(documents, id_column, text_column)
+    named = groups.groupBy(F.col(id_column).alias("id"), "text_key").agg(
+        F.count("*").alias("rows"), F.count_if("first").alias("stay")
+    )
+    named = saved(named.where("stay > 0").select(F.struct("id", "text_key").alias("key"), "rows", "stay"), "staying")
+    text_key = F.unhex(F.md5(F.coalesce(F.col(f"`{text_column}`"), F.lit(""))))
+    keyed = documents.select(
+        F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"),
+        F.struct(F.col(f"`{id_column}`").alias("id"), text_key.alias("text_key")).alias("key"),
     )
+    staying = matching(keyed, named, "key")
+    # Only rows that repeat id and text have to be told apart by a shuffle.
+    repeats = staying.where("stay < rows").dropDuplicates(["key"])
+    return staying.where("stay = rows").select("row.*").unionByName(repeats.select("row.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,10 +52,11 @@ class WordBatch:
     ``first[i + 1]`` are the words of text ``i``.
     """
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes], apart: np.ndarray = _SPACE):
+        """``apart`` tells for each byte whether it parts words."""
         joined = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
         self.data = _LOWER[joined]
-        inside = np.concatenate([[False], ~_SPACE[joined]])
+        inside = np.concatenate([[False], ~apart[joined]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.ends = edges[0::2], edges[1::2]
         bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
