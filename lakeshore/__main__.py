@@ -44,13 +44,14 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; use --list")
 
     from lakeshore.session import build_session
+    from lakeshore.sources import preview
 
     spark = build_session(args.master, app_name=f"lakeshore-{args.job}")
     result = available[args.job](spark, args.tables_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
-        result.show(args.show, truncate=False)
+        preview(result, args.show, truncate=False)
     return 0
 
 

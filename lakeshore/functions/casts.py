@@ -41,14 +41,21 @@ def lenient_int(c: ColumnOrName) -> Column:
     return F.coalesce(text.try_cast("int"), with_fraction)
 
 
+def _number_text(c: ColumnOrName) -> Column:
+    """The text, or NULL where it ends in a type letter (``4.5d``, ``3f``): such
+    a letter is how programs write numbers, not part of one."""
+    text = _col(c)
+    return F.when(~text.rlike(r"[0-9.][dDfF]\s*$"), text)
+
+
 def to_float(c: ColumnOrName) -> Column:
     """Text to a 32-bit float; text that is not a number gives NULL."""
-    return _col(c).try_cast("float")
+    return _number_text(c).try_cast("float")
 
 
 def to_double(c: ColumnOrName) -> Column:
     """Text to a 64-bit float; text that is not a number gives NULL."""
-    return _col(c).try_cast("double")
+    return _number_text(c).try_cast("double")
 
 
 def digits_to_number(c: ColumnOrName) -> Column:

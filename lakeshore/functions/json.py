@@ -2,30 +2,38 @@
 
 Decoding uses ``from_json`` in its permissive mode with partial results: keys
 match exactly, unknown keys are ignored, an absent key, JSON null or a value of
-the wrong type gives NULL for that field only, and text that is not a JSON
-object gives a row of NULLs.
+the wrong type gives NULL for that field only, and text that is not one whole
+JSON object gives a row of NULLs.
+
+``from_json`` itself stops at the end of the first value and ignores what
+follows.  Texts are therefore parsed as the only element of an array: text after
+the value, or a second value, then breaks the array or adds an element.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 #: Timestamps in published JSON keep milliseconds and carry their zone.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
-_CORRUPT = "_unreadable"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _only_value(payload: Column | str, kind: DataType) -> Column:
+    """The text's value if it holds exactly one, else NULL."""
+    # The line break ends a comment-like rest without hiding the bracket.
+    wrapped = F.concat(F.lit("["), _col(payload).cast("string"), F.lit("\n]"))
+    values = F.from_json(wrapped, ArrayType(kind))
+    return F.when(F.size(values) == 1, values[0])
+
+
 def decode_json(payload: Column | str, schema: StructType | str) -> Column:
     """Parse a JSON text (or UTF-8 bytes) column into a struct of ``schema``."""
-    text = _col(payload).cast("string")
-    return F.from_json(text, schema)
+    return _only_value(payload, schema if isinstance(schema, StructType) else StructType.fromDDL(schema))
 
 
 def encode_json(df: DataFrame, name: str = "value", key: str | None = None) -> DataFrame:
@@ -43,18 +51,24 @@ def encode_json(df: DataFrame, name: str = "value", key: str | None = None) -> D
 
 
 def json_array_elements(payload: Column | str) -> Column:
-    """The elements of a JSON array as JSON texts; NULL if it is not an array.
+    """The elements of a JSON array as JSON texts; NULL if it is not one array.
 
-    Object elements keep their raw JSON text, JSON nulls become NULL.
+    Objects keep their text as written; a JSON null is the text ``null`` and a
+    JSON string keeps its quotes.
     """
-    return F.from_json(_col(payload).cast("string"), "array<string>")
+    elements = _only_value(payload, ArrayType(StringType()))
+    # Only pages with other elements than objects need the elements' types.
+    parsed = F.try_parse_json(_col(payload).cast("string")).cast("array<variant>")
+    typed = F.zip_with(
+        elements,
+        parsed,
+        lambda text, value: F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(
+            F.coalesce(text, F.lit("null"))
+        ),
+    )
+    return F.when(F.forall(elements, lambda e: F.coalesce(e.startswith("{"), F.lit(False))), elements).otherwise(typed)
 
 
 def json_object_unreadable(payload: Column | str) -> Column:
     """True when the text does not parse as one JSON object."""
-    parsed = F.from_json(
-        _col(payload).cast("string"),
-        f"{_CORRUPT} string",
-        {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"},
-    )
-    return parsed.isNull() | parsed[_CORRUPT].isNotNull()
+    return _only_value(payload, StructType([StructField("any", StringType())])).isNull()

@@ -1,14 +1,12 @@
 """DataFrame -> DataFrame building blocks shared by the jobs."""
 
-from lakeshore.operators.aggregates import conditional_counts, group_mean, latest_per_key
+from lakeshore.operators.aggregates import conditional_counts, latest_per_key
 from lakeshore.operators.joins import broadcast_if_small, fits_broadcast, lookup_exact, salted_left_join
 from lakeshore.operators.ranking import top_k
 from lakeshore.operators.relational import (
     fill_missing,
     filter_any_rule,
     filter_threshold,
-    flatten_struct,
-    project_alias,
 )
 from lakeshore.operators.sets import PRESENCE, feed_presence, only_in, present_in_both
 from lakeshore.operators.windows import running_mean, whole_group_mean
@@ -22,13 +20,10 @@ __all__ = [
     "fill_missing",
     "filter_any_rule",
     "filter_threshold",
-    "flatten_struct",
-    "group_mean",
     "latest_per_key",
     "lookup_exact",
     "only_in",
     "present_in_both",
-    "project_alias",
     "running_mean",
     "salted_left_join",
     "top_k",

@@ -13,11 +13,6 @@ def conditional_counts(column: str, values: Mapping[str, object]) -> list[Column
     return [F.count_if(F.col(column) == F.lit(v)).alias(name) for name, v in values.items()]
 
 
-def group_mean(df: DataFrame, keys: list[str], columns: Mapping[str, str]) -> DataFrame:
-    """Per key, the mean of each non-NULL column: ``{output: input column}``."""
-    return df.groupBy(*keys).agg(*[F.avg(src).alias(out) for out, src in columns.items()])
-
-
 def latest_per_key(changelog: DataFrame, keys: list[str], order: str) -> DataFrame:
     """The rows of each key's latest update in a changelog.
 

@@ -37,13 +37,12 @@ def lookup_exact(
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, checked by counting at
-    most ``max_rows + 1`` of them.
+    """Whether ``df`` has at most ``max_rows`` rows, by counting them.
 
     Meant for static dimensions joined to a stream: adaptive execution does not
     re-plan micro-batches, so the size check is made once, up front.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def salted_left_join(

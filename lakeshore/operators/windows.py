@@ -2,9 +2,10 @@
 
 A window partitioned by a skewed key (one carrier with a third of all rows)
 sends that whole key to one task.  Both averages here aggregate first to one
-row per (key, order value), which is small and bounded, run any window over
-that, and join the result back to the detail rows on the key with NULL equal
-to NULL.
+row per (key, order value), run any window over that, and join the result back
+to the detail rows on the key with NULL equal to NULL.  The averages are
+broadcast when a count finds few of them, so that detail rows stay where they
+are.
 """
 
 from __future__ import annotations
@@ -12,6 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.operators.joins import broadcast_if_small
+
+#: Averages up to this many rows (about 50 bytes each) are broadcast.
+MEAN_BROADCAST_ROWS = 500_000
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> list:
     return [left[k].eqNullSafe(right[k]) for k in keys]
@@ -28,7 +34,7 @@ def running_mean(df: DataFrame, by: list[str], order: str, value: str, name: str
         order,
         F.try_divide(F.sum("_sum").over(w).cast("double"), F.sum("_n").over(w)).alias(name),
     )
-    r = running.alias("_r")
+    r = broadcast_if_small(running, MEAN_BROADCAST_ROWS).alias("_r")
     d = df.alias("_d")
     cond = _null_safe_on(d, r, by) + [d[order] == r[order]]
     return d.join(r, cond, "inner").select(*[d[c] for c in df.columns], r[name])
@@ -36,6 +42,6 @@ def running_mean(df: DataFrame, by: list[str], order: str, value: str, name: str
 
 def whole_group_mean(df: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
     """Add ``name``: mean of non-NULL ``value`` over the whole ``by`` group."""
-    means = df.groupBy(*by).agg(F.avg(value).alias(name)).alias("_m")
+    means = broadcast_if_small(df.groupBy(*by).agg(F.avg(value).alias(name)), MEAN_BROADCAST_ROWS).alias("_m")
     d = df.alias("_d")
     return d.join(means, _null_safe_on(d, means, by), "inner").select(*[d[c] for c in df.columns], means[name])

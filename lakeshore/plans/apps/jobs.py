@@ -65,8 +65,9 @@ def most_positive_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _publish_reviews(spark: SparkSession, tables_dir: str, run: str) -> Topic:
     lake = Lake.for_dataset(spark, tables_dir)
     lake.write(_reviews(spark, tables_dir), "source", "reviews")
+    reviews = lake.location(spark, "source", "reviews")
     topic = Topic.folder(f"{run}/topics/reviews")
-    drain(streams.publish_review_files(spark, lake.path("source", "reviews"), topic, f"{run}/checkpoints/publish_reviews"))
+    drain(streams.publish_review_files(spark, reviews, topic, f"{run}/checkpoints/publish_reviews"))
     return topic
 
 

@@ -101,10 +101,12 @@ def consume_review_stats(
     return stream_to_parquet(updates.select("s.*"), sink_path, checkpoint, processing_time=processing_time)
 
 
-def watch_review_stats(spark: SparkSession, stats_topic: Topic) -> StreamingQuery:
-    """Print every sentiment update to the console as it arrives."""
+def watch_review_stats(
+    spark: SparkSession, stats_topic: Topic, processing_time: str | None = None
+) -> StreamingQuery:
+    """Print every sentiment update to the console, or go on doing so at an interval."""
     updates = stats_topic.read_stream(spark).select(decode_json("value", REVIEW_STATS_CONSUMER_SCHEMA).alias("s"))
-    return stream_to_console(updates.select("s.*"), "append")
+    return stream_to_console(updates.select("s.*"), "append", processing_time=processing_time)
 
 
 __all__ = [

@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeshore.plans.feeds import transforms as t
 from lakeshore.session import new_run_dir
 from lakeshore.sources import Topic, overwrite_parquet, read_table, spread_thin_scan, stream_to_parquet
 from lakeshore.streaming import drain
 
+#: The partition column of landed trips.
+VENDOR = StructField("vendor", StringType())
+
 
 def publish_trips(spark: SparkSession, tables_dir: str, trips_topic: Topic) -> None:
     """Split the saved pages and publish one message per trip."""
@@ -31,16 +35,25 @@ def land_trips(
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Stream trip messages into Parquet partitioned by ``vendorid``, exactly once."""
+    """Stream trip messages into Parquet partitioned by vendor, exactly once."""
     trips = t.decode_trips(trips_topic.read_stream(spark, max_files_per_trigger=max_files_per_trigger))
-    return stream_to_parquet(trips, sink, checkpoint, partition_by=["vendorid"], processing_time=processing_time)
+    return stream_to_parquet(
+        trips.withColumn("vendor", F.col("vendorid")),
+        sink,
+        checkpoint,
+        partition_by=["vendor"],
+        processing_time=processing_time,
+    )
+
 
+def read_landed_trips(spark: SparkSession, path: str, vendor: str | None = None) -> DataFrame:
+    """The landed trip table, or one vendor's partition of it, all as text.
 
-def read_landed_trips(spark: SparkSession, path: str) -> DataFrame:
-    """The landed trip table with every column, ``vendorid`` included, as
-    text: partition values such as ``02`` come back unchanged, and a filter
-    on ``vendorid`` prunes partitions."""
-    return spark.read.schema(t.TRIP_SCHEMA).parquet(path).select(*t.TRIP_FIELDS)
+    A partition's name cannot tell an empty vendor from a missing one, so
+    ``vendorid`` is also stored with the rows and comes from there.
+    """
+    trips = spark.read.schema(StructType([*t.TRIP_SCHEMA, VENDOR])).parquet(path)
+    return (trips.where(F.col("vendor") == vendor) if vendor else trips).select(*t.TRIP_FIELDS)
 
 
 def _landed(spark: SparkSession, tables_dir: str, run: str) -> str:
@@ -72,7 +85,8 @@ def taxi_pages_to_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = Topic.folder(f"{run}/topics/trips")
     publish_trips(spark, tables_dir, topic)
     path = f"{run}/tables/taxi_trips"
-    overwrite_parquet(t.decode_trips(topic.read(spark)), path, partition_by=["vendorid"])
+    trips = t.decode_trips(topic.read(spark)).withColumn("vendor", F.col("vendorid"))
+    overwrite_parquet(trips, path, partition_by=["vendor"])
     return read_landed_trips(spark, path)
 
 
@@ -105,8 +119,15 @@ def ingest_stock_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_bars_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every bar of the saved envelopes as a typed row."""
-    return t.typed_bars(read_table(spark, tables_dir, "stock_envelopes"))
+    """Every bar of the saved envelopes as a typed row.
+
+    The columns ``T`` and ``t`` differ only by case.  The result belongs to a
+    session of its own that tells them apart, so it can be written; reading such
+    a file back needs ``spark.sql.caseSensitive`` as well.
+    """
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return t.typed_bars(read_table(exact, tables_dir, "stock_envelopes"))
 
 
 def feed_page_failures(spark: SparkSession, tables_dir: str) -> DataFrame:

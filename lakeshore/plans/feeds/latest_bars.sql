@@ -13,4 +13,6 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY ticker, bar_time ORDER BY fetched_at DESC, fetch_id DESC) AS rn
   FROM bars WHERE ticker IS NOT NULL AND bar_time IS NOT NULL
 )
-SELECT ticker AS "T", v, vw, o, c, h, l, bar_time AS "t", n FROM ranked WHERE rn = 1
+SELECT ticker, v, vw, o, c, h, l, bar_time, n FROM ranked WHERE rn = 1
+UNION ALL
+SELECT DISTINCT ticker, v, vw, o, c, h, l, bar_time, n FROM bars WHERE ticker IS NULL OR bar_time IS NULL

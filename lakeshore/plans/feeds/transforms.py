@@ -26,6 +26,8 @@ TRIP_SCHEMA = StructType([StructField(f, StringType()) for f in TRIP_FIELDS])
 #: Daily bar fields: ticker, volume, volume-weighted price, open, close, high,
 #: low, epoch milliseconds and trade count.  ``T`` and ``t`` differ only in case.
 BAR_FIELDS = ["T", "v", "vw", "o", "c", "h", "l", "t", "n"]
+#: The same fields under names that differ by more than case.
+DISTINCT_BAR_FIELDS = ["ticker", "v", "vw", "o", "c", "h", "l", "bar_time", "n"]
 BAR_SCHEMA = StructType(
     [StructField("T", StringType())]
     + [StructField(f, DoubleType()) for f in ["v", "vw", "o", "c", "h", "l"]]
@@ -81,24 +83,22 @@ def latest_bars(envelopes: DataFrame) -> DataFrame:
     """One bar per (ticker ``T``, bar time ``t``): the one from the most
     recently fetched envelope (then the highest ``fetch_id``).
 
-    ``T`` and ``t`` clash under case-insensitive resolution, so the columns
-    are renamed by position to unambiguous names for the aggregation and back
-    at the end.  ``max_by`` per key combines partially before the shuffle, so
+    ``T`` and ``t`` differ only by case, so the columns are named ``ticker`` and
+    ``bar_time``.  ``max_by`` per key combines partially before the shuffle, so
     a ticker present in every envelope does not gather in one task.  Bars
-    without a ticker or a time have no key and are left out.
+    without a ticker or a time have no key; of those, exact repeats count once.
     """
-    internal = ["ticker", "v", "vw", "o", "c", "h", "l", "bar_time", "n"]
     results = decode_json("body", "results array<string>").getField("results")
     bars = envelopes.select(
         F.struct("fetched_at", "fetch_id").alias("fetch"), F.explode(results).alias("value")
     ).select("fetch", decode_json("value", BAR_SCHEMA).alias("bar"))
-    keyed = bars.select("fetch", F.inline(F.array("bar"))).toDF("fetch", *internal)
-    keyed = keyed.where(F.col("ticker").isNotNull() & F.col("bar_time").isNotNull())
+    keyed = bars.select("fetch", F.inline(F.array("bar"))).toDF("fetch", *DISTINCT_BAR_FIELDS)
+    has_key = F.col("ticker").isNotNull() & F.col("bar_time").isNotNull()
+    unkeyed = keyed.where(~has_key).select(*DISTINCT_BAR_FIELDS).distinct()
+    keyed = keyed.where(has_key)
     values = ["v", "vw", "o", "c", "h", "l", "n"]
     latest = keyed.groupBy("ticker", "bar_time").agg(F.max_by(F.struct(*values), "fetch").alias("bar"))
-    ordered = [F.col("ticker")] + [F.col("bar").getField(c) for c in values[:6]]
-    ordered += [F.col("bar_time"), F.col("bar").getField("n")]
-    return latest.select(*ordered).toDF(*BAR_FIELDS)
+    return latest.select("ticker", "bar_time", "bar.*").select(*DISTINCT_BAR_FIELDS).unionByName(unkeyed)
 
 
 def page_failures(taxi_pages: DataFrame, stock_envelopes: DataFrame) -> DataFrame:

@@ -92,16 +92,16 @@ def detect_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fleet_alerts_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two queries over the raw topic, each with its own checkpoint: one
-    publishes enriched readings, the other decodes, enriches and alerts in one
-    plan.  Returns the alerts decoded."""
+    """One query over the raw topic that publishes the enriched readings and the
+    alerts among them.  Returns the alerts decoded."""
     run = new_run_dir(spark, "fleet_alerts_from_raw")
-    topic, cars = sensor_topic(tables_dir), registered_cars(spark, tables_dir)
     enriched = Topic.folder(f"{run}/topics/enriched")
     alerts = Topic.folder(f"{run}/topics/alerts")
+    cars = registered_cars(spark, tables_dir)
     drain(
-        streams.enrich_to_topic(spark, topic, cars, enriched, f"{run}/checkpoints/enrich"),
-        streams.raw_to_alerts(spark, topic, cars, alerts, f"{run}/checkpoints/alerts"),
+        streams.raw_to_enriched_and_alerts(
+            spark, sensor_topic(tables_dir), cars, enriched, alerts, f"{run}/checkpoints/alerts"
+        )
     )
     return streams.decode_enriched(alerts.read(spark))
 
@@ -110,7 +110,9 @@ def running_alerts_per_car(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running alert count per car over the alert stream; return each car's
     latest count."""
     run = new_run_dir(spark, "running_alerts_per_car")
-    alerts = _alert_stream(spark, tables_dir, run)
+    alerts = Topic.folder(f"{run}/topics/alerts")
+    cars = registered_cars(spark, tables_dir)
+    drain(streams.raw_to_alerts(spark, sensor_topic(tables_dir), cars, alerts, f"{run}/checkpoints/alerts"))
     counts = Topic.folder(f"{run}/topics/alert_counts")
     drain(streams.running_alert_counts(spark, alerts, counts, f"{run}/checkpoints/alert_counts"))
     return streams.latest_alert_counts(spark, counts)

@@ -101,6 +101,34 @@ def raw_to_alerts(
     return alerts_topic.publish_stream(alerts, checkpoint, "append", processing_time=processing_time)
 
 
+def raw_to_enriched_and_alerts(
+    spark: SparkSession,
+    sensor_topic: Topic,
+    cars: DataFrame,
+    enriched_topic: Topic,
+    alerts_topic: Topic,
+    checkpoint: str,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Decode and enrich each reading once; publish all of them, and the alerts.
+
+    Each micro-batch is kept while both topics are written from it.
+    """
+    readings = read_readings(spark, sensor_topic)
+    enriched = t.enrich_readings(readings, cars, t.model_dimension(spark), t.color_dimension(spark))
+    publisher = enriched_topic.publisher(spark, checkpoint)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        enriched_topic.publish_batch(encode_json(kept), publisher, batch_id)
+        alerts_topic.publish_batch(encode_json(t.alerts(kept)), publisher, batch_id)
+        kept.unpersist()
+
+    writer = enriched.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return writer.trigger(**trigger).start()
+
+
 def raw_to_alert_files(
     spark: SparkSession,
     sensor_topic: Topic,

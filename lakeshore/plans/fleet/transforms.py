@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 
 from lakeshore.functions import decode_json, hashed_int, round_quotient
 from lakeshore.operators import filter_any_rule, fits_broadcast, salted_left_join, top_k
+from lakeshore.session import cluster_parallelism
 
 #: A sensor reading as its JSON message carries it.
 SENSOR_SCHEMA = StructType(
@@ -99,9 +100,6 @@ GEAR_STEP = 30
 #: are broadcast to the readings.
 CAR_BROADCAST_ROWS = 500_000
 
-#: Beyond that, readings are salted over this many tasks per car.
-CAR_JOIN_SALTS = 16
-
 
 def model_dimension(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(MODELS, MODEL_SCHEMA)
@@ -125,8 +123,8 @@ def decode_readings(messages: DataFrame) -> DataFrame:
 def decode_failures(messages: DataFrame) -> DataFrame:
     """Messages whose decoded reading has every column NULL."""
     parsed = messages.withColumn("_r", decode_json("value", SENSOR_SCHEMA))
-    unreadable = F.coalesce(*[F.col("_r").getField(f).isNotNull() for f in SENSOR_SCHEMA.fieldNames()], F.lit(False))
-    return parsed.where(~unreadable).select(
+    readable = reduce(or_, [F.col("_r").getField(f).isNotNull() for f in SENSOR_SCHEMA.fieldNames()])
+    return parsed.where(~readable).select(
         "offset", "timestamp", F.col("value").cast("string").alias("value_text")
     )
 
@@ -163,9 +161,9 @@ def _join_profiles(readings: DataFrame, profiles: DataFrame, broadcast_rows: int
         joined = readings.join(F.broadcast(profiles), readings["car_id"].cast("bigint") == profiles["car_id"], "left")
         return joined.select(readings["*"], *[profiles[c] for c in profiles.columns if c != "car_id"])
     profiles = profiles.withColumnRenamed("car_id", "_profile_car_id")
-    return salted_left_join(readings, profiles, "car_id", "_profile_car_id", CAR_JOIN_SALTS, readings.columns).drop(
-        "_profile_car_id"
-    )
+    # Enough salts that even a car with most of the readings keeps the cluster busy.
+    salts = cluster_parallelism(readings.sparkSession)
+    return salted_left_join(readings, profiles, "car_id", "_profile_car_id", salts, readings.columns).drop("_profile_car_id")
 
 
 def _enrich(readings: DataFrame, profiles: DataFrame, step: float, broadcast_rows: int) -> DataFrame:
@@ -206,7 +204,7 @@ def enrich_readings(
     car-profile table in one join.  The profile is broadcast when it has at
     most ``broadcast_rows`` rows, which keeps a hot car's readings spread over
     all tasks; a larger registry goes through a salted shuffle join, which
-    spreads a hot car over :data:`CAR_JOIN_SALTS` tasks.
+    spreads a hot car over as many tasks as the cluster runs at once.
     """
     profiles = car_profiles(cars, models, colors)
     columns = (["eventTime"] if keep_event_time else []) + ENRICHED_SCHEMA.fieldNames()
@@ -286,15 +284,13 @@ def rank_alerting_drivers(alert_rows: DataFrame, k: int = 10) -> DataFrame:
 
 
 def generate_cars(spark: SparkSession, n: int, seed: int, models: int = 7, colors: int = 7) -> DataFrame:
-    """A seeded registry of ``n`` cars: unique 7-digit car ids, 9-digit driver
-    ids, model and colour ids in ``1..models`` and ``1..colors``.
+    """A seeded registry of ``n`` cars: unique car ids of 7 digits (more beyond
+    nine million cars), 9-digit driver ids, model and colour ids in ``1..models`` and ``1..colors``.
 
     Car ids come from the row number, so they never collide; the other columns
     are hashes of (seed, row, column), so the table does not depend on how
     ``spark.range`` is partitioned.
     """
-    if n > 9_000_000:
-        raise ValueError("7-digit car ids allow at most 9,000,000 cars")
     row = F.col("id")
     return spark.range(n).select(
         (F.lit(1_000_000) + row).alias("car_id"),
@@ -315,7 +311,7 @@ def generate_readings(cars: DataFrame, ticks: int, start: dt.datetime, seed: int
     """
     start_ms = int(start.timestamp() * 1000)
     per_car = cars.select("car_id").where(F.col("car_id").isNotNull()).distinct()
-    ticked = per_car.select("car_id", F.explode(F.sequence(F.lit(0), F.lit(ticks - 1))).alias("tick"))
+    ticked = per_car.select("car_id", F.explode(F.slice(F.sequence(F.lit(0), F.lit(ticks)), 1, ticks)).alias("tick"))
     car, tick = F.col("car_id"), F.col("tick")
     return ticked.select(
         F.concat_ws("-", F.lit(str(seed)), car.cast("string"), tick.cast("string")).alias("event_id"),

@@ -99,8 +99,9 @@ class FlightStages:
         self._locks: dict[str, threading.Lock] = {}
         self._guard = threading.Lock()
 
-    def _stage(self, name: str, zone: str, build) -> DataFrame:
-        key = f"{zone}/{name}"
+    def _stage(self, name: str, zone: str, build, *settings: float) -> DataFrame:
+        """Build and write a table once for each combination of settings."""
+        key = "/".join([zone, name, *map(str, settings)])
         with self._guard:
             lock = self._locks.setdefault(key, threading.Lock())
         with lock:
@@ -150,12 +151,12 @@ class FlightStages:
 
     def anomalies_running(self, threshold: float = 3.0) -> DataFrame:
         return self._stage(
-            "anomalies_running", "report", lambda: t.running_delay_anomalies(self.dated(), threshold)
+            "anomalies_running", "report", lambda: t.running_delay_anomalies(self.dated(), threshold), threshold
         )
 
     def anomalies_all_time(self, threshold: float = 5.0) -> DataFrame:
         return self._stage(
-            "anomalies_all_time", "report", lambda: t.all_time_delay_anomalies(self.dated(), threshold)
+            "anomalies_all_time", "report", lambda: t.all_time_delay_anomalies(self.dated(), threshold), threshold
         )
 
 
@@ -220,12 +221,12 @@ def busiest_airports_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def delay_anomalies_running(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
     """Dated flights far above their carrier's running average delay."""
-    return t.running_delay_anomalies(_dated(spark, tables_dir), threshold)
+    return t.running_delay_anomalies(flights_dated(spark, tables_dir), threshold)
 
 
 def delay_anomalies_all_time(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
     """Dated flights far above their carrier's overall average delay."""
-    return t.all_time_delay_anomalies(_dated(spark, tables_dir), threshold)
+    return t.all_time_delay_anomalies(flights_dated(spark, tables_dir), threshold)
 
 
 def carrier_delay_averages(spark: SparkSession, tables_dir: str) -> DataFrame:

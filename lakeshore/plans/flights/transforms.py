@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,18 +180,13 @@ def cast_failures(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per feed and numeric raw column: non-NULL raw cells and how many of
     them the lenient integer typing could not read.
 
-    All feeds are scanned once: a single grouped aggregation computes the
-    twelve counters per feed, which are then unpivoted into rows.
+    Each feed is scanned once and aggregated without a key, so an empty feed
+    has its rows too.
     """
-    tagged = None
-    for label, raw in feeds.items():
-        part = raw.select(F.lit(label).alias("feed"), *NUMERIC_FEED_COLUMNS)
-        tagged = part if tagged is None else tagged.unionByName(part)
     aggs = []
     for raw_name in NUMERIC_FEED_COLUMNS:
         aggs.append(F.count(raw_name).alias(f"raw__{raw_name}"))
         aggs.append(F.count_if(F.col(raw_name).isNotNull() & lenient_int(raw_name).isNull()).alias(f"bad__{raw_name}"))
-    counters = tagged.groupBy("feed").agg(*aggs)
     rows = F.array(
         *[
             F.struct(
@@ -200,4 +197,5 @@ def cast_failures(feeds: dict[str, DataFrame]) -> DataFrame:
             for raw_name in NUMERIC_FEED_COLUMNS
         ]
     )
-    return counters.select("feed", F.inline(rows))
+    counted = [raw.agg(*aggs).select(F.lit(label).alias("feed"), F.inline(rows)) for label, raw in feeds.items()]
+    return reduce(DataFrame.unionByName, counted)

@@ -32,10 +32,12 @@ def publish_model_files(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    null_text: str = "",
 ) -> StreamingQuery:
     """Stream the model files to ``topic``; NULL fields are left out of each
-    message and text is kept as read (leading spaces, case)."""
-    rows = stream_csv(spark, csv_dir, MODEL_FILE_SCHEMA, max_files_per_trigger)
+    message and text is kept as read (leading spaces, case, line breaks).
+    Cells that equal ``null_text`` are NULL."""
+    rows = stream_csv(spark, csv_dir, MODEL_FILE_SCHEMA, max_files_per_trigger, multi_line=True, null_text=null_text)
     return topic.publish_stream(encode_json(rows), checkpoint, "append", processing_time=processing_time)
 
 

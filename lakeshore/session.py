@@ -34,12 +34,6 @@ def build_session(master: str | None = None, app_name: str = "lakeshore", **conf
     return builder.getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings of :data:`DEFAULT_CONF` to a session."""
-    for key, value in DEFAULT_CONF.items():
-        spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, topics and checkpoints.
 

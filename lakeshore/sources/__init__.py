@@ -1,7 +1,6 @@
 """Readers, writers and message topics."""
 
 from lakeshore.sources.files import (
-    literal_table,
     read_table,
     scan_csv,
     scan_parquet_schema,
@@ -22,7 +21,6 @@ __all__ = [
     "Lake",
     "Topic",
     "dataset_key",
-    "literal_table",
     "overwrite_parquet",
     "preview",
     "read_table",

@@ -7,8 +7,6 @@ is fixed when it starts.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,14 +18,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_csv(spark: SparkSession, path: str, escape: str = '"', multi_line: bool = False) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, escape: str = '"', multi_line: bool = False, null_text: str = ""
+) -> DataFrame:
     """Read header CSV files with every column as a string.
 
     Doubled quotes inside quoted fields are read as one quote (``escape='"'``)
     so review texts with quotes do not shift columns; set ``multi_line`` when
-    quoted fields hold line breaks.
+    quoted fields hold line breaks.  Cells that equal ``null_text`` are NULL.
     """
-    return spark.read.csv(path, header=True, escape=escape, multiLine=multi_line)
+    return spark.read.csv(path, header=True, escape=escape, multiLine=multi_line, nullValue=null_text)
 
 
 def scan_parquet_schema(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -36,11 +36,6 @@ def scan_parquet_schema(spark: SparkSession, path: str, schema: StructType | str
     return spark.read.schema(schema).parquet(path)
 
 
-def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
-    """A small table from literal rows with a declared schema."""
-    return spark.createDataFrame(list(rows), schema)
-
-
 def _stream_location(path: str) -> str:
     """The file stream source reads folders or globs; a single file is read
     through a glob that matches only itself."""
@@ -55,9 +50,16 @@ def stream_csv(
     path: str,
     schema: StructType | str,
     max_files_per_trigger: int | None = None,
+    multi_line: bool = False,
+    null_text: str = "",
 ) -> DataFrame:
-    """Stream new header CSV files with a declared schema."""
+    """Stream new header CSV files with a declared schema.
+
+    ``multi_line`` reads line breaks inside quotes as text; files are then read
+    whole, one per task.  Cells that equal ``null_text`` are NULL.
+    """
     reader = spark.readStream.schema(schema).option("header", True).option("escape", '"')
+    reader = reader.option("multiLine", multi_line).option("nullValue", null_text)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(_stream_location(path))

@@ -46,9 +46,16 @@ def stream_to_parquet(
     return writer.start(path)
 
 
-def stream_to_console(stream: DataFrame, mode: str = "append", truncate: bool = False) -> StreamingQuery:
-    """Print each micro-batch; for watching a stream by hand."""
-    return stream.writeStream.format("console").outputMode(mode).option("truncate", truncate).start()
+def stream_to_console(
+    stream: DataFrame, mode: str = "append", truncate: bool = False, processing_time: str | None = None
+) -> StreamingQuery:
+    """Print each micro-batch; for watching a stream by hand.
+
+    Without ``processing_time`` the query prints what is there and stops.
+    """
+    writer = stream.writeStream.format("console").outputMode(mode).option("truncate", truncate)
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return writer.trigger(**trigger).start()
 
 
 def preview(df: DataFrame, n: int = 20, truncate: bool = True) -> None:

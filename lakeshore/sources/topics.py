@@ -8,17 +8,19 @@ A topic carries rows of ``key`` and ``value`` bytes, as Kafka does.
   folder on shared storage.  It needs nothing beyond Spark, so jobs run
   wherever Spark runs.  Streams read it with the file stream source.  Batch
   writes append a new part; streaming writes go through ``foreachBatch`` and
-  overwrite the part named after the batch id, so a replayed batch replaces
-  its own output instead of adding to it (exactly once per batch).
+  overwrite the part named after the publisher and the batch id, so a replayed
+  batch replaces its own output instead of adding to it (exactly once per
+  batch), and several publishers never touch each other's messages.
 
-Parts are kept in a ``part`` partition column whose value sorts in publication
-order for streams (``s`` and a zero-padded batch id), which is what a reader
-needs to find each key's latest update in a changelog.
+A streaming publisher's name is kept with its checkpoint and starts with the
+time it first ran.  Parts are kept in a ``part`` partition column that sorts by
+publisher and batch, which is what a reader needs to find each key's latest
+update in a changelog; one key's updates should come from one publisher at a
+time.
 
-Like a Kafka topic, a folder topic has a number of partitions: a published
-part that arrives in fewer than half that many tasks is spread round-robin
-over that many files (default: the context's default parallelism), so the
-consumers' tasks share the decoding.
+Like a Kafka topic, a folder topic can have a number of partitions: published
+messages are then spread over that many files, so the consumers' tasks share
+the decoding.  Without it they are written as they arrive.
 
 A folder topic can also be an existing Parquet table of messages, such as a
 captured Kafka topic with ``offset``, ``timestamp`` and ``value`` columns.  A
@@ -28,9 +30,11 @@ table is one file.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,14 +54,21 @@ class Topic:
     servers: str | None = None
     path: str | None = None
     partitions: int | None = None
+    max_offsets: int | None = None
+    max_files: int | None = None
 
     @classmethod
-    def kafka(cls, servers: str, name: str) -> Topic:
-        return cls(name=name, servers=servers)
+    def kafka(cls, servers: str, name: str, max_offsets: int | None = None) -> Topic:
+        """A Kafka topic; a stream takes at most ``max_offsets`` messages at a time."""
+        return cls(name=name, servers=servers, max_offsets=max_offsets)
 
     @classmethod
-    def folder(cls, path: str, name: str | None = None, partitions: int | None = None) -> Topic:
-        return cls(name=name or path.rstrip("/").rsplit("/", 1)[-1], path=path.rstrip("/"), partitions=partitions)
+    def folder(
+        cls, path: str, name: str | None = None, partitions: int | None = None, max_files: int | None = None
+    ) -> Topic:
+        """A topic in a folder; a stream takes at most ``max_files`` files at a time."""
+        named = name or path.rstrip("/").rsplit("/", 1)[-1]
+        return cls(name=named, path=path.rstrip("/"), partitions=partitions, max_files=max_files)
 
     @property
     def is_kafka(self) -> bool:
@@ -91,10 +102,13 @@ class Topic:
         (default: the context's default parallelism) splits the offset ranges,
         so a single-partition topic is still decoded by many tasks.
         """
+        max_files_per_trigger = max_files_per_trigger or self.max_files
         if self.is_kafka:
+            reader = spark.readStream.format("kafka")
+            if self.max_offsets:
+                reader = reader.option("maxOffsetsPerTrigger", str(self.max_offsets))
             return (
-                spark.readStream.format("kafka")
-                .option("kafka.bootstrap.servers", self.servers)
+                reader.option("kafka.bootstrap.servers", self.servers)
                 .option("subscribe", self.name)
                 .option("startingOffsets", starting_offsets)
                 .option("failOnDataLoss", str(fail_on_data_loss).lower())
@@ -136,9 +150,28 @@ class Topic:
         return df.select(key.alias("key"), F.col("value").cast("binary").alias("value"))
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        """Spread messages over the topic's partitions unless they already
-        arrive spread over at least half as many tasks."""
-        return spread_thin_scan(messages, self.partitions)
+        """Spread messages over the topic's partitions, if it has a number of them."""
+        return messages.repartition(self.partitions) if self.partitions else messages
+
+    def publisher(self, spark: SparkSession, checkpoint: str) -> str:
+        """The name of the publisher that owns ``checkpoint``, given when it first runs."""
+        path = f"{checkpoint.rstrip('/')}/publisher"
+        try:
+            return spark.read.text(path).first()[0]
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        spark.range(1).select(F.lit(name).alias("value")).write.text(path)
+        return name
+
+    def publish_batch(self, batch: DataFrame, publisher: str, batch_id: int) -> None:
+        """Publish a stream's micro-batch; on a folder, a replay replaces it."""
+        if self.is_kafka:
+            self.publish(batch)
+            return
+        part = f"{self.path}/part=s{publisher}-{batch_id:012d}"
+        self._spread(self._as_message(batch)).write.mode("overwrite").parquet(part)
 
     def publish(self, df: DataFrame) -> None:
         """Publish every row of a batch ``df`` (a ``value`` column, optional ``key``)."""
@@ -177,9 +210,5 @@ class Topic:
                 .option("topic", self.name)
                 .start()
             )
-        path, spread = self.path, self._spread
-
-        def write_part(batch: DataFrame, batch_id: int) -> None:
-            spread(batch).write.mode("overwrite").parquet(f"{path}/part=s{batch_id:012d}")
-
-        return writer.foreachBatch(write_part).start()
+        publisher = self.publisher(stream.sparkSession, checkpoint)
+        return writer.foreachBatch(lambda batch, batch_id: self.publish_batch(batch, publisher, batch_id)).start()

@@ -59,10 +59,10 @@ def test_bar_keys_differ_by_case(spark):
 
 def test_partition_filter_prunes(spark, sf001):
     trips = feeds.land_taxi_trips(spark, sf001)
-    plan = trips.where(F.col("vendorid") == "1")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(vendorid" in plan
-    total = trips.where(F.col("vendorid") == "1").count()
-    assert total == trips.groupBy("vendorid").count().where(F.col("vendorid") == "1").first()["count"]
+    path = trips.inputFiles()[0].split("/vendor=")[0]
+    one = feeds.jobs.read_landed_trips(spark, path, "1")
+    assert "PartitionFilters: [isnotnull(vendor" in one._jdf.queryExecution().executedPlan().toString()
+    assert one.count() == trips.where(F.col("vendorid") == "1").count() > 0
 
 
 def test_latest_bar_wins(spark):

@@ -11,13 +11,14 @@ from lakeshore.streaming import drain
 
 
 def test_partition_values_survive_read_back(spark, tmp_path):
-    rows = [("1", "a", None, None, None, None), ("02", "b", None, None, None, None), (None, "c", None, None, None, None)]
+    rows = [("1", "a", None, None, None, None), ("02", "b", None, None, None, None), (None, "c", None, None, None, None), ("", "d", None, None, None, None)]
     schema = "vendorid string, lpep_pickup_datetime string, lpep_dropoff_datetime string, store_and_fwd_flag string, ratecodeid string, pickup_longitude string"
     path = str(tmp_path / "trips")
-    overwrite_parquet(spark.createDataFrame(rows, schema), path, partition_by=["vendorid"])
+    trips = spark.createDataFrame(rows, schema).withColumn("vendor", F.col("vendorid"))
+    overwrite_parquet(trips, path, partition_by=["vendor"])
     back = feed_jobs.read_landed_trips(spark, path)
     assert back.columns[0] == "vendorid"
-    assert sorted((r.vendorid or "", r.lpep_pickup_datetime) for r in back.collect()) == [("", "c"), ("02", "b"), ("1", "a")]
+    assert {r.lpep_pickup_datetime: r.vendorid for r in back.collect()} == {"a": "1", "b": "02", "c": None, "d": ""}
 
 
 def test_json_decode_rules(spark):
@@ -38,7 +39,9 @@ def test_json_encode_omits_nulls_and_keeps_milliseconds(spark):
 def test_lake_rerun_overwrites(spark, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
     lake.write(spark.range(5), "stg", "t")
+    first = lake.read(spark, "stg", "t")
     again = lake.write(spark.range(3), "stg", "t")
+    assert first.count() == 5
     assert again.count() == 3 and lake.read(spark, "stg", "t").count() == 3
 
 
