@@ -113,9 +113,10 @@ def _candidates(texts: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
         for trigram in trigrams
     ]
     wanted = sorted({trigram for _, _, trigram, _ in queries})
-    lowered = F.lower("text")
-    listed = F.array_compact(F.array(*(F.when(F.contains(lowered, F.lit(t)), F.lit(t)) for t in wanted)))
-    postings = saved(texts.select("text_key", F.explode(listed).alias("trigram")).distinct(), "postings")
+    # A column of its own, so that a text is put in lower case once and not for each trigram.
+    lowered = texts.select("text_key", F.lower("text").alias("lowered"))
+    listed = F.array_compact(F.array(*(F.when(F.contains("lowered", F.lit(t)), F.lit(t)) for t in wanted)))
+    postings = saved(lowered.select("text_key", F.explode(listed).alias("trigram")).distinct(), "postings")
     asked = texts.sparkSession.createDataFrame(queries, "kind string, number int, trigram string, n int")
     # The queries of a few rules are a few dozen rows.
     return (
