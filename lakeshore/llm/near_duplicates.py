@@ -191,7 +191,7 @@ def near_duplicates(
     """
     percent = round(100 * threshold, 9)
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    # The key finds a text again for verification; the id is carried in it.
+    # The key finds a text again for verification.
     keyed = source.select(
         F.struct("id").alias("row"), F.coalesce("text", F.lit("")).alias("text")
     ).withColumn("text_key", F.unhex(F.md5("text")))

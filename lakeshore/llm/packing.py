@@ -71,8 +71,7 @@ class WordIds:
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         model, found = self.tokenizer.model, [None] * len(words)
-        rest = []
-        texts = []
+        rest, texts = [], []
         for i, word in enumerate(words):
             text = word.decode("utf-8", "replace")
             # Latin letters alone are one unit to the tokenizer and go straight to its model.

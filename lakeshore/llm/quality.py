@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -101,16 +101,16 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
     so the fit is the same in every run.  Ids with contradicting labels and
     NULL labels are left out.  Without texts of both labels every score is 0.5.
     """
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("id"), "id")
-    chosen = (
+    known = (
         labels.where("quality in (0, 1)")
         .groupBy(F.col(id_column).alias("id"))
         .agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
         .where("quality = most and id is not null")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= LABELLED)
-        .select("id", "quality", (F.col("place") % 2 == 0).alias("curve"))
     )
+    # A bounded top-k for each label: every task sends on at most that many ids.
+    of_label = [known.where(F.col("quality") == q).orderBy(F.xxhash64("id"), "id").limit(LABELLED) for q in (0, 1)]
+    half = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2)) == 0
+    chosen = of_label[0].unionByName(of_label[1]).select("id", "quality", half.alias("curve"))
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     # The chosen ids are bounded, so they are sent to the texts.
     labelled = texts.join(F.broadcast(chosen), "id").select("quality", "curve", "text")
