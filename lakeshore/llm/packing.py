@@ -35,7 +35,9 @@ SHORTEST = 64
 #: Documents that are packed together, and windows of the longest tier in a step group.
 POOL, STEP_WINDOWS = 2048, 8
 #: Words whose ids a task remembers.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
+#: Bytes of text that are tokenized together.
+TOKENIZED_BYTES = 1 << 20
 
 #: Byte-level tokenizers show a byte as the character of its number if that is
 #: visible, and the others, in order, as characters from 256 on.
@@ -224,7 +226,7 @@ def pack_documents(
         for part in parts:
             types[0] = part.schema.field("id").type
             keys = iter(part.column("id").to_pylist())
-            for texts in batches(part.column("text")):
+            for texts in batches(part.column("text"), TOKENIZED_BYTES):
                 for ids in words.encode(texts):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     held[taken] = (next(keys), ids, len(ids))

@@ -10,12 +10,13 @@ nanoseconds per byte instead of a Python object per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in batches of about this many bytes, to bound memory.
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -74,7 +75,9 @@ class WordBatch:
 def batches(texts: pa.Array | pa.ChunkedArray, limit: int = BATCH_BYTES) -> Iterator[list[bytes]]:
     """Group a column's texts, as bytes, into lists of about ``limit`` bytes; NULL is empty."""
     held, size = [], 0
-    for data in texts.cast(pa.binary()).to_pylist():
+    # A few rows at a time, so that the column does not exist twice.
+    slices = (texts.slice(at, 256).cast(pa.binary()).to_pylist() for at in range(0, len(texts), 256))
+    for data in chain.from_iterable(slices):
         data = data or b""
         if held and size + len(data) > limit:
             yield held
