@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.session import new_run_dir
@@ -14,6 +14,17 @@ from lakeshore.session import new_run_dir
 #: A set of keys is broadcast only after a count found at most this many.
 BROADCAST_KEYS = 1_000_000
 
+#: Bytes of rows that a Python task is sent at a time.
+ARROW_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the batches sent to Python tasks by bytes, for this session.
+
+    Spark bounds them by rows alone, so long texts would make batches of any size.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
+
 
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.llm.common import limit_batches
 from lakeshore.llm.license_texts import LICENSE_TEXTS
 from lakeshore.llm.words import WordBatch, batches, mix
 from lakeshore.sources import read_table
@@ -127,6 +128,7 @@ def find_licenses(
     matter.  Finds do not overlap.  NULL and empty texts have none; repeated
     rows repeat their finds.  Other columns are not read.
     """
+    limit_batches(documents.sparkSession)
     templates = tuple(templates)
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import connected_components, grouped, matching, saved
+from lakeshore.llm.common import connected_components, grouped, limit_batches, matching, saved
 from lakeshore.llm.words import batches, mix, shingle_sets
 from lakeshore.sources import read_table
 
@@ -189,6 +189,7 @@ def near_duplicates(
     is chosen; a component without any id has a NULL ``component_id`` and
     ``kept``.  Other columns are not read.
     """
+    limit_batches(documents.sparkSession)
     percent = round(100 * threshold, 9)
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     # The key finds a text again for verification.

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lakeshore.llm.common import limit_batches
 from lakeshore.llm.words import WordBatch, batches
 from lakeshore.sources import read_table
 
@@ -188,6 +189,7 @@ def pack_documents(
     piece, also where rows repeat.  Every sequence fills its window but for one
     in each task, which needs padding.  Other columns are not read.
     """
+    limit_batches(documents.sparkSession)
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     columns = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "window", "step_group"]
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from lakeshore.llm.common import limit_batches
 from lakeshore.sources import read_table
 
 #: Labelled texts of each label that a fit reads at most; half go into the
@@ -101,6 +102,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
     so the fit is the same in every run.  Ids with contradicting labels and
     NULL labels are left out.  Without texts of both labels every score is 0.5.
     """
+    limit_batches(documents.sparkSession)
     known = (
         labels.where("quality in (0, 1)")
         .groupBy(F.col(id_column).alias("id"))
@@ -147,6 +149,7 @@ def score_quality(documents: DataFrame, model: QualityModel, text_column: str =
     NULL and empty texts get the score of an empty text.  Every input column
     and row is kept; an existing column ``score`` is replaced.
     """
+    limit_batches(documents.sparkSession)
     kept = [F.col(f"`{c}`") for c in documents.columns if c != "score"]
     # The other columns travel as one, so that their names cannot matter.
     rows = documents.select(F.struct(*kept).alias("row"), F.col(text_column).alias("text"))
