@@ -124,6 +124,8 @@ def test_kafka_reader_options():
         "failOnDataLoss": "false",
         "minPartitions": "12",
     }
+    limited = Topic.kafka("broker-1:9092", "sensors", max_offsets=500).read_stream(_Session())
+    assert limited["maxOffsetsPerTrigger"] == "500"
     batch = topic.read(session)
     assert batch["startingOffsets"] == "earliest" and batch["minPartitions"] == "12"
     assert topic.position == "offset" and Topic.folder("/x/y").position == "part"
