@@ -19,6 +19,7 @@ import os
 from bisect import bisect_right, insort
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from lakeshore.sources import read_table
 SHORTEST = 64
 #: Documents that are packed together, and windows of the longest tier in a step group.
 POOL, STEP_WINDOWS = 2048, 8
-#: Words whose ids a task remembers.
+#: Words whose ids a Python worker remembers.
 REMEMBERED = 1_000_000
 #: Bytes of text that are tokenized together.
 TOKENIZED_BYTES = 1 << 20
@@ -125,6 +126,14 @@ class WordIds:
         return np.split(flat, bounds[first[1:-1]]) if len(texts) > 1 else [flat]
 
 
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> WordIds:
+    """The worker's tokenizer, which keeps the words that its earlier tasks met."""
+    # A task has one core; threads of its own would only hold memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordIds(path)
+
+
 class Packer:
     """Packs pieces (document, start, length) into windows of several lengths."""
 
@@ -194,7 +203,7 @@ def pack_documents(
     columns = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "window", "step_group"]
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordIds(tokenizer_file), Packer(longest)
+        words, packer = _word_ids(tokenizer_file), Packer(longest)
         # Numbers of a task's sequences follow from its partition, so a repeated task repeats them.
         number = TaskContext.get().partitionId() << 33
         filled: dict[int, int] = {}
