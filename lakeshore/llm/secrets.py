@@ -117,7 +117,9 @@ def _candidates(texts: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
     lowered = texts.select("text_key", F.lower("text").alias("lowered"))
     listed = F.array_compact(F.array(*(F.when(F.contains("lowered", F.lit(t)), F.lit(t)) for t in wanted)))
     postings = saved(lowered.select("text_key", F.explode(listed).alias("trigram")).distinct(), "postings")
-    asked = texts.sparkSession.createDataFrame(queries, "kind string, number int, trigram string, n int")
+    names = ("kind", "number", "trigram", "n")
+    listed_queries = F.array(*(F.struct(*(F.lit(x).alias(c) for x, c in zip(query, names))) for query in queries))
+    asked = texts.sparkSession.range(1).select(F.inline(listed_queries))
     # The queries of a few rules are a few dozen rows.
     return (
         postings.join(F.broadcast(asked), "trigram")
