@@ -150,17 +150,19 @@ def score_quality(documents: DataFrame, model: QualityModel, text_column: str =
     and row is kept; an existing column ``score`` is replaced.
     """
     limit_batches(documents.sparkSession)
-    kept = [F.col(f"`{c}`") for c in documents.columns if c != "score"]
-    # The other columns travel as one, so that their names cannot matter.
-    rows = documents.select(F.struct(*kept).alias("row"), F.col(text_column).alias("text"))
+    # The columns travel as one, so that their names cannot matter and a text is sent once.
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"))
+    place = documents.columns.index(text_column)
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            scores = model.scores(part.column("text").cast(pa.binary()).to_pylist())
+            texts = part.column("row").field(place).cast(pa.binary())
+            scores = model.scores(text.as_py() for text in texts)
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(scores)], ["row", "score"])
 
     schema = StructType([rows.schema["row"], StructField("score", DoubleType())])
-    return rows.mapInArrow(run, schema).select("row.*", "score")
+    kept = [F.col(f"row.`{c}`") for c in documents.columns if c != "score"]
+    return rows.mapInArrow(run, schema).select(*kept, "score")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
