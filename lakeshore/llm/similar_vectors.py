@@ -8,6 +8,10 @@ theirs, with each other (NN-descent): neighbours of neighbours are likely
 neighbours.  A node keeps its ``NEIGHBOURS`` nearest, and a longer list while
 that list holds nothing but links.
 
+Lists only steer the search.  Of all links between nodes that were compared, as
+many are kept apart from the lists as join the same nodes, so a dense group
+whose lists are full of its own members stays joined to the groups beside it.
+
 Rounds go on until one finds no new link.  Then a bounded set of nodes is compared
 with all rows to audit the recall; found gaps are closed and lead to further
 rounds.  Links join nodes to components, and the number of links of each vector
@@ -29,6 +33,8 @@ from lakeshore.llm.common import connected_components, grouped, saved
 from lakeshore.llm.vectors import comparable, matrix
 from lakeshore.sources import read_table
 
+#: Pairs of nodes; ``joins`` marks links that are kept whatever the lists hold.
+PAIRS = "a long, b long, cosine double, joins boolean"
 #: Neighbours that each node keeps, and how far a list of links alone may grow.
 NEIGHBOURS, LONGEST = 8, 32
 #: Nodes of a run in the starting graph, sorted by so many hyperplanes.
@@ -50,8 +56,23 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
-def _best_pairs(block: pa.Table) -> pa.RecordBatch:
-    """For each node of a block, the others nearer than its list's last entry."""
+def _joining(linked: np.ndarray) -> np.ndarray:
+    """Of a block's links, as few as join its nodes into the same groups as all do."""
+    joins, apart = np.zeros_like(linked), linked.any(axis=1)
+    for root in np.flatnonzero(apart).tolist():
+        reached = [root] if apart[root] else []
+        apart[root] = False
+        while reached and apart.any():
+            node = reached.pop()
+            new = np.flatnonzero(linked[node] & apart)
+            joins[new, node], apart[new] = True, False
+            reached += new.tolist()
+    return joins
+
+
+def _best_pairs(block: pa.Table, threshold: float) -> pa.RecordBatch:
+    """For each node of a block, the others nearer than its list's last entry,
+    and the links that join the block's nodes."""
     nodes, first = np.unique(block["node"].to_numpy(), return_index=True)
     units = _unit(matrix(block["vector"]))[first]
     similar = units @ units.T
@@ -59,19 +80,27 @@ def _best_pairs(block: pa.Table) -> pa.RecordBatch:
     wanted = similar > block["bound"].to_numpy()[first][:, None]
     if len(nodes) > LONGEST:
         wanted &= similar >= -np.partition(-similar, LONGEST - 1, axis=1)[:, LONGEST - 1 : LONGEST]
-    a, b = np.nonzero(wanted)
-    return pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b]), pa.array(similar[a, b])], ["a", "b", "cosine"])
+    joins = _joining(similar >= threshold)
+    a, b = np.nonzero(wanted | joins)
+    columns = [nodes[a], nodes[b], similar[a, b], joins[a, b]]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "cosine", "joins"])
 
 
-def _runs(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for label in grouped(parts, ["label", "width"]):
-        for at in range(0, len(label), RUN):
-            yield _best_pairs(label.slice(at, RUN))
+def _runs(threshold: float):
+    def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for label in grouped(parts, ["label", "width"]):
+            for at in range(0, len(label), RUN):
+                yield _best_pairs(label.slice(at, RUN), threshold)
 
+    return run
 
-def _around(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in grouped(parts, ["centre"]):
-        yield _best_pairs(block)
+
+def _around(threshold: float):
+    def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in grouped(parts, ["centre"]):
+            yield _best_pairs(block, threshold)
+
+    return run
 
 
 def _sides(seed: int):
@@ -91,7 +120,7 @@ def _sides(seed: int):
     return run
 
 
-def _sorted_runs(nodes: DataFrame, *seeds: int) -> DataFrame:
+def _sorted_runs(nodes: DataFrame, threshold: float, *seeds: int) -> DataFrame:
     """Pairs from runs of nodes that random hyperplanes sort together, for each seed."""
     columns = nodes.select("label", "width", "node", "vector", F.lit(-2.0).alias("bound"))
     schema = "label long, width int, node long, vector array<double>, bound double, sides binary"
@@ -100,22 +129,33 @@ def _sorted_runs(nodes: DataFrame, *seeds: int) -> DataFrame:
         columns.mapInArrow(_sides(seed), schema)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_runs, "a long, b long, cosine double")
+        .mapInArrow(_runs(threshold), PAIRS)
         for seed in seeds
     ]
     return reduce(DataFrame.unionByName, runs)
 
 
 def _nearest(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Each node's nearest others; lists of links alone may grow longer."""
+    """Each node's nearest others are ``listed``; lists of links alone may grow longer.
+
+    Links that join nodes stay as rows outside the lists.
+    """
     order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    ranked = pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("rank", F.row_number().over(order))
-    kept = ranked.where(f"rank <= {LONGEST}").where((F.col("rank") <= NEIGHBOURS) | (F.col("cosine") >= threshold))
-    return saved(kept.select("a", "b", "cosine", "rank"), "neighbours")
+    distinct = pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.max("joins").alias("joins"))
+    ranked = distinct.withColumn("rank", F.row_number().over(order))
+    near = (F.col("rank") <= NEIGHBOURS) | (F.col("cosine") >= threshold)
+    ranked = ranked.withColumn("listed", (F.col("rank") <= LONGEST) & near)
+    return saved(ranked.where("listed or joins").select("a", "b", "cosine", "listed"), "neighbours")
+
+
+def _listed(graph: DataFrame) -> DataFrame:
+    """The lists of a graph as pairs to go on from."""
+    return graph.where("listed").select("a", "b", "cosine", F.lit(False).alias("joins"))
 
 
 def _refined(graph: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """One round: compare the neighbours of every node with each other."""
+    graph = _listed(graph)
     last = graph.groupBy("a").agg(F.count("*").alias("n"), F.min("cosine").alias("last"))
     bound = (
         F.when(F.col("n") < NEIGHBOURS, -2.0)
@@ -133,19 +173,21 @@ def _refined(graph: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     )
     vectors = nodes.select("node", "vector").join(bounds, "node", "left").fillna(-2.0, ["bound"])
     groups = around.join(vectors, "node").repartition("centre").sortWithinPartitions("centre")
-    found = groups.select("centre", "node", "vector", "bound").mapInArrow(_around, "a long, b long, cosine double")
-    return _nearest(graph.select("a", "b", "cosine").unionByName(found), threshold)
+    found = groups.select("centre", "node", "vector", "bound").mapInArrow(_around(threshold), PAIRS)
+    return _nearest(graph.unionByName(found), threshold)
 
 
-def _descend(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    graph = _nearest(pairs, threshold)
-    links = graph.where(F.col("cosine") >= threshold).count()
+def _descend(pairs: DataFrame, nodes: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The refined graph, and the links of all rounds."""
+    linked = F.col("cosine") >= threshold
+    graphs = [_nearest(pairs, threshold)]
+    links = graphs[0].where(linked & F.col("listed")).count()
     for done in range(1, MOST_ROUNDS + 1):
-        graph = _refined(graph, nodes, threshold)
-        before, links = links, graph.where(F.col("cosine") >= threshold).count()
+        graphs.append(_refined(graphs[-1], nodes, threshold))
+        before, links = links, graphs[-1].where(linked & F.col("listed")).count()
         if links == before and done >= LEAST_ROUNDS:
             break
-    return graph
+    return graphs[-1], reduce(DataFrame.unionByName, graphs).where(linked).select("a", "b")
 
 
 def _audit(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -228,20 +270,20 @@ def similar_vectors(
         .select("*", F.monotonically_increasing_id().alias("node"), F.size("vector").alias("width")),
         "vectors",
     )
-    graph = _descend(_sorted_runs(nodes, *range(STARTS)), nodes, threshold)
+    graph, links = _descend(_sorted_runs(nodes, threshold, *range(STARTS)), nodes, threshold)
     truth = saved(_audit(nodes, threshold), "audit")
     for again in (1, 2, 3):
-        links = graph.where(F.col("cosine") >= threshold).select("a", "b")
         components = saved(connected_components(links), "components")
         label = [components.select(F.col("node").alias(c), F.col("component").alias(f"{c}_in")) for c in "ab"]
         joined = truth.join(label[0], "a", "left").join(label[1], "b", "left")
         recall = joined.agg(F.avg(F.coalesce(F.col("a_in") == F.col("b_in"), F.lit(False)).cast("int"))).first()[0]
         if recall is None or recall >= LEAST_RECALL:
             break
-        more = _sorted_runs(nodes, *range(again * STARTS, (again + 1) * STARTS)).unionByName(truth)
-        graph = _descend(graph.select("a", "b", "cosine").unionByName(more), nodes, threshold)
+        more = _sorted_runs(nodes, threshold, *range(again * STARTS, (again + 1) * STARTS))
+        more = more.unionByName(truth.withColumn("joins", F.lit(True)))
+        graph, found = _descend(_listed(graph).unionByName(more), nodes, threshold)
+        links = links.unionByName(found)
     else:
-        links = graph.where(F.col("cosine") >= threshold).select("a", "b")
         components = saved(connected_components(links), "components")
 
     sizes = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

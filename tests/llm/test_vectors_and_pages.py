@@ -44,6 +44,17 @@ def test_links_equal_brute_force(spark):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_dense_groups_stay_joined(spark):
+    # Two invented groups: cosine 0.999 inside each, 0.985 between them.
+    rng = np.random.default_rng(7)
+    axes = np.linalg.qr(rng.standard_normal((160, 160)))[0]
+    middle = [axes[0], 0.986 * axes[0] + np.sqrt(1 - 0.986**2) * axes[1]]
+    base = [np.sqrt(0.999) * middle[i % 2] + np.sqrt(0.001) * axes[2 + i] for i in range(120)]
+    rows = [(i, [float(x) for x in v], 1, "x") for i, v in enumerate(base)]
+    found = similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(119, 0)}
+
+
 def test_nearest_have_recall(spark):
     rows, table = _vectors(spark)
     found = nearest_vectors(table, table.where("vec_id % 10 = 0"), k=5).collect()
