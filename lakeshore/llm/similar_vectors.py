@@ -12,9 +12,11 @@ Lists only steer the search.  Of all links between nodes that were compared, as
 many are kept apart from the lists as join the same nodes, so a dense group
 whose lists are full of its own members stays joined to the groups beside it.
 
-Rounds go on until one finds no new link.  Then a bounded set of nodes is compared
-with all rows to audit the recall; found gaps are closed and lead to further
-rounds.  Links join nodes to components, and the number of links of each vector
+Rounds go on until one finds no new link.  Then a random set of nodes is compared
+with all rows to audit the recall: the share of these nodes, of those with links,
+whose links are all joined.  The audit's links count as found.  While the share is
+too low, further sorted orders and rounds follow, and an audit of other nodes.
+Links join nodes to components, and the number of links of each vector
 is counted exactly within its component, in blocks, so that it does not depend
 on the length of any list.
 """
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +47,8 @@ STARTS = 8
 #: Rounds of a descent at least, and at most; between them it ends with a round
 #: that finds no new link.
 LEAST_ROUNDS, MOST_ROUNDS = 3, 12
-#: Nodes compared with all rows to measure the recall of links.
+#: Nodes that an audit compares with all rows, and the share of them that must
+#: have all their links joined.
 AUDITED, LEAST_RECALL = 1000, 0.999
 #: Nodes in a block of the exact count.
 BLOCK = 1024
@@ -190,9 +194,12 @@ def _descend(pairs: DataFrame, nodes: DataFrame, threshold: float) -> tuple[Data
     return graphs[-1], reduce(DataFrame.unionByName, graphs).where(linked).select("a", "b")
 
 
-def _audit(nodes: DataFrame, threshold: float) -> DataFrame:
-    """All links of a bounded set of nodes, by comparing them with every row."""
-    chosen = nodes.orderBy(F.xxhash64("node"), "node").limit(AUDITED).select("label", "width", "node", "vector").toArrow()
+def _audit(nodes: DataFrame, threshold: float, seed: int) -> tuple[DataFrame, bool]:
+    """All links of ``AUDITED`` nodes, by comparing them with every row, and
+    whether these are all nodes there are."""
+    order = F.xxhash64("node", F.lit(seed))
+    chosen = nodes.orderBy(order, "node").limit(AUDITED + 1).select("label", "width", "node", "vector").toArrow()
+    complete, chosen = len(chosen) <= AUDITED, chosen.slice(0, AUDITED)
     own_labels, own_widths = chosen["label"].to_numpy(), chosen["width"].to_numpy()
     own_nodes, own_vectors = chosen["node"].to_numpy(), chosen["vector"].to_pylist()
 
@@ -210,7 +217,30 @@ def _audit(nodes: DataFrame, threshold: float) -> DataFrame:
                 apart = a != b
                 yield pa.RecordBatch.from_arrays([pa.array(x[apart]) for x in (a, b, cosine)], ["a", "b", "cosine"])
 
-    return nodes.select("label", "width", "node", "vector").mapInArrow(run, "a long, b long, cosine double")
+    found = nodes.select("label", "width", "node", "vector").mapInArrow(run, "a long, b long, cosine double")
+    return saved(found, "audit"), complete
+
+
+def _components(nodes: DataFrame, threshold: float) -> DataFrame:
+    """The component of each node that has a link."""
+    pairs, links = _sorted_runs(nodes, threshold, *range(STARTS)), None
+    for turn in count(1):
+        graph, found = _descend(pairs, nodes, threshold)
+        links = links.unionByName(found) if links else found
+        components = saved(connected_components(links), "components")
+        truth, complete = _audit(nodes, threshold, turn)
+        ends = [components.select(F.col("node").alias(c), F.col("component").alias(f"{c}_in")) for c in "ab"]
+        joined = F.coalesce(F.col("a_in") == F.col("b_in"), F.lit(False))
+        whole = truth.join(ends[0], "a", "left").join(ends[1], "b", "left").groupBy("a").agg(F.min(joined).alias("whole"))
+        recall = whole.agg(F.avg(F.col("whole").cast("int"))).first()[0]
+        if recall is None or recall == 1:
+            return components
+        # A component's links to its smallest node stand for all that were found.
+        links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(truth.select("a", "b"))
+        if complete or recall >= LEAST_RECALL:
+            return saved(connected_components(links), "components")
+        more = _sorted_runs(nodes, threshold, *range(turn * STARTS, (turn + 1) * STARTS))
+        pairs = _listed(graph).unionByName(more).unionByName(truth.withColumn("joins", F.lit(True)))
 
 
 def _count_links(threshold: float):
@@ -270,22 +300,7 @@ def similar_vectors(
         .select("*", F.monotonically_increasing_id().alias("node"), F.size("vector").alias("width")),
         "vectors",
     )
-    graph, links = _descend(_sorted_runs(nodes, threshold, *range(STARTS)), nodes, threshold)
-    truth = saved(_audit(nodes, threshold), "audit")
-    for again in (1, 2, 3):
-        components = saved(connected_components(links), "components")
-        label = [components.select(F.col("node").alias(c), F.col("component").alias(f"{c}_in")) for c in "ab"]
-        joined = truth.join(label[0], "a", "left").join(label[1], "b", "left")
-        recall = joined.agg(F.avg(F.coalesce(F.col("a_in") == F.col("b_in"), F.lit(False)).cast("int"))).first()[0]
-        if recall is None or recall >= LEAST_RECALL:
-            break
-        more = _sorted_runs(nodes, threshold, *range(again * STARTS, (again + 1) * STARTS))
-        more = more.unionByName(truth.withColumn("joins", F.lit(True)))
-        graph, found = _descend(_listed(graph).unionByName(more), nodes, threshold)
-        links = links.unionByName(found)
-    else:
-        components = saved(connected_components(links), "components")
-
+    components = _components(nodes, threshold)
     sizes = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = components.join(sizes, "component").withColumn("side", F.pmod(F.hash("node"), "blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

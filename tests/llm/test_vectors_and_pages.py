@@ -7,6 +7,7 @@ import io
 import numpy as np
 import pytest
 
+from lakeshore.llm import similar_vectors as module
 from lakeshore.llm.nearest_vectors import nearest_vectors
 from lakeshore.llm.similar_vectors import similar_vectors
 from lakeshore.llm.warc import Lines, payload_digest, read_archives, read_records, write_archives
@@ -55,6 +56,18 @@ def test_dense_groups_stay_joined(spark):
     assert {(r.n_links, r.component_id) for r in found} == {(119, 0)}
 
 
+def test_links_that_only_the_audit_finds_count(spark, monkeypatch):
+    # An invented group of 60 supplies nearly all links; the search misses the one pair beside it.
+    rng = np.random.default_rng(8)
+    axes = np.linalg.qr(rng.standard_normal((64, 64)))[0]
+    base = [np.sqrt(0.999) * axes[0] + np.sqrt(0.001) * axes[2 + i] for i in range(60)] + [axes[1], axes[1] + 0.1 * axes[63]]
+    rows = [(i, [float(x) for x in v], 1, "x") for i, v in enumerate(base)]
+    search = module._sorted_runs
+    monkeypatch.setattr(module, "_sorted_runs", lambda nodes, *rest: search(nodes.where("id < 60"), *rest))
+    found = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: (59, 0) if i < 60 else (1, 60) for i in range(62)}
+
+
 def test_nearest_have_recall(spark):
     rows, table = _vectors(spark)
     found = nearest_vectors(table, table.where("vec_id % 10 = 0"), k=5).collect()
