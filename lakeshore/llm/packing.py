@@ -16,6 +16,7 @@ number of tokens.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_right, insort
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -59,11 +60,17 @@ class WordIds:
 
     Such a tokenizer gives a word the same ids wherever it stands, so each word
     is tokenized once and found again by its 64-bit hash.  Lower-casing must be
-    part of the tokenizer.  Strings of special tokens are ordinary text.
+    part of the tokenizer.  Strings of special tokens, written exactly so, have
+    their own ids.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = {token.content.encode(): number for number, token in added.items() if token.special}
+        strings = sorted(self.special, key=len, reverse=True)
+        self.apart = re.compile(b"(" + b"|".join(map(re.escape, strings)) + b")")
+        # Words are lower-cased before they are tokenized, and must not become special by that.
         self.tokenizer.encode_special_tokens = True
         self._forget()
 
@@ -98,6 +105,17 @@ class WordIds:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
+        if not any(string in text for string in self.special for text in texts):
+            return self._encode_plain(texts)
+        parts = [self.apart.split(text) for text in texts]
+        plain = iter(self._encode_plain([part for own in parts for part in own[::2]]))
+        return [
+            np.concatenate([np.array([self.special[part]], np.uint32) if k % 2 else next(plain) for k, part in enumerate(own)])
+            for own in parts
+        ]
+
+    def _encode_plain(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of texts without strings of special tokens."""
         words = WordBatch(texts)
         data, starts, ends = words.data, words.starts, words.ends
         # A comma or full stop after a word's last letter is a token of its own.
