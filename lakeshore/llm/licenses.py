@@ -91,20 +91,28 @@ def _found(index: TemplateIndex, words: np.ndarray, least: float) -> list[tuple[
     """Templates in one text: (template, matched words, first, last word)."""
     runs = _runs(words)
     hits = np.flatnonzero(np.isin(runs, index.hashes))
-    shifts: dict[int, list[int]] = defaultdict(list)
+    shifts: dict[int, list[tuple[int, int]]] = defaultdict(list)
     for at in hits.tolist():
         for number, place in index.places[int(runs[at])]:
-            shifts[number].append(at - place)
+            shifts[number].append((at, at - place))
     found = []
     for number, own in shifts.items():
-        template, last = index.words[number], None
-        for shift in sorted(own):
-            if last is not None and shift - last <= BAND:
-                continue
-            last = shift
-            n, begin, end = align(template, words, shift)
-            if n >= least * len(template):
-                found.append((number, n, begin, end))
+        template = index.words[number]
+        spans: list[tuple[int, int]] = []
+        failed: set[tuple[int, int, int]] = set()
+        for at, shift in own:
+            # An alignment reports one copy, not always the one at this run.
+            while not any(begin <= at <= end for begin, end in spans):
+                low = max((end + 1 for _, end in spans if end < at), default=0)
+                high = min((begin for begin, _ in spans if begin > at), default=len(words))
+                if (shift, low, high) in failed:
+                    break
+                n, begin, end = align(template, words[low:high], shift - low)
+                if n < least * len(template):
+                    failed.add((shift, low, high))
+                    break
+                spans.append((low + begin, low + end))
+                found.append((number, n, low + begin, low + end))
     # Of overlapping finds, the one that matches the most words stands.
     kept: list[tuple[int, int, int, int]] = []
     for item in sorted(found, key=lambda x: (-x[1], -x[1] / len(index.words[x[0]]), x[2], x[0])):
