@@ -6,10 +6,14 @@ which template each kept hash stands.  A document's runs that occur in the index
 show which templates it may contain, and at what offset.  There, an alignment of
 the two word sequences in a narrow band around that offset measures how much of
 the template is present and where it begins and ends.
+
+Licenses of one family differ in a word or a number.  A template has the words
+that tell its license apart in braces; these must stand in the text without a gap.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -41,12 +45,26 @@ def _runs(hashes: np.ndarray) -> np.ndarray:
     return mix(rolled)
 
 
+def _exact(text: str) -> list[tuple[int, np.ndarray]]:
+    """The phrases in braces, each with the number of words before it."""
+    parts = WordBatch([part.encode() for part in re.split("[{}]", text)], _APART)
+    hashes = parts.hashes()
+    return [(int(a), hashes[a:b]) for a, b in zip(parts.first[1::2], parts.first[2::2])]
+
+
+def _stands(phrase: np.ndarray, words: np.ndarray) -> bool:
+    """Whether ``phrase`` stands in ``words`` without a gap."""
+    begins = np.flatnonzero(words[: max(len(words) - len(phrase) + 1, 0)] == phrase[0])
+    return any(np.array_equal(words[i : i + len(phrase)], phrase) for i in begins.tolist())
+
+
 class TemplateIndex:
     """The templates' words, and where their kept runs stand."""
 
     def __init__(self, templates: Iterable[tuple[str, str]]):
         self.names = [name for name, _ in templates]
         self.words = [WordBatch([text.encode()], _APART).hashes() for _, text in templates]
+        self.exact = [_exact(text) for _, text in templates]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for number, words in enumerate(self.words):
             runs = _runs(words)
@@ -100,7 +118,11 @@ def _found(index: TemplateIndex, words: np.ndarray, least: float) -> list[tuple[
         template = index.words[number]
         spans: list[tuple[int, int]] = []
         failed: set[tuple[int, int, int]] = set()
+        exact = index.exact[number]
         for at, shift in own:
+            near = [(phrase, max(place + shift - BAND, 0), place + shift + BAND + len(phrase)) for place, phrase in exact]
+            if not all(_stands(phrase, words[a : max(b, 0)]) for phrase, a, b in near):
+                continue
             # An alignment reports one copy, not always the one at this run.
             while not any(begin <= at <= end for begin, end in spans):
                 low = max((end + 1 for _, end in spans if end < at), default=0)
@@ -108,7 +130,8 @@ def _found(index: TemplateIndex, words: np.ndarray, least: float) -> list[tuple[
                 if (shift, low, high) in failed:
                     break
                 n, begin, end = align(template, words[low:high], shift - low)
-                if n < least * len(template):
+                matched = words[low + begin : low + end + 1]
+                if n < least * len(template) or not all(_stands(phrase, matched) for _, phrase in exact):
                     failed.add((shift, low, high))
                     break
                 spans.append((low + begin, low + end))
@@ -133,7 +156,8 @@ def find_licenses(
     Returns one row for each find: the id, ``license``, ``coverage`` (share of
     the template's words, in order), ``begin`` and ``end`` in code points (end
     exclusive) and ``matched``, the text there.  Case and punctuation do not
-    matter.  Finds do not overlap.  NULL and empty texts have none; repeated
+    matter.  Words of a template in braces must stand in the text exactly so.
+    Finds do not overlap.  NULL and empty texts have none; repeated
     rows repeat their finds.  Other columns are not read.
     """
     limit_batches(documents.sparkSession)
