@@ -31,6 +31,8 @@ PIECE = 1024
 #: Pieces, evenly spaced, that one text adds to a dictionary at most.
 PIECES = 16
 DICTIONARY_BYTES = 110 << 10
+#: Training fails on fewer pieces; all of their text then serves as the dictionary.
+LEAST_PIECES = 16
 LEVEL = 3
 
 
@@ -39,10 +41,12 @@ def _pieces(data: bytes) -> list[bytes]:
 
 
 def _build(samples: list[bytes]) -> bytes:
-    """A dictionary from samples; with few of them, their text itself is one."""
-    if sum(map(len, samples)) < 16 * DICTIONARY_BYTES:
-        return b"".join(samples)[-DICTIONARY_BYTES:]
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+    """A dictionary trained on all samples, an eighth of their size at most."""
+    text = b"".join(samples)
+    pieces = _pieces(text)
+    if len(pieces) < LEAST_PIECES:
+        return text
+    return zstandard.train_dictionary(min(DICTIONARY_BYTES, len(text) // 8), pieces).as_bytes()
 
 
 @dataclass(frozen=True)
@@ -100,7 +104,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
 
     At most ``LABELLED`` ids of each label are read, chosen by a hash of the id,
     so the fit is the same in every run.  Ids with contradicting labels and
-    NULL labels are left out.  Without texts of both labels every score is 0.5.
+    NULL labels are left out.  A text adds at most ``PIECES`` pieces of ``PIECE``
+    bytes, evenly spaced from start to end, to its label's dictionary.  Without
+    texts of both labels every score is 0.5.
     """
     limit_batches(documents.sparkSession)
     known = (

@@ -14,6 +14,7 @@ end is exclusive.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as kinds
 from re import _parser as parser
@@ -26,6 +27,8 @@ from lakeshore.sources import read_table
 
 #: Most alternative strings that one mandatory part of an expression expands to.
 ALTERNATIVES = 64
+#: Matches of a text that are placed together.
+SLICE = 128
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ BASE_RULES = (
 )
 #: Private keys in text form and personal tokens with a fixed prefix.
 MORE_RULES = (
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     SecretRule("personal_token", r"gh[pousr]_[A-Za-z0-9]{36}"),
 )
 
@@ -131,6 +134,43 @@ def _candidates(texts: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
     )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _slices(known: Column) -> Column:
+    """The places of a list, from 1, cut into runs of ``SLICE``."""
+    firsts = F.sequence(F.lit(1), F.size(known), F.lit(SLICE))
+    return F.transform(firsts, lambda first: F.sequence(first, F.least(first + SLICE - 1, F.size(known))))
+
+
+def _before(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each whole number of a list, what the ones before it combine to, from 0.
+
+    Growing a list step by step would copy it each time, so every place combines
+    the numbers of its own slice and the totals of the slices before.
+    """
+
+    def total(known: Column, places: Column, start: Column = F.lit(0)) -> Column:
+        return F.aggregate(places, start, lambda so_far, i: combine(so_far, known[i - 1]))
+
+    def within(known: Column) -> Column:
+        totals = F.concat(F.array(F.lit(0)), F.transform(_slices(known), lambda places: total(known, places)))
+
+        def at(totals: Column) -> Column:
+            def of_slice(places: Column, k: Column) -> Column:
+                start = total(totals, F.sequence(F.lit(1), k + 1))
+                return _once(start, lambda s: F.transform(places, lambda i: total(known, F.sequence(places[0], i), s)))
+
+            return F.flatten(F.transform(_slices(known), of_slice))
+
+        return _once(totals, at)
+
+    # Each number stands one place later, where it counts.
+    return _once(F.concat(F.array(F.lit(0)), values), within)
+
+
 def _spans(rule: SecretRule) -> Column:
     """Matches of a rule in ``text`` as (begin, end, kind), leftmost first."""
     pattern = rule.pattern
@@ -141,22 +181,28 @@ def _spans(rule: SecretRule) -> Column:
     text = F.col("text")
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     secrets = F.regexp_extract_all(text, F.lit(pattern), F.lit(rule.group))
+    between = F.transform(F.split(text, pattern, -1), F.char_length)
     lengths = F.arrays_zip(
-        F.transform(F.split(text, pattern, -1), F.char_length).alias("between"),
+        between.alias("between"),
         F.transform(matches, F.char_length).alias("match"),
         F.transform(secrets, F.char_length).alias("secret"),
     )
-    empty = F.array().cast("array<struct<begin:int,end:int,kind:string>>")
 
-    def add(state: Column, part: Column) -> Column:
-        begin = state["at"] + part["between"]
-        end = begin + F.coalesce(part["match"], F.lit(0))
-        span = F.struct(begin.alias("begin"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        more = F.when(part["secret"] >= rule.least, F.array(span)).otherwise(empty)
-        return F.struct(end.alias("at"), F.concat(state["spans"], more).alias("spans"))
+    def placed(parts: Column) -> Column:
+        passed = F.transform(parts, lambda p: p["between"] + F.coalesce(p["match"], F.lit(0)))
+        spans = F.zip_with(
+            parts,
+            _before(passed, lambda a, b: a + b),
+            lambda p, at: F.struct(
+                (at + p["between"]).alias("begin"),
+                (at + p["between"] + p["match"]).alias("end"),
+                F.when(p["secret"] >= rule.least, F.lit(rule.kind)).alias("kind"),
+            ),
+        )
+        return F.filter(spans, lambda s: s["kind"].isNotNull())
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(lengths, start, add, lambda s: s["spans"])).otherwise(empty)
+    empty = F.array().cast("array<struct<begin:int,end:int,kind:string>>")
+    return F.when(F.rlike(text, F.lit(pattern)), _once(lengths, placed)).otherwise(empty)
 
 
 def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = BASE_RULES + MORE_RULES, text_column: str = "text") -> DataFrame:
@@ -184,12 +230,9 @@ def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = BASE_RULE
     spans = F.concat(*(F.coalesce(c, empty) for c in columns))
     place = F.create_map(*(F.lit(x) for item in order.items() for x in item))
 
-    def compare(a: Column, b: Column) -> Column:
-        by_begin = F.signum(a["begin"] - b["begin"])
-        return F.when(by_begin != 0, by_begin).otherwise(F.signum(place[a["kind"]] - place[b["kind"]])).cast("int")
-
+    keyed = F.transform("spans", lambda s: F.struct(s["begin"], place[s["kind"]], s["end"], s.alias("span")))
     listed = found.select("row", spans.alias("spans"))
-    ordered = F.when(F.size("spans") > 1, F.array_sort("spans", compare)).otherwise(F.col("spans"))
+    ordered = F.transform(F.sort_array(keyed), lambda k: k["span"])
     return listed.select("row.*", ordered.alias("secrets"))
 
 
@@ -200,14 +243,30 @@ def redact_secrets(found: DataFrame, text_column: str = "text") -> DataFrame:
     """
     text = F.col(text_column)
 
-    def add(state: Column, span: Column) -> Column:
-        clear = F.substring(text, state["at"] + 1, F.greatest(span["begin"] - state["at"], F.lit(0)))
-        mark = F.when(span["begin"] >= state["at"], F.concat(clear, F.lit("["), span["kind"], F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], mark).alias("out"))
+    ends = F.transform("secrets", lambda s: s["end"])
+    spans = F.zip_with("secrets", _before(ends, F.greatest), lambda s, at: F.when(s.isNotNull(), F.struct(s.alias("span"), at.alias("at"))))
+
+    def marked(spans: Column) -> Column:
+        def of_slice(places: Column) -> Column:
+            first, last = spans[places[0] - 1], spans[F.element_at(places, -1) - 1]
+            # Positions are counted from a text's start, which is slow far inside a long one.
+            near = F.substring(text, first["at"] + 1, last["span"]["begin"] - first["at"])
+
+            def mark(near: Column) -> Column:
+                def one(i: Column) -> Column:
+                    span, at = spans[i - 1]["span"], spans[i - 1]["at"]
+                    clear = F.substring(near, at - first["at"] + 1, span["begin"] - at)
+                    return F.when(span["begin"] >= at, F.concat(clear, F.lit("["), span["kind"], F.lit("]"))).otherwise("")
+
+                return F.transform(places, one)
+
+            return _once(near, mark)
+
+        return F.array_join(F.flatten(F.transform(_slices(spans), of_slice)), "")
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate("secrets", start, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    return found.withColumn(text_column, F.when(F.size("secrets") > 0, rest).otherwise(text)).drop("secrets")
+    rest = F.substring(text, F.array_max(ends) + 1, F.char_length(text))
+    redacted = F.concat(_once(F.filter(spans, lambda s: s.isNotNull()), marked), rest)
+    return found.withColumn(text_column, F.when(F.size("secrets") > 0, redacted).otherwise(text)).drop("secrets")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
