@@ -14,7 +14,8 @@ whose lists are full of its own members stays joined to the groups beside it.
 
 Rounds go on until one finds no new link.  Then a random set of nodes is compared
 with all rows to audit the recall: the share of these nodes, of those with links,
-whose links are all joined.  The audit's links count as found.  While the share is
+whose links are all joined.  It takes more nodes where few have links, and the
+recall is logged.  The audit's links count as found.  While the share is
 too low, further sorted orders and rounds follow, and an audit of other nodes.
 Links join nodes to components, and the number of links of each vector
 is counted exactly within its component, in blocks, so that it does not depend
@@ -23,6 +24,7 @@ on the length of any list.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import count
@@ -36,6 +38,8 @@ from lakeshore.llm.common import connected_components, grouped, saved
 from lakeshore.llm.vectors import comparable, matrix
 from lakeshore.sources import read_table
 
+log = logging.getLogger(__name__)
+
 #: Pairs of nodes; ``joins`` marks links that are kept whatever the lists hold.
 PAIRS = "a long, b long, cosine double, joins boolean"
 #: Neighbours that each node keeps, and how far a list of links alone may grow.
@@ -47,9 +51,11 @@ STARTS = 8
 #: Rounds of a descent at least, and at most; between them it ends with a round
 #: that finds no new link.
 LEAST_ROUNDS, MOST_ROUNDS = 3, 12
-#: Nodes that an audit compares with all rows, and the share of them that must
-#: have all their links joined.
-AUDITED, LEAST_RECALL = 1000, 0.999
+#: Nodes that an audit compares with all rows at a time, until it has seen so many
+#: with links or, where links are rare, has compared so many in all.
+AUDITED, LEAST_LINKED, MOST_AUDITED = 1000, 200, 64_000
+#: The share of audited nodes with links that must have all of them joined.
+LEAST_RECALL = 0.999
 #: Nodes in a block of the exact count.
 BLOCK = 1024
 
@@ -194,31 +200,48 @@ def _descend(pairs: DataFrame, nodes: DataFrame, threshold: float) -> tuple[Data
     return graphs[-1], reduce(DataFrame.unionByName, graphs).where(linked).select("a", "b")
 
 
-def _audit(nodes: DataFrame, threshold: float, seed: int) -> tuple[DataFrame, bool]:
-    """All links of ``AUDITED`` nodes, by comparing them with every row, and
-    whether these are all nodes there are."""
+def _true_links(nodes: DataFrame, threshold: float, seed: int, passed: int, asked: int) -> tuple[DataFrame, bool]:
+    """All links of ``asked`` nodes, by comparing them with every row, and whether
+    these are the last nodes there are; ``passed`` nodes were asked before."""
     order = F.xxhash64("node", F.lit(seed))
-    chosen = nodes.orderBy(order, "node").limit(AUDITED + 1).select("label", "width", "node", "vector").toArrow()
-    complete, chosen = len(chosen) <= AUDITED, chosen.slice(0, AUDITED)
+    ordered = nodes.orderBy(order, "node").offset(passed).limit(asked + 1)
+    chosen = ordered.select("label", "width", "node", "vector").toArrow()
+    last, chosen = len(chosen) <= asked, chosen.slice(0, asked)
     own_labels, own_widths = chosen["label"].to_numpy(), chosen["width"].to_numpy()
-    own_nodes, own_vectors = chosen["node"].to_numpy(), chosen["vector"].to_pylist()
+    own_nodes, own_vectors = chosen["node"].to_numpy(), chosen["vector"].combine_chunks()
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             labels, widths = part.column("label").to_numpy(), part.column("width").to_numpy()
             for label, width in {*zip(labels.tolist(), widths.tolist())}:
-                asked = np.flatnonzero((own_labels == label) & (own_widths == width))
-                if not len(asked):
-                    continue
+                of_label = np.flatnonzero((own_labels == label) & (own_widths == width))
                 rows = np.flatnonzero((labels == label) & (widths == width))
-                near = _unit(np.array([own_vectors[i] for i in asked])) @ _unit(matrix(part.column("vector").take(pa.array(rows)))).T
-                a, b = np.nonzero(near >= threshold)
-                a, b, cosine = own_nodes[asked[a]], part.column("node").to_numpy()[rows[b]], near[a, b]
-                apart = a != b
-                yield pa.RecordBatch.from_arrays([pa.array(x[apart]) for x in (a, b, cosine)], ["a", "b", "cosine"])
+                units = _unit(matrix(part.column("vector").take(pa.array(rows)))).T
+                for at in range(0, len(of_label), BLOCK):
+                    own = of_label[at : at + BLOCK]
+                    near = _unit(matrix(own_vectors.take(pa.array(own)))) @ units
+                    a, b = np.nonzero(near >= threshold)
+                    a, b, cosine = own_nodes[own[a]], part.column("node").to_numpy()[rows[b]], near[a, b]
+                    apart = a != b
+                    yield pa.RecordBatch.from_arrays([pa.array(x[apart]) for x in (a, b, cosine)], ["a", "b", "cosine"])
 
     found = nodes.select("label", "width", "node", "vector").mapInArrow(run, "a long, b long, cosine double")
-    return saved(found, "audit"), complete
+    return saved(found, "audit"), last
+
+
+def _audit(nodes: DataFrame, threshold: float, seed: int) -> tuple[DataFrame, bool]:
+    """All links of random nodes, and whether these are all nodes there are.
+
+    One node in a thousand may have a link, so nodes are added until enough of
+    those with links were seen.
+    """
+    truth, complete = _true_links(nodes, threshold, seed, 0, AUDITED)
+    passed = AUDITED
+    while not complete and passed < MOST_AUDITED and truth.select("a").distinct().count() < LEAST_LINKED:
+        # As many again as were asked so far.
+        more, complete = _true_links(nodes, threshold, seed, passed, passed)
+        truth, passed = truth.unionByName(more), 2 * passed
+    return truth, complete
 
 
 def _components(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -232,7 +255,8 @@ def _components(nodes: DataFrame, threshold: float) -> DataFrame:
         ends = [components.select(F.col("node").alias(c), F.col("component").alias(f"{c}_in")) for c in "ab"]
         joined = F.coalesce(F.col("a_in") == F.col("b_in"), F.lit(False))
         whole = truth.join(ends[0], "a", "left").join(ends[1], "b", "left").groupBy("a").agg(F.min(joined).alias("whole"))
-        recall = whole.agg(F.avg(F.col("whole").cast("int"))).first()[0]
+        recall, linked = whole.agg(F.avg(F.col("whole").cast("int")), F.count("*")).first()
+        log.info("audit %d: recall %s over %d vectors with links", turn, recall, linked)
         if recall is None or recall == 1:
             return components
         # A component's links to its smallest node stand for all that were found.

@@ -68,6 +68,19 @@ def test_links_that_only_the_audit_finds_count(spark, monkeypatch):
     assert found == {i: (59, 0) if i < 60 else (1, 60) for i in range(62)}
 
 
+def test_rare_links_are_audited(spark, monkeypatch):
+    """Of 400 invented vectors five pairs are linked, and the search misses them."""
+    rng = np.random.default_rng(9)
+    base = rng.standard_normal((400, 32))
+    base[1:10:2] = base[:10:2] * 1.01 + 0.001
+    rows = [(i, [float(x) for x in v], 1, "x") for i, v in enumerate(base)]
+    search = module._sorted_runs
+    monkeypatch.setattr(module, "_sorted_runs", lambda nodes, *rest: search(nodes.where("id >= 10"), *rest))
+    monkeypatch.setattr(module, "AUDITED", 25)
+    found = {r.vec_id: r.component_id for r in similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: i - i % 2 if i < 10 else i for i in range(400)}
+
+
 def test_nearest_have_recall(spark):
     rows, table = _vectors(spark)
     found = nearest_vectors(table, table.where("vec_id % 10 = 0"), k=5).collect()
