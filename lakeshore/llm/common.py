@@ -32,9 +32,20 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     Later steps start from the stored files, so a lost executor costs one
     step's work and row numbers given before the write never change.
     """
+    return saved_at(df, job)[0]
+
+
+def saved_at(df: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """As :func:`saved`, with the new folder's path, for :func:`discard`."""
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`saved_at` made in this run, once nothing reads it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def matching(df: DataFrame, keys: DataFrame, on: str, keep_all: bool = False) -> DataFrame:
