@@ -11,6 +11,7 @@ from lakeshore.functions.json import (
     encode_json,
     json_array_elements,
     json_object_unreadable,
+    string_field,
 )
 from lakeshore.functions.numbers import abs_ratio, hashed_int, round_quotient
 
@@ -27,6 +28,7 @@ __all__ = [
     "latest_date_per_day_pair",
     "lenient_int",
     "round_quotient",
+    "string_field",
     "strip_leading",
     "to_double",
     "to_float",

@@ -16,6 +16,9 @@ from lakeshore.plans.apps.transforms import clean_listings, clean_review_rows
 from lakeshore.plans.flights.transforms import type_airports, type_flights
 from lakeshore.sources import Lake, scan_csv
 
+#: Exports whose texts can hold line breaks.  Their files are read whole, the others in parts.
+WITH_LINE_BREAKS = frozenset(["app_catalog", "app_reviews"])
+
 #: For each lake table, the exported table it comes from and how it is typed.
 EXPORTS = {
     "airports": ("airport_list", type_airports),
@@ -26,9 +29,9 @@ EXPORTS = {
 }
 
 
-def read_export(spark: SparkSession, folder: str, null_text: str = "") -> DataFrame:
+def read_export(spark: SparkSession, folder: str, null_text: str = "", multi_line: bool = True) -> DataFrame:
     """A folder of header CSV files as text columns; spaces in headers become underscores."""
-    rows = scan_csv(spark, folder, multi_line=True, null_text=null_text)
+    rows = scan_csv(spark, folder, multi_line=multi_line, null_text=null_text)
     return rows.toDF(*(c.replace(" ", "_") for c in rows.columns))
 
 
@@ -64,7 +67,7 @@ def load_exports(spark: SparkSession, folder: str, lake: Lake, null_text: str =
     Cells that equal ``null_text`` are NULL.
     """
     tables = {
-        name: lake.write(typed(read_export(spark, f"{folder}/{export}", null_text)), "source", name)
+        name: lake.write(typed(read_export(spark, f"{folder}/{export}", null_text, export in WITH_LINE_BREAKS)), "source", name)
         for name, (export, typed) in EXPORTS.items()
     }
     return column_profile(tables)

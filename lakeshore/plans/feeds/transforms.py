@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from lakeshore.functions import decode_json, json_array_elements, json_object_unreadable
+from lakeshore.functions import decode_json, json_array_elements, json_object_unreadable, string_field
 
 #: The six trip fields landed from each trip message, all kept as text.
 TRIP_FIELDS = [
@@ -46,7 +46,7 @@ def split_pages(pages: DataFrame) -> DataFrame:
 
 def decode_trips(messages: DataFrame) -> DataFrame:
     """Trip messages -> the six text fields; numbers keep their JSON text."""
-    return messages.select(decode_json("value", TRIP_SCHEMA).alias("trip")).select(
+    return messages.select(decode_json("value", TRIP_SCHEMA, any_as_text=True).alias("trip")).select(
         *[F.col("trip").getField(f).alias(f) for f in TRIP_FIELDS]
     )
 
@@ -54,19 +54,25 @@ def decode_trips(messages: DataFrame) -> DataFrame:
 def split_envelopes(envelopes: DataFrame) -> DataFrame:
     """One ``value`` per element of ``results`` in each body that is a JSON
     object; bodies without results (errors) or that do not parse yield none."""
-    results = decode_json("body", "results array<string>").getField("results")
-    return envelopes.select(F.explode(results).alias("value"))
+    return envelopes.select(F.explode(json_array_elements("body", "results")).alias("value"))
 
 
-def typed_bars(envelopes: DataFrame) -> DataFrame:
-    """Every bar of every envelope as a typed row.
+def decode_bars(messages: DataFrame) -> DataFrame:
+    """Bar messages as typed columns, named :data:`DISTINCT_BAR_FIELDS`, beside the other columns.
 
-    The parsed struct has fields ``T`` and ``t``, which Spark's
-    case-insensitive resolution cannot tell apart by name, so the struct is
-    expanded with ``inline`` and the columns are named by position.
+    The parsed struct has fields ``T`` and ``t``, which Spark's case-insensitive
+    resolution cannot tell apart by name, so it is expanded with ``inline`` and the
+    columns are named by position.
     """
-    parsed = split_envelopes(envelopes).select(decode_json("value", BAR_SCHEMA).alias("bar"))
-    return parsed.select(F.inline(F.array("bar"))).toDF(*BAR_FIELDS)
+    others = [c for c in messages.columns if c != "value"]
+    parsed = messages.select("*", decode_json("value", BAR_SCHEMA, any_as_text=True).alias("bar"))
+    named = parsed.select(*others, "value", F.inline(F.array("bar"))).toDF(*others, "value", *DISTINCT_BAR_FIELDS)
+    return named.withColumn("ticker", string_field("value", "T", F.col("ticker"))).drop("value")
+
+
+def typed_bars(envelopes: DataFrame) -> DataFrame:
+    """Every bar of every envelope as a typed row."""
+    return decode_bars(split_envelopes(envelopes)).toDF(*BAR_FIELDS)
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -88,11 +94,8 @@ def latest_bars(envelopes: DataFrame) -> DataFrame:
     a ticker present in every envelope does not gather in one task.  Bars
     without a ticker or a time have no key; of those, exact repeats count once.
     """
-    results = decode_json("body", "results array<string>").getField("results")
-    bars = envelopes.select(
-        F.struct("fetched_at", "fetch_id").alias("fetch"), F.explode(results).alias("value")
-    ).select("fetch", decode_json("value", BAR_SCHEMA).alias("bar"))
-    keyed = bars.select("fetch", F.inline(F.array("bar"))).toDF("fetch", *DISTINCT_BAR_FIELDS)
+    fetch = F.struct("fetched_at", "fetch_id").alias("fetch")
+    keyed = decode_bars(envelopes.select(fetch, F.explode(json_array_elements("body", "results")).alias("value")))
     has_key = F.col("ticker").isNotNull() & F.col("bar_time").isNotNull()
     unkeyed = keyed.where(~has_key).select(*DISTINCT_BAR_FIELDS).distinct()
     keyed = keyed.where(has_key)

@@ -32,6 +32,33 @@ def test_only_whole_json_objects_decode(spark):
     assert all((a, u) == (None, True) for _, a, u in got[2:])
 
 
+def test_fields_of_another_type_are_null(spark):
+    # Made-up readings; each has one value that is no JSON or of the wrong type.
+    good = {"event_id": "12", "current_time": "2024-05-06T10:11:12.345Z", "car_id": 7}
+    at = dt.datetime(2024, 5, 6, 10, 11, 12, 345000)
+    cases = [
+        (json.dumps(good), ("12", at, 7)),
+        ("{'car_id':1}", (None, None, None)),
+        ('{"event_id":"x","car_id":NaN}', (None, None, None)),
+        *((json.dumps(good | {"event_id": x}), (None, at, 7)) for x in (12, 1.5e30, True, {"a": 1}, [1], None)),
+        *((json.dumps(good | {"current_time": x}), ("12", None, 7)) for x in (1715000000, 2024, "late", {}, False)),
+        *((json.dumps(good | {"car_id": x}), ("12", at, None)) for x in ("7", 1.5, 2**40)),
+        *((json.dumps(good | {"event_id": x}), (x, at, 7)) for x in ("{}", "[1", "true", "-1e5", "")),
+    ]
+    rows = _texts(spark, [text for text, _ in cases]).select("i", fleet_t.decode_json("v", fleet_t.SENSOR_SCHEMA).alias("r"))
+    got = {r.i: (r.r.event_id, r.r.current_time, r.r.car_id) if r.r else (None,) * 3 for r in rows.collect()}
+    assert got == {i: wanted for i, (_, wanted) in enumerate(cases)}
+
+
+def test_feed_records_are_strict_json(spark):
+    pages = _texts(spark, ["[{'a':1}]", '[{"vendorid":2}]']).select(F.col("v").alias("body"))
+    assert [r.vendorid for r in feed_t.decode_trips(feed_t.split_pages(pages)).collect()] == ["2"]
+    body = '{"results":["x",null,{"T":"A","t":5},{"T":7,"t":6}]}'
+    envelopes = _texts(spark, [body, "{'results':[{}]}", '{"results":7}']).select(F.col("v").alias("body"))
+    assert [json.loads(r.value) for r in feed_t.split_envelopes(envelopes).collect()] == json.loads(body)["results"]
+    assert [(r[0], r[7]) for r in feed_t.typed_bars(envelopes).collect()] == [(None, None), (None, None), ("A", 5), (None, 6)]
+
+
 def test_array_elements_are_json_texts(spark):
     rows = _texts(spark, ['[{"a": 1.50}, null, "x", 2, true, [3]]', '[{"a":1}] junk', "[]", "{}"])
     got = [r.e for r in rows.orderBy("i").select(json_array_elements("v").alias("e")).collect()]
