@@ -8,6 +8,7 @@ from lakeshore.operators.relational import (
     filter_any_rule,
     filter_threshold,
 )
+from lakeshore.operators.runs import runs_of_rows
 from lakeshore.operators.sets import PRESENCE, feed_presence, only_in, present_in_both
 from lakeshore.operators.windows import running_mean, whole_group_mean
 
@@ -25,6 +26,7 @@ __all__ = [
     "only_in",
     "present_in_both",
     "running_mean",
+    "runs_of_rows",
     "salted_left_join",
     "top_k",
     "whole_group_mean",

@@ -9,6 +9,7 @@ from lakeshore.plans.apps.jobs import (
     publish_reviews,
     review_sentiment_batch,
     review_sentiment_stream,
+    store_category_report,
     store_review_stats,
     top_installed_apps,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "publish_reviews",
     "review_sentiment_batch",
     "review_sentiment_stream",
+    "store_category_report",
     "store_review_stats",
     "top_installed_apps",
 ]

@@ -59,6 +59,11 @@ def most_positive_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.rank_most_positive(review_sentiment_batch(spark, tables_dir))
 
 
+def store_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per store category: apps, installs, mean rating and review sentiment."""
+    return t.report_per_category(_listings(spark, tables_dir), _reviews(spark, tables_dir))
+
+
 # ---- streams ----------------------------------------------------------------
 
 

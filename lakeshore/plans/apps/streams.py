@@ -15,11 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeshore.functions import decode_json, encode_json
 from lakeshore.operators import latest_per_key
 from lakeshore.plans.apps.transforms import (
+    HOURLY_SENTIMENT_SCHEMA,
     REVIEW_MESSAGE_SCHEMA,
     REVIEW_SCHEMA,
     REVIEW_STATS_CONSUMER_SCHEMA,
     REVIEW_STATS_SCHEMA,
     sentiment_per_app,
+    sentiment_per_hour,
     with_listings,
 )
 from lakeshore.sources import Topic, stream_parquet, stream_to_console, stream_to_parquet
@@ -85,6 +87,42 @@ def latest_review_stats(spark: SparkSession, stats_topic: Topic) -> DataFrame:
     return latest.select(*REVIEW_STATS_SCHEMA.fieldNames())
 
 
+def hourly_sentiment(
+    spark: SparkSession,
+    reviews_topic: Topic,
+    sentiment_topic: Topic,
+    checkpoint: str,
+    allowed_delay: str = "1 hour",
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Sentiment per app and hour of arrival, published as updates.
+
+    The topic carries each message's arrival time as ``timestamp``.  State is kept for
+    recent hours only: once arrival times pass an hour's end by ``allowed_delay``, its
+    last update stands and its state is dropped.
+    """
+    messages = reviews_topic.read_stream(spark, max_files_per_trigger=max_files_per_trigger)
+    reviews = messages.select("timestamp", decode_json("value", REVIEW_MESSAGE_SCHEMA).alias("r")).select("timestamp", "r.*")
+    updates = encode_json(sentiment_per_hour(reviews, allowed_delay), key="application_name")
+    return start_stateful(
+        spark,
+        lambda: sentiment_topic.publish_stream(updates, checkpoint, "update", processing_time=processing_time),
+        state_partitions,
+    )
+
+
+def latest_hourly_sentiment(spark: SparkSession, sentiment_topic: Topic) -> DataFrame:
+    """The last update of each app and hour."""
+    position = sentiment_topic.position
+    messages = sentiment_topic.read(spark).select(
+        F.col(position).alias("_position"), decode_json("value", HOURLY_SENTIMENT_SCHEMA).alias("s")
+    )
+    latest = latest_per_key(messages.select("_position", "s.*"), ["application_name", "hour_start"], "_position")
+    return latest.select(*HOURLY_SENTIMENT_SCHEMA.fieldNames())
+
+
 def consume_review_stats(
     spark: SparkSession,
     stats_topic: Topic,
@@ -112,6 +150,8 @@ def watch_review_stats(
 __all__ = [
     "consume_review_stats",
     "decode_reviews",
+    "hourly_sentiment",
+    "latest_hourly_sentiment",
     "latest_review_stats",
     "publish_review_files",
     "running_sentiment",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 from lakeshore.functions import digits_to_number, strip_leading, to_double, to_float
@@ -68,6 +69,18 @@ SENTIMENT_COUNTS = {
 }
 
 
+#: Sentiment per app and hour of arrival, as published on its topic.
+HOURLY_SENTIMENT_SCHEMA = StructType(
+    [
+        StructField("application_name", StringType()),
+        StructField("hour_start", TimestampType()),
+        *(StructField(name, LongType()) for name in SENTIMENT_COUNTS),
+        StructField("avg_sentiment_polarity", DoubleType()),
+        StructField("avg_sentiment_subjectivity", DoubleType()),
+    ]
+)
+
+
 def _stats_schema(reviews_type) -> StructType:
     return StructType(
         [
@@ -139,16 +152,58 @@ def clean_review_rows(raw: DataFrame, ranks: Mapping[str, int] = SENTIMENT_RANKS
     )
 
 
+def _sentiment_figures() -> list[Column]:
+    return [
+        *conditional_counts("sentiment_rank", SENTIMENT_COUNTS),
+        F.avg("sentiment_polarity").alias("avg_sentiment_polarity"),
+        F.avg("sentiment_subjectivity").alias("avg_sentiment_subjectivity"),
+    ]
+
+
 def sentiment_per_app(reviews: DataFrame) -> DataFrame:
     """Per app: counts of each rank and mean non-NULL scores.
 
     Works on a batch or a stream; on a stream in update mode it keeps
     all-time state per app and emits the apps each micro-batch touched.
     """
-    return reviews.groupBy("application_name").agg(
-        *conditional_counts("sentiment_rank", SENTIMENT_COUNTS),
-        F.avg("sentiment_polarity").alias("avg_sentiment_polarity"),
-        F.avg("sentiment_subjectivity").alias("avg_sentiment_subjectivity"),
+    return reviews.groupBy("application_name").agg(*_sentiment_figures())
+
+
+def sentiment_per_hour(reviews: DataFrame, allowed_delay: str = "1 hour") -> DataFrame:
+    """Per app and hour of arrival: counts of each rank and mean non-NULL scores.
+
+    ``reviews`` also has ``timestamp``, the arrival time.  On a stream, an hour's state
+    is dropped once arrival times pass its end by ``allowed_delay``; what arrives later
+    for it is ignored.  Rows without an app are left out.
+    """
+    timely = reviews.where("application_name is not null").withWatermark("timestamp", allowed_delay)
+    figures = timely.groupBy("application_name", F.window("timestamp", "1 hour").alias("hour")).agg(*_sentiment_figures())
+    return figures.withColumn("hour_start", F.col("hour.start")).select(*HOURLY_SENTIMENT_SCHEMA.fieldNames())
+
+
+def report_per_category(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per category: apps, installs, mean rating and reviews of each sentiment.
+
+    An app counts by one listing, the one with the most reviews (NULL and NaN last), ties
+    going to the first by its other columns.  Reviews are counted per app before they meet
+    the listings.  Reviews of unlisted apps are left out; apps without a name have none.
+    """
+    most = F.when(~F.isnan("reviews"), F.col("reviews"))
+    others = [c for c in APP_COLUMNS if c not in ("application_name", "reviews")]
+    # The least of these structs: NULL sorts first, as it should among the other columns.
+    rank = F.struct(most.isNull().alias("none"), (-most).alias("fewer"), *others)
+    apps = listings.groupBy("application_name").agg(F.min(rank).alias("listing")).select("application_name", "listing.*")
+    counts = reviews.groupBy("application_name").agg(*conditional_counts("sentiment_rank", {"positive": 1, "neutral": 0, "negative": -1}))
+    rating = to_double("rating")
+    return (
+        apps.join(counts, "application_name", "left")
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("apps"),
+            F.sum("num_of_installs").alias("installs"),
+            F.avg(F.when(~F.isnan(rating), rating)).alias("avg_rating"),
+            *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("positive", "neutral", "negative")),
+        )
     )
 
 

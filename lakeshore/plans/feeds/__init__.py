@@ -8,7 +8,10 @@ from lakeshore.plans.feeds.jobs import (
     ingest_stock_bars,
     ingest_taxi_pages,
     land_taxi_trips,
+    publish_stock_bars_typed,
     stock_bars_typed,
+    stock_price_trends,
+    taxi_demand_by_hour,
     taxi_pages_to_trips,
     taxi_partitions_read_back,
 )
@@ -20,7 +23,10 @@ __all__ = [
     "ingest_stock_bars",
     "ingest_taxi_pages",
     "land_taxi_trips",
+    "publish_stock_bars_typed",
     "stock_bars_typed",
+    "stock_price_trends",
+    "taxi_demand_by_hour",
     "taxi_pages_to_trips",
     "taxi_partitions_read_back",
 ]

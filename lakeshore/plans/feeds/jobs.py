@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lakeshore.functions import decode_json, encode_json
 from lakeshore.plans.feeds import transforms as t
 from lakeshore.session import new_run_dir
 from lakeshore.sources import Topic, overwrite_parquet, read_table, spread_thin_scan, stream_to_parquet
@@ -110,6 +111,16 @@ def distinct_stock_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.latest_bars(read_table(spark, tables_dir, "stock_envelopes"))
 
 
+def stock_price_trends(spark: SparkSession, tables_dir: str, days: int = 20) -> DataFrame:
+    """Each ticker's price history with daily returns and a moving average."""
+    return t.price_trends(spread_thin_scan(read_table(spark, tables_dir, "stock_envelopes")), days)
+
+
+def taxi_demand_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that start in each hour of each day, and their mean duration."""
+    return t.demand_by_hour(spread_thin_scan(read_table(spark, tables_dir, "taxi_pages")))
+
+
 def ingest_stock_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish one message per bar of the saved envelopes; return the messages."""
     run = new_run_dir(spark, "ingest_stock_bars")
@@ -118,6 +129,36 @@ def ingest_stock_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.read_values(spark)
 
 
+def publish_bars(spark: SparkSession, tables_dir: str, bars_topic: Topic) -> None:
+    """Publish each typed bar of the saved envelopes as a JSON message."""
+    bars_topic.publish(encode_json(t.dated_bars(read_table(spark, tables_dir, "stock_envelopes"))))
+
+
+def land_bars(
+    spark: SparkSession,
+    bars_topic: Topic,
+    sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Stream typed bars into Parquet with a folder for each request date, exactly once."""
+    messages = bars_topic.read_stream(spark, max_files_per_trigger=max_files_per_trigger)
+    bars = messages.select(decode_json("value", t.BAR_TABLE).alias("bar")).select("bar.*")
+    return stream_to_parquet(bars, sink, checkpoint, partition_by=["request_date"], processing_time=processing_time)
+
+
+def publish_stock_bars_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every typed bar to a topic and land the messages by request date; return
+    the landed table."""
+    run = new_run_dir(spark, "publish_stock_bars_typed")
+    topic = Topic.folder(f"{run}/topics/typed_bars")
+    publish_bars(spark, tables_dir, topic)
+    sink = f"{run}/sinks/bars"
+    drain(land_bars(spark, topic, sink, f"{run}/checkpoints/land_bars"))
+    return spark.read.schema(t.BAR_TABLE).parquet(sink)
+
+
 def stock_bars_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bar of the saved envelopes as a typed row.
 

@@ -6,9 +6,9 @@ of any size is split where it is read; no page passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from lakeshore.functions import decode_json, json_array_elements, json_object_unreadable, string_field
 
@@ -23,11 +23,20 @@ TRIP_FIELDS = [
 ]
 TRIP_SCHEMA = StructType([StructField(f, StringType()) for f in TRIP_FIELDS])
 
+#: A local time without a zone, as trips carry it; the fraction is optional.
+LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+
 #: Daily bar fields: ticker, volume, volume-weighted price, open, close, high,
 #: low, epoch milliseconds and trade count.  ``T`` and ``t`` differ only in case.
 BAR_FIELDS = ["T", "v", "vw", "o", "c", "h", "l", "t", "n"]
 #: The same fields under names that differ by more than case.
 DISTINCT_BAR_FIELDS = ["ticker", "v", "vw", "o", "c", "h", "l", "bar_time", "n"]
+#: Bars as published one by one and landed by request date.
+BAR_TABLE = StructType(
+    [StructField("ticker", StringType())]
+    + [StructField(f, DoubleType()) for f in ["volume", "vwap", "open", "close", "high", "low"]]
+    + [StructField("bar_time", LongType()), StructField("trades", LongType()), StructField("request_date", DateType())]
+)
 BAR_SCHEMA = StructType(
     [StructField("T", StringType())]
     + [StructField(f, DoubleType()) for f in ["v", "vw", "o", "c", "h", "l"]]
@@ -44,9 +53,10 @@ def split_pages(pages: DataFrame) -> DataFrame:
     return pages.select(F.explode(json_array_elements("body")).alias("value"))
 
 
-def decode_trips(messages: DataFrame) -> DataFrame:
-    """Trip messages -> the six text fields; numbers keep their JSON text."""
-    return messages.select(decode_json("value", TRIP_SCHEMA, any_as_text=True).alias("trip")).select(
+def decode_trips(messages: DataFrame, any_as_text: bool = True) -> DataFrame:
+    """Trip messages -> the six text fields; numbers keep their JSON text, or are NULL
+    without ``any_as_text``."""
+    return messages.select(decode_json("value", TRIP_SCHEMA, any_as_text).alias("trip")).select(
         *[F.col("trip").getField(f).alias(f) for f in TRIP_FIELDS]
     )
 
@@ -104,6 +114,58 @@ def latest_bars(envelopes: DataFrame) -> DataFrame:
     return latest.select("ticker", "bar_time", "bar.*").select(*DISTINCT_BAR_FIELDS).unionByName(unkeyed)
 
 
+def dated_bars(envelopes: DataFrame) -> DataFrame:
+    """Every bar under plain names, with the request date of its envelope."""
+    bars = decode_bars(envelopes.select("request_date", F.explode(json_array_elements("body", "results")).alias("value")))
+    return bars.toDF("request_date", *BAR_TABLE.fieldNames()[:-1]).select(*BAR_TABLE.fieldNames())
+
+
+def price_trends(envelopes: DataFrame, days: int = 20) -> DataFrame:
+    """Each ticker's closes in order, with the return since the bar before and the
+    mean close of the last ``days`` bars.
+
+    Bars without ticker, time or close are left out.  Of several bars of a ticker for
+    one time, the one fetched last counts (then the highest ``fetch_id``, then the last
+    in its list), so fetching an envelope again changes nothing.  They are reduced to
+    one before the windows, which see a row for each trading day of a ticker.
+    """
+    listed = envelopes.select("fetched_at", "fetch_id", F.posexplode(json_array_elements("body", "results")).alias("place", "value"))
+    bars = decode_bars(listed).where("ticker is not null and bar_time is not null and c is not null")
+    closes = bars.groupBy("ticker", "bar_time").agg(F.max_by("c", F.struct("fetched_at", "fetch_id", "place")).alias("close"))
+    in_order = Window.partitionBy("ticker").orderBy("bar_time")
+    before = F.lag("close").over(in_order)
+    return closes.select(
+        "ticker",
+        "bar_time",
+        "close",
+        before.alias("previous_close"),
+        (F.try_divide("close", before) - 1).alias("daily_return"),
+        F.avg("close").over(in_order.rowsBetween(1 - days, Window.currentRow)).alias("moving_avg"),
+    )
+
+
+def demand_by_hour(pages: DataFrame) -> DataFrame:
+    """Trips by date and hour of their pickup as written, and their mean minutes.
+
+    Pages fetched again count once.  Times are local and without a zone; trips whose
+    pickup is not such a time are left out, and those whose drop-off is not one count
+    without a duration.
+    """
+    trips = decode_trips(split_pages(distinct_pages(pages)), any_as_text=False)
+
+    def instant(field: str) -> Column:
+        written = F.when(F.col(field).rlike(LOCAL_TIME), F.col(field))
+        return written.try_cast("timestamp_ntz")
+
+    times = trips.select(instant("lpep_pickup_datetime").alias("start"), instant("lpep_dropoff_datetime").alias("end"))
+    minutes = F.timestamp_diff("MICROSECOND", F.col("start"), F.col("end")) / 60e6
+    return (
+        times.where("start is not null")
+        .groupBy(F.to_date("start").alias("pickup_date"), F.hour("start").alias("pickup_hour"))
+        .agg(F.count("*").alias("trips"), F.avg(minutes).alias("avg_minutes"))
+    )
+
+
 def page_failures(taxi_pages: DataFrame, stock_envelopes: DataFrame) -> DataFrame:
     """Responses whose body does not parse as the JSON it should be: an array
     for trip pages, an object for stock envelopes."""

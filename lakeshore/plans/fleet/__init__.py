@@ -13,6 +13,7 @@ from lakeshore.plans.fleet.jobs import (
     generate_sensor_events,
     running_alerts_per_car,
     sensor_decode_failures,
+    speeding_episodes,
     top_alerting_drivers,
 )
 
@@ -28,5 +29,6 @@ __all__ = [
     "generate_sensor_events",
     "running_alerts_per_car",
     "sensor_decode_failures",
+    "speeding_episodes",
     "top_alerting_drivers",
 ]

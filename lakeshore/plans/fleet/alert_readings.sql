@@ -7,8 +7,7 @@ WITH messages AS (
 ),
 decoded AS (
   SELECT "offset", "timestamp", value_text,
-         CASE WHEN json_type(j, '$.event_id') = 'VARCHAR' THEN json_extract_string(j, '$.event_id')
-              WHEN json_type(j, '$.event_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract_string(j, '$.event_id') END AS event_id,
+         CASE WHEN json_type(j, '$.event_id') = 'VARCHAR' THEN json_extract_string(j, '$.event_id') END AS event_id,
          CASE WHEN json_type(j, '$.current_time') = 'VARCHAR'
               THEN timezone('UTC', TRY_CAST(json_extract_string(j, '$.current_time') AS TIMESTAMPTZ)) END AS "current_time",
          CASE WHEN json_type(j, '$.car_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.car_id') AS INTEGER) END AS car_id,

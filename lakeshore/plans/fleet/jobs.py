@@ -166,6 +166,11 @@ def car_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.speed_profile(_decoded(spark, tables_dir))
 
 
+def speeding_episodes(spark: SparkSession, tables_dir: str, max_speed: int = 120) -> DataFrame:
+    """Per car, every stretch of readings above the speed limit."""
+    return t.speeding_episodes(_decoded(spark, tables_dir), max_speed)
+
+
 def alert_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched readings counted per alert rule, and in total."""
     return t.rule_counts(_enriched(spark, tables_dir))

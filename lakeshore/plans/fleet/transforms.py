@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 )
 
 from lakeshore.functions import decode_json, hashed_int, round_quotient
-from lakeshore.operators import filter_any_rule, fits_broadcast, salted_left_join, top_k
+from lakeshore.operators import filter_any_rule, fits_broadcast, runs_of_rows, salted_left_join, top_k
 from lakeshore.session import cluster_parallelism
 
 #: A sensor reading as its JSON message carries it.
@@ -262,6 +262,18 @@ def speed_profile(readings: DataFrame) -> DataFrame:
     )
 
 
+def speeding_episodes(readings: DataFrame, max_speed: int = 120, stretch: str = "hour") -> DataFrame:
+    """Every longest stretch in which a car stays above ``max_speed``.
+
+    Readings of a car at the same instant count as one moment at their highest speed,
+    so redelivered messages change nothing; those without car, time or speed are left
+    out.  A moment at ``max_speed`` or below ends an episode, a gap in time does not.
+    """
+    known = readings.where("car_id is not null and `current_time` is not null and speed is not null")
+    moments = known.groupBy("car_id", F.col("`current_time`").alias("at")).agg(F.max("speed").alias("speed"))
+    return runs_of_rows(moments, "car_id", "at", F.col("speed") > max_speed, {"top_speed": "speed"}, stretch)
+
+
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """One row per distinct reading over all six columns, NULL equal to NULL."""
     return readings.dropDuplicates()

@@ -4,6 +4,7 @@ airports and flag delay outliers."""
 from lakeshore.plans.flights.jobs import (
     busiest_airports_from_raw,
     carrier_delay_averages,
+    carrier_delay_percentiles,
     delay_anomalies_all_time,
     delay_anomalies_running,
     flight_cast_failures,
@@ -23,6 +24,7 @@ from lakeshore.plans.flights.jobs import (
 __all__ = [
     "busiest_airports_from_raw",
     "carrier_delay_averages",
+    "carrier_delay_percentiles",
     "delay_anomalies_all_time",
     "delay_anomalies_running",
     "flight_cast_failures",

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.plans.flights import transforms as t
+from lakeshore.session import new_run_dir
 from lakeshore.sources import Lake, read_table
 
 
@@ -280,3 +281,20 @@ def flights_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
             "anomalies_all_time": stages.anomalies_all_time(5.0),
         }
     )
+
+
+def store_delay_summaries(dated: DataFrame, path: str) -> None:
+    """Add or replace the daily delay summaries of the given flights' dates.
+
+    There is one folder for each date; those of other dates are neither read nor changed.
+    """
+    summaries = t.delay_summaries(dated).hint("rebalance", "flight_date")
+    summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("flight_date").parquet(path)
+
+
+def carrier_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 99th percentile of arrival delay per carrier, month and year, from
+    stored daily summaries."""
+    path = f"{new_run_dir(spark, 'carrier_delay_percentiles')}/delay_summaries"
+    store_delay_summaries(_dated(spark, tables_dir), path)
+    return t.delay_percentiles(spark.read.schema("carrier string, flights long, delays binary, flight_date date").parquet(path))

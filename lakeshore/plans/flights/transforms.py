@@ -20,11 +20,11 @@ from lakeshore.operators import (
     whole_group_mean,
 )
 
-#: Raw feed column -> typed column; ``None`` marks the one text column.
+#: Raw feed column -> typed column.
 FEED_COLUMNS = {
     "DayofMonth": "day_of_month",
     "DayOfWeek": "day_of_week",
-    "Carrier": None,
+    "Carrier": "carrier",
     "OriginAirportID": "origin_airport_id",
     "DestAirportID": "dest_airport_id",
     "DepDelay": "dep_delay",
@@ -42,14 +42,17 @@ FLIGHT_COLUMNS = [
     "arr_delay",
 ]
 
-#: The numeric raw columns and their typed names.
-NUMERIC_FEED_COLUMNS = {raw: typed for raw, typed in FEED_COLUMNS.items() if typed}
+#: The numeric raw columns and their typed names; the carrier is text.
+NUMERIC_FEED_COLUMNS = {raw: typed for raw, typed in FEED_COLUMNS.items() if typed != "carrier"}
 
 FEED_LABELS = ("flights", "flights_raw")
 
 CALENDAR_START = dt.date(2020, 1, 1)
 CALENDAR_END = dt.date(2020, 12, 31)
 
+#: Size of a delay summary: the error of its places falls with it, to about 0.1 % here.
+SUMMARY_SIZE = 4096
+
 
 def type_airports(raw: DataFrame) -> DataFrame:
     """Raw airport list -> ``airport_id int, city, state, name``; every row kept."""
@@ -63,7 +66,7 @@ def type_flights(raw: DataFrame) -> DataFrame:
     """
     cols = []
     for raw_name, typed in FEED_COLUMNS.items():
-        cols.append(F.col(raw_name).alias("carrier") if typed is None else lenient_int(raw_name).alias(typed))
+        cols.append((lenient_int(raw_name) if raw_name in NUMERIC_FEED_COLUMNS else F.col(raw_name)).alias(typed))
     return raw.select(*cols)
 
 
@@ -199,3 +202,33 @@ def cast_failures(feeds: dict[str, DataFrame]) -> DataFrame:
     )
     counted = [raw.agg(*aggs).select(F.lit(label).alias("feed"), F.inline(rows)) for label, raw in feeds.items()]
     return reduce(DataFrame.unionByName, counted)
+
+
+def delay_summaries(dated: DataFrame, accuracy: int = SUMMARY_SIZE) -> DataFrame:
+    """Per carrier and flight date: flights with an arrival delay, and a mergeable
+    summary (KLL sketch) of their delays."""
+    delays = dated.where("arr_delay is not null")
+    return delays.groupBy("carrier", "flight_date").agg(
+        F.count("*").alias("flights"), F.kll_sketch_agg_bigint(F.col("arr_delay").cast("long"), F.lit(accuracy)).alias("delays")
+    )
+
+
+def delay_percentiles(summaries: DataFrame, accuracy: int = SUMMARY_SIZE) -> DataFrame:
+    """Median and 99th percentile of arrival delay per carrier, for each month and year,
+    from daily summaries alone.  Each value is a delay that occurred, less than 0.5 % of
+    the group's flights away from the exact place."""
+    periods = F.explode(F.array(F.date_format("flight_date", "yyyy"), F.date_format("flight_date", "yyyy-MM")))
+    merged = (
+        summaries.select("carrier", "flights", "delays", periods.alias("period"))
+        .groupBy("carrier", "period")
+        .agg(F.sum("flights").alias("flights"), F.kll_merge_agg_bigint("delays", F.lit(accuracy)).alias("delays"))
+    )
+    return merged.select(
+        "carrier",
+        "period",
+        "flights",
+        *(
+            F.kll_sketch_get_quantile_bigint("delays", F.lit(share)).cast("int").alias(name)
+            for name, share in (("median_delay", 0.5), ("p99_delay", 0.99))
+        ),
+    )

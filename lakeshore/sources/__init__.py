@@ -1,5 +1,6 @@
 """Readers, writers and message topics."""
 
+from lakeshore.sources.buckets import BucketedTable
 from lakeshore.sources.files import (
     read_table,
     scan_csv,
@@ -18,6 +19,7 @@ from lakeshore.sources.sinks import (
 from lakeshore.sources.topics import Topic
 
 __all__ = [
+    "BucketedTable",
     "Lake",
     "Topic",
     "dataset_key",

@@ -1,0 +1,69 @@
+"""A stored table in buckets, of which a change rewrites only those it touches.
+
+Every change writes its buckets as a new version beside the old ones and then lists
+them.  Readers take each bucket's latest listed version, so they never see half a
+change, and files of buckets that a change does not touch stay as they are.  A change
+that is made again writes the same version over itself.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """Rows of ``schema`` under ``root``; a row's bucket follows from ``columns``."""
+
+    root: str
+    schema: StructType
+    columns: tuple[str, ...]
+    buckets: int = 256
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash(*self.columns), F.lit(self.buckets)))
+
+    def _listed(self, spark: SparkSession, before: int | None) -> dict[int, int]:
+        """The latest version of each bucket, of those below ``before``."""
+        try:
+            listed = spark.read.schema("version int, bucket int").json(f"{self.root}/listed")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        known = listed.where(F.col("version") < before) if before is not None else listed
+        return dict(known.groupBy("bucket").agg(F.max("version")).collect())
+
+    def read(self, spark: SparkSession, before: int | None = None, only: set[int] | None = None) -> DataFrame:
+        """The table, or its state before a version, or only some buckets of it."""
+        found = {b: v for b, v in self._listed(spark, before).items() if only is None or b in only}
+        if not found:
+            return spark.createDataFrame([], self.schema)
+        paths = [f"{self.root}/versions/version={v}/bucket={b}" for b, v in sorted(found.items())]
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def merge(self, rows: DataFrame, version: int, merged) -> None:
+        """Make ``version`` from the buckets that ``rows`` fall into.
+
+        ``merged`` takes their old rows united with the new ones and gives what they
+        hold from now on.
+        """
+        spark = rows.sparkSession
+        touched = {r.bucket for r in self._with_bucket(rows).select("bucket").distinct().collect()}
+        if not touched:
+            return
+        old = self.read(spark, version, touched)
+        now = self._with_bucket(merged(old.unionByName(rows)))
+        # A bucket with very many rows is split into several files.
+        spread = now.hint("rebalance", "bucket")
+        spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(
+            f"{self.root}/versions/version={version}"
+        )
+        schema = StructType([StructField("version", IntegerType()), StructField("bucket", IntegerType())])
+        listed = spark.createDataFrame([(version, b) for b in sorted(touched)], schema).coalesce(1)
+        listed.write.mode("append").json(f"{self.root}/listed")

@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.plans import feeds
+from lakeshore.plans.feeds import jobs
 from lakeshore.plans.feeds import transforms as t
 from lakeshore.plans.sql import plain_sql
+from lakeshore.sources import Topic
+from lakeshore.streaming import drain
 
 from tests.conftest import data_dir
 from tests.sql_check import assert_same_rows
@@ -24,6 +27,9 @@ CASES = [
     (feeds.feed_page_failures, "page_failures"),
     (feeds.distinct_taxi_trips, "distinct_page_trips"),
     (feeds.distinct_stock_bars, "latest_bars"),
+    (feeds.stock_price_trends, "price_trends"),
+    (feeds.taxi_demand_by_hour, "demand_by_hour"),
+    (feeds.publish_stock_bars_typed, "dated_bars"),
 ]
 
 
@@ -77,3 +83,47 @@ def test_latest_bar_wins(spark):
     )
     got = sorted((r[0], r[4]) for r in t.latest_bars(envelopes).collect())
     assert got == [("AAA", 2.0), ("BBB", 5.0)]
+
+
+def _envelopes(spark, fetches):
+    """Made-up envelopes: (fetched_at minute, fetch_id, bars as (ticker, time, close))."""
+    rows = [
+        (f"2024-01-02 10:{minute:02}:00", key, json.dumps({"results": [{"T": a, "t": b, "c": c} for a, b, c in bars]}))
+        for minute, key, bars in fetches
+    ]
+    return spark.createDataFrame(rows, "fetched_at string, fetch_id bigint, body string").withColumn("fetched_at", F.to_timestamp("fetched_at"))
+
+
+def test_price_trends_follow_the_last_fetch(spark):
+    first = [("A", 1, 10.0), ("A", 2, 0.0), ("A", 5, 6), ("a", 1, 1.0), (None, 1, 1.0), ("A", 7, None)]
+    fetches = [(1, 9, first), (2, 3, [("A", 1, 20.0)]), (2, 4, [("A", 1, 30.0), ("A", 1, 40.0)])]
+    wanted = [("A", 1, 40.0, None, None, 40.0), ("A", 2, 0.0, 40.0, -1.0, 20.0), ("A", 5, 6.0, 0.0, None, 3.0), ("a", 1, 1.0, None, None, 1.0)]
+    for again in ([], [(3, 11, [("A", 1, 40.0)])], [(1, 1, first)]):
+        found = t.price_trends(_envelopes(spark, fetches + again), days=2).collect()
+        assert sorted(tuple(r) for r in found) == wanted
+
+
+def test_hours_are_as_written(spark):
+    # Made-up trips over the change to summer time, with unreadable times.
+    times = [
+        ("2024-03-10T02:30:00.000", "2024-03-10T03:30:00"),
+        ("2024-03-10T02:59:59", "2024-03-10T02:29:59.000"),
+        ("2024-03-10T02:00:00", "late"),
+        ("2024-02-30T02:00:00", "2024-03-10T03:30:00"),
+        (2024, None),
+        ("2024-03-10 02:00:00", None),
+        ("2024-03-10T05:00:00", None),
+    ]
+    body = json.dumps([{"lpep_pickup_datetime": a, "lpep_dropoff_datetime": b} for a, b in times])
+    pages = spark.createDataFrame([(1, 0, body), (2, 0, body)], "fetch_id bigint, page_offset bigint, body string")
+    found = sorted((str(r.pickup_date), r.pickup_hour, r.trips, r.avg_minutes) for r in t.demand_by_hour(pages).collect())
+    assert found == [("2024-03-10", 2, 3, 15.0), ("2024-03-10", 5, 1, None)]
+
+
+def test_landing_bars_resumes(spark, sf001, tmp_path):
+    topic = Topic.folder(f"{tmp_path}/topic")
+    for _ in range(2):
+        jobs.publish_bars(spark, sf001, topic)
+        drain(jobs.land_bars(spark, topic, f"{tmp_path}/bars", f"{tmp_path}/checkpoint"))
+    drain(jobs.land_bars(spark, topic, f"{tmp_path}/bars", f"{tmp_path}/checkpoint"))
+    assert spark.read.parquet(f"{tmp_path}/bars").count() == 2 * feeds.stock_bars_typed(spark, sf001).count()
