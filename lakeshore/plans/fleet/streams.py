@@ -47,6 +47,32 @@ def readings_to_files(
     return stream_to_parquet(readings, sink, checkpoint, processing_time=processing_time)
 
 
+def distinct_readings_to_files(
+    spark: SparkSession,
+    sensor_topic: Topic,
+    sink: str,
+    checkpoint: str,
+    allowed_delay: str = "1 hour",
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Land each reading once, unless it is delivered again much later.
+
+    The topic carries each message's arrival time as ``timestamp``.  A repeat that arrives
+    within ``allowed_delay`` of the first is dropped; state holds the readings of about that
+    time only, so a later repeat can land again.  Use
+    :func:`lakeshore.plans.fleet.landing.land_readings` where that must not happen.
+    """
+    messages = sensor_topic.read_stream(spark, fail_on_data_loss=False, max_files_per_trigger=max_files_per_trigger)
+    readings = t.decode_readings(messages, keep=["timestamp"]).withWatermark("timestamp", allowed_delay)
+    names = t.SENSOR_SCHEMA.fieldNames()
+    distinct = readings.dropDuplicatesWithinWatermark(names).select(*(F.col(f"`{c}`") for c in names))
+    return start_stateful(
+        spark, lambda: stream_to_parquet(distinct, sink, checkpoint, processing_time=processing_time), state_partitions
+    )
+
+
 def enrich_to_topic(
     spark: SparkSession,
     sensor_topic: Topic,

@@ -7,6 +7,7 @@ rules are stateless, so the same function serves both.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -109,15 +110,16 @@ def color_dimension(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(COLORS, COLOR_SCHEMA)
 
 
-def decode_readings(messages: DataFrame) -> DataFrame:
-    """Message ``value`` bytes -> the six reading columns, one row per message.
+def decode_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Message ``value`` bytes -> the six reading columns, one row per message, after
+    the columns to ``keep``.
 
     A message that is not a JSON object gives a row of NULLs.  The payload's
     ``current_time`` field is selected by name from the parsed struct straight
     away, so it never meets Spark's ``current_time()`` function.
     """
-    parsed = messages.select(decode_json("value", SENSOR_SCHEMA).alias("r"))
-    return parsed.select(*[F.col("r").getField(f).alias(f) for f in SENSOR_SCHEMA.fieldNames()])
+    parsed = messages.select(*keep, decode_json("value", SENSOR_SCHEMA).alias("r"))
+    return parsed.select(*keep, *[F.col("r").getField(f).alias(f) for f in SENSOR_SCHEMA.fieldNames()])
 
 
 def decode_failures(messages: DataFrame) -> DataFrame:

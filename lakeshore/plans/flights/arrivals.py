@@ -13,24 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lakeshore.plans.flights.transforms import FEED_LABELS, FLIGHT_COLUMNS
-from lakeshore.sources import BucketedTable
+from lakeshore.sources import VersionedTable
 
 #: The delivery that first held a flight, for each feed.
 SINCE = ["flights_since", "flights_raw_since"]
+#: Flights of one weekday and day of month share a bucket, so a delivery of a few days
+#: rewrites few of them.
+BUCKETS = 256
 
 
-def arrivals_table(root: str, flight_schema: StructType) -> BucketedTable:
-    """The table of arrivals under ``root``.  Flights of one weekday and day of month share
-    a bucket, so a delivery of a few days rewrites few of them."""
-    schema = StructType([*flight_schema, *(StructField(name, IntegerType()) for name in SINCE)])
-    return BucketedTable(root, schema, ("day_of_week", "day_of_month"))
+def arrivals_table(root: str, flight_schema: StructType) -> VersionedTable:
+    """The table of arrivals under ``root``."""
+    numbers = [StructField(name, IntegerType()) for name in (*SINCE, "bucket")]
+    return VersionedTable(root, StructType([*flight_schema, *numbers]), "bucket")
 
 
 def _earliest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*FLIGHT_COLUMNS).agg(*(F.min(name).alias(name) for name in SINCE))
+    first = rows.groupBy(*FLIGHT_COLUMNS).agg(*(F.min(name).alias(name) for name in SINCE))
+    return first.withColumn("bucket", F.pmod(F.hash("day_of_week", "day_of_month"), F.lit(BUCKETS)))
 
 
-def add_delivery(table: BucketedTable, flights: DataFrame, flights_raw: DataFrame, delivery: int) -> None:
+def add_delivery(table: VersionedTable, flights: DataFrame, flights_raw: DataFrame, delivery: int) -> None:
     """Take up the typed rows of both feeds that arrived with ``delivery``.
 
     Deliveries are numbered in the order of their first processing.  Earlier ones are not
@@ -40,10 +43,12 @@ def add_delivery(table: BucketedTable, flights: DataFrame, flights_raw: DataFram
     arrived = flights.select(*FLIGHT_COLUMNS, number.alias(SINCE[0]), none.alias(SINCE[1])).unionByName(
         flights_raw.select(*FLIGHT_COLUMNS, none.alias(SINCE[0]), number.alias(SINCE[1]))
     )
-    table.merge(_earliest(arrived), delivery, _earliest)
+    new = _earliest(arrived)
+    old = table.read(flights.sparkSession, delivery, table.folders_of(new))
+    table.write(_earliest(old.unionByName(new)), delivery, whole=True)
 
 
-def status_changes(spark: SparkSession, table: BucketedTable) -> DataFrame:
+def status_changes(spark: SparkSession, table: VersionedTable) -> DataFrame:
     """A row for each flight and delivery that changed its status, the first arrival
     included: ``matched``, or the only feed that has held the flight so far."""
     first, raw = (F.col(name) for name in SINCE)

@@ -1,6 +1,5 @@
 """Readers, writers and message topics."""
 
-from lakeshore.sources.buckets import BucketedTable
 from lakeshore.sources.files import (
     read_table,
     scan_csv,
@@ -17,9 +16,9 @@ from lakeshore.sources.sinks import (
     stream_to_parquet,
 )
 from lakeshore.sources.topics import Topic
+from lakeshore.sources.versions import VersionedTable
 
 __all__ = [
-    "BucketedTable",
     "Lake",
     "Topic",
     "dataset_key",
@@ -33,4 +32,5 @@ __all__ = [
     "stream_parquet",
     "stream_to_console",
     "stream_to_parquet",
+    "VersionedTable",
 ]

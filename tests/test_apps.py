@@ -21,6 +21,7 @@ CASES = [
     (apps.top_installed_apps, "top_installed_listings"),
     (apps.review_sentiment_batch, "sentiment_per_listing"),
     (apps.most_positive_apps, "most_positive_listings"),
+    (apps.store_category_report, "category_report"),
 ]
 
 
