@@ -79,14 +79,15 @@ def mix_sources(
     """Decide how many copies of each document the mix takes.
 
     Returns every row and column of ``documents`` with ``mix``, a struct of
-    ``size`` (words), ``source_size``, ``target`` (of the source) and ``copies``.
+    ``size`` (words), ``source_size``, ``target`` (of the source) and ``copies``; an
+    existing column ``mix`` is replaced.
     NULL texts have no words.  Documents without words are never taken.  Rows
     that repeat an id and its text are taken or left together.
     """
     random = F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{id_column}`"), F.col(f"`{text_column}`")), F.lit((1 << 53) - 1))
     chance = (random + 0.5) / float(1 << 53)
     measured = documents.select(
-        F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"),
+        F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "mix")).alias("row"),
         F.col(f"`{source_column}`").alias("source"),
         word_count(F.col(f"`{text_column}`")).alias("size"),
         (chance / (1 - chance)).alias("odds"),

@@ -9,8 +9,8 @@ windows are full and most documents stay whole.
 
 Every task packs the documents it reads: nothing is shuffled, and at most one
 sequence of each task needs padding.  Full windows are handed to step groups of
-equal size: all windows of a group come from one tier and add up to the same
-number of tokens.
+equal size: all windows of a group come from one tier and one task and add up to the
+same number of tokens.  The last windows of a task that fill no group have none.
 """
 
 from __future__ import annotations
@@ -212,7 +212,8 @@ def pack_documents(
     each piece: the document's id, ``start`` (its ids before the piece),
     ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, the
     piece's ``sequence_id`` and ``offset`` there, the sequence's ``window``
-    length and ``step_group``.  Each id of each document is in exactly one
+    length and ``step_group``, which is NULL for the few windows of a task that are left
+    over.  Each id of each document is in exactly one
     piece, also where rows repeat.  Every sequence fills its window but for one
     in each task, which needs padding.  Other columns are not read.
     """
@@ -223,28 +224,34 @@ def pack_documents(
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, packer = _word_ids(tokenizer_file), Packer(longest)
         # Numbers of a task's sequences follow from its partition, so a repeated task repeats them.
-        number = TaskContext.get().partitionId() << 33
+        number = group = TaskContext.get().partitionId() << 33
+        # Pieces of each tier's group that is not full yet, and how many windows they are.
+        waiting: dict[int, list[tuple]] = {}
         filled: dict[int, int] = {}
         held: dict[int, tuple] = {}
         ready: deque = deque()
         taken = 0
 
         def emit(packed: Iterable) -> None:
-            nonlocal number
+            nonlocal number, group
             for window, pieces in packed:
-                per_group = STEP_WINDOWS * longest // window
-                filled[window] = filled.get(window, 0) + 1
-                group = (filled[window] - 1) // per_group * longest + window
+                own_group = waiting.setdefault(window, [])
                 offset = 0
                 for document, start, length in pieces:
                     key, ids, left = held[document]
                     own = ids[start : start + length]
-                    ready.append((key, start, length, own.tobytes(), len(ids), number, offset, window, group))
+                    own_group.append((key, start, length, own.tobytes(), len(ids), number, offset, window))
                     offset += length
                     held[document] = (key, ids, left - length)
                     if left == length:
                         del held[document]
                 number += 1
+                # Only a task's last window can be short, and it fills no group.
+                filled[window] = filled.get(window, 0) + (offset == window)
+                if offset == window and filled[window] == STEP_WINDOWS * longest // window:
+                    ready.extend((*piece, group) for piece in own_group)
+                    filled[window], waiting[window] = 0, []
+                    group += 1
 
         def rows_out() -> pa.RecordBatch:
             values = [pa.array(x, t) for x, t in zip(zip(*ready), types)]
@@ -266,6 +273,7 @@ def pack_documents(
                 if ready:
                     yield rows_out()
         emit(packer.windows(end=True))
+        ready.extend((*piece, None) for own_group in waiting.values() for piece in own_group)
         if ready:
             yield rows_out()
 

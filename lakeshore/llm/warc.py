@@ -19,6 +19,7 @@ import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -69,6 +70,10 @@ def read_records(stream, wanted=lambda headers: True, payloads: bool = True) ->
     ``wanted`` sees a record's fields as they stand in its headers.  The payload
     is what follows the HTTP headers of a record, or its whole block if it has
     none.  ``payloads=False`` leaves payloads out, which then are not checked.
+
+    The end of a record whose length is missing or no number is not known: the record
+    comes without size and payload and as not ``intact``, and reading goes on at the next
+    line that starts one.
     """
 
     def headers_until_blank(most: int | None = None) -> tuple[dict[str, str], int]:
@@ -82,14 +87,20 @@ def read_records(stream, wanted=lambda headers: True, payloads: bool = True) ->
             found[name.strip().lower()] = value.strip()
         return found, read
 
+    lost = False
     while version := stream.readline():
-        if not version.strip():
-            continue
         if not version.startswith(b"WARC/"):
-            raise ValueError(f"not a WARC record: {version[:40]!r}")
+            if version.strip() and not lost:
+                raise ValueError(f"not a WARC record: {version[:40]!r}")
+            continue
         headers, _ = headers_until_blank()
-        left = int(headers["content-length"])
         fields = {name: _bare(headers.get(header)) for name, header in HEADERS.items()}
+        lost = not headers.get("content-length", "").isdecimal()
+        if lost:
+            if wanted(fields):
+                yield (*fields.values(), None, None, False)
+            continue
+        left = int(headers["content-length"])
         if not wanted(fields):
             while left > 0 and (chunk := stream.read(min(left, SKIPPED))):
                 left -= len(chunk)
@@ -98,7 +109,7 @@ def read_records(stream, wanted=lambda headers: True, payloads: bool = True) ->
         if headers.get("content-type", "").startswith("application/http"):
             http, read = headers_until_blank(left)
             left -= read
-        size = int(http.get("content-length", left))
+        size = int(http["content-length"]) if http.get("content-length", "").isdecimal() else left
         payload, intact = None, None
         if payloads and fields["record_type"] != "revisit":
             payload = stream.read(left)
@@ -110,6 +121,18 @@ def read_records(stream, wanted=lambda headers: True, payloads: bool = True) ->
         yield (*fields.values(), size, payload, intact)
 
 
+def open_store(uri: str, endpoint: str | None = None) -> tuple[pa.fs.FileSystem, str]:
+    """The file system of a folder that Spark writes to, and the folder's path there.
+
+    Spark's ``s3a`` and ``s3n`` addresses are ``s3`` here; ``endpoint`` names a store
+    other than the default one.
+    """
+    scheme, _, rest = uri.partition("://")
+    if scheme in ("s3a", "s3n"):
+        uri = f"s3://{rest}" + (f"?endpoint_override={quote(endpoint, safe='')}" if endpoint else "")
+    return pa.fs.FileSystem.from_uri(uri)
+
+
 @dataclass
 class Archives(InputPartition):
     """Archive files that one task reads."""
@@ -120,6 +143,7 @@ class Archives(InputPartition):
 class WarcReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
+        self.endpoint = options.get("endpoint")
         self.payloads = options.get("payloads", "true").lower() == "true"
         self.accepted: list[tuple[str, frozenset]] = []
 
@@ -142,7 +166,7 @@ class WarcReader(DataSourceReader):
         return all(fields[name] is not None and (not values or fields[name] in values) for name, values in self.accepted)
 
     def partitions(self) -> list[Archives]:
-        store, path = pa.fs.FileSystem.from_uri(self.path)
+        store, path = open_store(self.path, self.endpoint)
         listed = store.get_file_info(pa.fs.FileSelector(path, recursive=True))
         files = sorted((f.path, f.size) for f in listed if f.is_file and not f.base_name.startswith(("_", ".")))
         planned, own, size = [], [], 0
@@ -155,7 +179,7 @@ class WarcReader(DataSourceReader):
         return [*planned, Archives(tuple(own))] if own or not planned else planned
 
     def read(self, partition: Archives) -> Iterator[tuple]:
-        store, _ = pa.fs.FileSystem.from_uri(self.path)
+        store, _ = open_store(self.path, self.endpoint)
         for name in partition.files:
             # Compression follows from the name's ending.
             with store.open_input_stream(name) as stream:
@@ -213,7 +237,9 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
-    return spark.read.format("warc").option("path", path).option("payloads", str(payloads).lower()).load()
+    reader = spark.read.format("warc").option("path", path).option("payloads", str(payloads).lower())
+    endpoint = spark.conf.get("spark.hadoop.fs.s3a.endpoint", None)
+    return (reader.option("endpoint", endpoint) if endpoint else reader).load()
 
 
 def _digests(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

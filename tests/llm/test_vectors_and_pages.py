@@ -10,7 +10,7 @@ import pytest
 from lakeshore.llm import similar_vectors as module
 from lakeshore.llm.nearest_vectors import nearest_vectors
 from lakeshore.llm.similar_vectors import similar_vectors
-from lakeshore.llm.warc import Lines, payload_digest, read_archives, read_records, write_archives
+from lakeshore.llm.warc import Lines, open_store, payload_digest, read_archives, read_records, write_archives
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node string"
 
@@ -126,3 +126,18 @@ def test_unwanted_records_are_passed_over():
     assert [(r[1], r[6]) for r in rows] == [("resource", b"abcd")]
     with pytest.raises(ValueError):
         list(read_records(Lines(io.BytesIO(b"HTTP/1.1 200\r\n"))))
+
+
+@pytest.mark.parametrize("length", ["", "Content-Length: x\r\n"])
+def test_records_without_a_length_are_passed_over(length):
+    # Made-up archive; the broken record stands between two whole ones.
+    whole = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <{}>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    broken = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <b>\r\n{length}\r\nlost\r\ntext\r\n\r\n"
+    found = list(read_records(io.BytesIO((whole.format("a") + broken + whole.format("c")).encode())))
+    assert [row[-2] for row in found] == [b"abc", None, b"abc"] and found[1][-1] is False
+
+
+def test_addresses_of_object_stores():
+    store, path = open_store("s3a://bucket/archives/part", "http://store.example:9000")
+    assert store.type_name == "s3" and path == "bucket/archives/part"
+    assert open_store("file:///archives")[1] == "/archives"
