@@ -135,7 +135,7 @@ def consume_review_stats(
     ``processing_time="1 minute"`` gives a once-a-minute sink; by default the
     query drains what is available and stops.
     """
-    updates = stats_topic.read_stream(spark).select(decode_json("value", REVIEW_STATS_CONSUMER_SCHEMA).alias("s"))
+    updates = stats_topic.read_stream(spark).select(decode_json("value", REVIEW_STATS_CONSUMER_SCHEMA, any_as_text=True).alias("s"))
     return stream_to_parquet(updates.select("s.*"), sink_path, checkpoint, processing_time=processing_time)
 
 
@@ -143,7 +143,7 @@ def watch_review_stats(
     spark: SparkSession, stats_topic: Topic, processing_time: str | None = None
 ) -> StreamingQuery:
     """Print every sentiment update to the console, or go on doing so at an interval."""
-    updates = stats_topic.read_stream(spark).select(decode_json("value", REVIEW_STATS_CONSUMER_SCHEMA).alias("s"))
+    updates = stats_topic.read_stream(spark).select(decode_json("value", REVIEW_STATS_CONSUMER_SCHEMA, any_as_text=True).alias("s"))
     return stream_to_console(updates.select("s.*"), "append", processing_time=processing_time)
 
 

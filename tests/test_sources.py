@@ -25,8 +25,9 @@ def test_json_decode_rules(spark):
     # Made-up payloads: bad text, a mistyped field, a number read as text, another key case.
     texts = ["oops", '{"a":"x","b":"k"}', '{"a":1,"b":159.0}', '{"A":1}']
     df = spark.createDataFrame([(t,) for t in texts], "v string")
-    got = [tuple(r) for r in df.select(decode_json("v", "a int, b string").alias("p")).select("p.a", "p.b").collect()]
-    assert got == [(None, None), (None, "k"), (1, "159.0"), (None, None)]
+    for any_as_text, number in ((True, "159.0"), (False, None)):
+        decoded = df.select(decode_json("v", "a int, b string", any_as_text).alias("p")).select("p.a", "p.b")
+        assert [tuple(r) for r in decoded.collect()] == [(None, None), (None, "k"), (1, number), (None, None)]
 
 
 def test_json_encode_omits_nulls_and_keeps_milliseconds(spark):
