@@ -3,6 +3,7 @@ registry and two dimensions, raise rule-based alerts, generate readings."""
 
 from lakeshore.plans.fleet.jobs import (
     alert_rule_counts,
+    car_logbook,
     car_speed_profile,
     decode_sensor_messages,
     detect_alerts,
@@ -19,6 +20,7 @@ from lakeshore.plans.fleet.jobs import (
 
 __all__ = [
     "alert_rule_counts",
+    "car_logbook",
     "car_speed_profile",
     "decode_sensor_messages",
     "detect_alerts",

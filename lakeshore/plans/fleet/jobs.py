@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.functions import decode_json, encode_json
-from lakeshore.plans.fleet import streams
+from lakeshore.plans.fleet import logbook, streams
 from lakeshore.plans.fleet import transforms as t
 from lakeshore.session import new_run_dir
 from lakeshore.sources import Lake, Topic, scan_parquet_schema, spread_thin_scan
@@ -171,6 +171,11 @@ def speeding_episodes(spark: SparkSession, tables_dir: str, max_speed: int = 120
     return t.speeding_episodes(_decoded(spark, tables_dir), max_speed)
 
 
+def car_logbook(spark: SparkSession, tables_dir: str, max_gap_minutes: float = logbook.MAX_GAP_MINUTES) -> DataFrame:
+    """Every trip of every car: start, end, top speed and distance."""
+    return logbook.trips(_decoded(spark, tables_dir), max_gap_minutes)
+
+
 def alert_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched readings counted per alert rule, and in total."""
     return t.rule_counts(_enriched(spark, tables_dir))

@@ -7,6 +7,7 @@ from lakeshore.plans.flights.jobs import (
     carrier_delay_percentiles,
     delay_anomalies_all_time,
     delay_anomalies_running,
+    explain_unmatched_flights,
     flight_cast_failures,
     flights_batch_run,
     flights_dated,
@@ -27,6 +28,7 @@ __all__ = [
     "carrier_delay_percentiles",
     "delay_anomalies_all_time",
     "delay_anomalies_running",
+    "explain_unmatched_flights",
     "flight_cast_failures",
     "flights_batch_run",
     "flights_dated",

@@ -201,6 +201,11 @@ def unmatched_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.unmatched_per_carrier(t.unmatched(t.reconcile(*_typed_feeds(spark, tables_dir))))
 
 
+def explain_unmatched_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which unmatched flights are one flight with a revised delay, and which a feed lacks."""
+    return t.explain_unmatched(t.unmatched(t.reconcile(*_typed_feeds(spark, tables_dir))))
+
+
 def flights_dated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched flights with their latest 2020 date; overwrites the dated table."""
     lake = Lake.for_dataset(spark, tables_dir)

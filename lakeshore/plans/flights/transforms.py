@@ -6,7 +6,7 @@ import datetime as dt
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions import abs_ratio, latest_date_per_day_pair, lenient_int
@@ -179,6 +179,46 @@ def unmatched_per_carrier(unmatched_rows: DataFrame) -> DataFrame:
     return unmatched_rows.groupBy("source_of_data", "carrier").agg(F.count(F.lit(1)).alias("flights"))
 
 
+def explain_unmatched(unmatched_rows: DataFrame) -> DataFrame:
+    """Unmatched flights, as revisions of one flight or as missing from one feed.
+
+    Two rows, one from each feed, that differ in exactly one of the delays are one
+    flight with a revised delay (``revised``); NULL equals NULL.  A flight in no such
+    pair keeps its feed's name (``only_flights``, ``only_flights_raw``).  Unmatched rows
+    are distinct and never equal across feeds, so rows that share one delay differ in
+    the other, and a group holds at most one row per feed and delay.  All groups of
+    a flight follow from one shuffle on its day, carrier and airports.
+    """
+    same = ["day_of_month", "day_of_week", "carrier", "origin_airport_id", "dest_airport_id"]
+    first, second = FEED_LABELS
+    delays = F.struct("dep_delay", "arr_delay")
+
+    def others(feed: str, delay: str) -> Column:
+        """The feed's rows that agree with a row in this delay."""
+        return F.collect_list(F.when(F.col("source_of_data") == feed, delays)).over(Window.partitionBy(*same, delay))
+
+    def partners(feed: str) -> Column:
+        return F.concat(others(feed, "dep_delay"), others(feed, "arr_delay"))
+
+    is_first = F.col("source_of_data") == first
+    met = unmatched_rows.repartition(*same).select(
+        *same, "dep_delay", "arr_delay", is_first.alias("is_first"), partners(first).alias("in_first"), partners(second).alias("in_second")
+    )
+    pairs = met.where("is_first and size(in_second) > 0").select(
+        *same, F.lit("revised").alias("finding"), "dep_delay", "arr_delay", F.explode("in_second").alias("raw")
+    )
+    pairs = pairs.select(*same, "finding", "dep_delay", "arr_delay", F.col("raw.dep_delay").alias("raw_dep_delay"), F.col("raw.arr_delay").alias("raw_arr_delay"))
+    alone = met.where(F.when(F.col("is_first"), F.size("in_second")).otherwise(F.size("in_first")) == 0)
+    return pairs.unionByName(
+        alone.select(
+            *same,
+            F.when(F.col("is_first"), f"only_{first}").otherwise(f"only_{second}").alias("finding"),
+            *(F.when(F.col("is_first"), F.col(c)).alias(c) for c in ("dep_delay", "arr_delay")),
+            *(F.when(~F.col("is_first"), F.col(c)).alias(f"raw_{c}") for c in ("dep_delay", "arr_delay")),
+        )
+    )
+
+
 def cast_failures(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per feed and numeric raw column: non-NULL raw cells and how many of
     them the lenient integer typing could not read.
