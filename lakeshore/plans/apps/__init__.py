@@ -9,6 +9,7 @@ from lakeshore.plans.apps.jobs import (
     publish_reviews,
     review_sentiment_batch,
     review_sentiment_stream,
+    review_words_by_category,
     store_category_report,
     store_review_stats,
     top_installed_apps,
@@ -22,6 +23,7 @@ __all__ = [
     "publish_reviews",
     "review_sentiment_batch",
     "review_sentiment_stream",
+    "review_words_by_category",
     "store_category_report",
     "store_review_stats",
     "top_installed_apps",

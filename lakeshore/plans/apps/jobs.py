@@ -64,6 +64,11 @@ def store_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.report_per_category(_listings(spark, tables_dir), _reviews(spark, tables_dir))
 
 
+def review_words_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that set complaints apart from other reviews in each store category."""
+    return t.words_per_category(_listings(spark, tables_dir), _reviews(spark, tables_dir))
+
+
 # ---- streams ----------------------------------------------------------------
 
 

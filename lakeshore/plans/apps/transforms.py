@@ -181,18 +181,24 @@ def sentiment_per_hour(reviews: DataFrame, allowed_delay: str = "1 hour") -> Dat
     return figures.withColumn("hour_start", F.col("hour.start")).select(*HOURLY_SENTIMENT_SCHEMA.fieldNames())
 
 
-def report_per_category(listings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per category: apps, installs, mean rating and reviews of each sentiment.
-
-    An app counts by one listing, the one with the most reviews (NULL and NaN last), ties
-    going to the first by its other columns.  Reviews are counted per app before they meet
-    the listings.  Reviews of unlisted apps are left out; apps without a name have none.
-    """
+def chosen_listings(listings: DataFrame) -> DataFrame:
+    """One listing per app: the one with the most reviews (NULL and NaN last), ties going
+    to the first by its other columns."""
     most = F.when(~F.isnan("reviews"), F.col("reviews"))
     others = [c for c in APP_COLUMNS if c not in ("application_name", "reviews")]
     # The least of these structs: NULL sorts first, as it should among the other columns.
     rank = F.struct(most.isNull().alias("none"), (-most).alias("fewer"), *others)
-    apps = listings.groupBy("application_name").agg(F.min(rank).alias("listing")).select("application_name", "listing.*")
+    return listings.groupBy("application_name").agg(F.min(rank).alias("listing")).select("application_name", "listing.*")
+
+
+def report_per_category(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per category: apps, installs, mean rating and reviews of each sentiment.
+
+    An app counts by one listing (:func:`chosen_listings`).  Reviews are counted per app
+    before they meet the listings.  Reviews of unlisted apps are left out; apps without a
+    name have none.
+    """
+    apps = chosen_listings(listings)
     counts = reviews.groupBy("application_name").agg(*conditional_counts("sentiment_rank", {"positive": 1, "neutral": 0, "negative": -1}))
     rating = to_double("rating")
     return (
@@ -207,6 +213,27 @@ def report_per_category(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def words_per_category(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How much more often complaints hold a word than other reviews, per category.
+
+    A word is a run of letters and combining marks in lower case and counts once a
+    review; a review that repeats unchanged counts once.  ``excess`` is the word's share
+    of the category's negative reviews minus its share of the others, NULL if the
+    category lacks either kind.  An app's category is that of its chosen listing.
+    """
+    categories = chosen_listings(listings).select("application_name", "category")
+    told = reviews.distinct().join(categories, "application_name")
+    negative = F.col("sentiment_rank") == -1
+    totals = told.groupBy(F.col("category").alias("_category")).agg(F.count_if(negative).alias("_negative"), F.count_if(~negative).alias("_other"))
+    runs = F.regexp_extract_all("translated_review", F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    words = told.select("category", "sentiment_rank", F.explode(F.array_distinct(F.transform(runs, F.lower))).alias("word"))
+    counts = words.groupBy("category", "word").agg(F.count_if(negative).alias("negative_reviews"), F.count_if(~negative).alias("other_reviews"))
+    excess = F.try_divide("negative_reviews", "_negative") - F.try_divide("other_reviews", "_other")
+    return counts.join(totals, F.col("category").eqNullSafe(F.col("_category"))).select(
+        "category", "word", "negative_reviews", "other_reviews", excess.alias("excess")
+    )
+
+
 def with_listings(stats: DataFrame, listings: DataFrame) -> DataFrame:
     """Inner-join per-app figures to the cleaned listings on the app name;
     an app with k listings gives k rows."""

@@ -15,6 +15,7 @@ from lakeshore.plans.flights.jobs import (
     flights_unmatched,
     ingest_airports,
     ingest_flights,
+    predict_arrival_delay,
     reconcile_flight_feeds,
     top_departure_airports,
     top_routes,
@@ -36,6 +37,7 @@ __all__ = [
     "flights_unmatched",
     "ingest_airports",
     "ingest_flights",
+    "predict_arrival_delay",
     "reconcile_flight_feeds",
     "top_departure_airports",
     "top_routes",

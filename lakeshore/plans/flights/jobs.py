@@ -20,6 +20,7 @@ and continue from the stored copy, overwriting on every rerun:
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -28,6 +29,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.plans.flights import forecast
 from lakeshore.plans.flights import transforms as t
 from lakeshore.session import new_run_dir
 from lakeshore.sources import Lake, read_table
@@ -240,6 +242,12 @@ def carrier_delay_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.carrier_averages(_dated(spark, tables_dir))
 
 
+def predict_arrival_delay(spark: SparkSession, tables_dir: str, split_date: dt.date = forecast.SPLIT_DATE) -> DataFrame:
+    """The arrival delay to expect of every flight from ``split_date`` on."""
+    columns = [*t.FLIGHT_COLUMNS, "flight_date", "predicted_delay"]
+    return forecast.predict_arrivals(flights_dated(spark, tables_dir), split_date).select(*columns)
+
+
 def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten origin-destination pairs with the most dated flights."""
     return t.rank_routes(_dated(spark, tables_dir))
