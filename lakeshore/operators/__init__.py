@@ -10,7 +10,7 @@ from lakeshore.operators.relational import (
 )
 from lakeshore.operators.runs import runs_of_rows
 from lakeshore.operators.sets import PRESENCE, feed_presence, only_in, present_in_both
-from lakeshore.operators.windows import running_mean, whole_group_mean
+from lakeshore.operators.windows import running_mean, spread_for_windows, whole_group_mean
 
 __all__ = [
     "PRESENCE",
@@ -28,6 +28,7 @@ __all__ = [
     "running_mean",
     "runs_of_rows",
     "salted_left_join",
+    "spread_for_windows",
     "top_k",
     "whole_group_mean",
 ]

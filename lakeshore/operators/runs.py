@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.operators.windows import spread_for_windows
+
 
 def runs_of_rows(
     rows: DataFrame, key: str, time: str, condition: Column, greatest: Mapping[str, str], stretch: str = "hour"
@@ -26,10 +28,12 @@ def runs_of_rows(
     """
     met = F.coalesce(condition, F.lit(False))
     marked = rows.select(key, time, *set(greatest.values()), met.alias("_met"), F.date_trunc(stretch, time).alias("_stretch"))
-    within = Window.partitionBy(key, "_stretch")
+    in_time = Window.partitionBy(key, "_stretch").orderBy(time)
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    breaks = F.count_if(~F.col("_met"))
     # Rows share a number from one row that breaks the condition to the next.
-    numbered = marked.withColumn("_run", F.count_if(~F.col("_met")).over(within.orderBy(time))).withColumn(
-        "_last", F.max("_run").over(within)
+    numbered = spread_for_windows(marked, key, "_stretch").select(
+        "*", breaks.over(in_time).alias("_run"), breaks.over(whole).alias("_last")
     )
     pieces = numbered.groupBy(key, "_stretch", "_run", "_last").agg(
         F.min(F.when(F.col("_met"), F.col(time))).alias("started_at"),
@@ -44,7 +48,7 @@ def runs_of_rows(
     in_order = Window.partitionBy(key).orderBy("_stretch", "_run")
     goes_on = (F.col("_run") == 0) & (F.lag("moments").over(in_order) > 0)
     joined = (
-        pieces.where(at_border)
+        spread_for_windows(pieces.where(at_border), key)
         .withColumn("_new", ~F.coalesce(goes_on, F.lit(False)))
         .withColumn("_joined", F.count_if("_new").over(in_order))
         .groupBy(key, "_joined")

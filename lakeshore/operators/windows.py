@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.joins import broadcast_if_small
+from lakeshore.session import cluster_parallelism
 
 #: Averages up to this many rows (about 50 bytes each) are broadcast.
 MEAN_BROADCAST_ROWS = 500_000
+#: Partitions for windows over many rows, for each task the cluster runs at once.
+PARTITIONS_PER_SLOT = 16
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> list:
@@ -45,3 +48,15 @@ def whole_group_mean(df: DataFrame, by: list[str], value: str, name: str) -> Dat
     means = broadcast_if_small(df.groupBy(*by).agg(F.avg(value).alias(name)), MEAN_BROADCAST_ROWS).alias("_m")
     d = df.alias("_d")
     return d.join(means, _null_safe_on(d, means, by), "inner").select(*[d[c] for c in df.columns], means[name])
+
+
+def spread_for_windows(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``rows`` by ``keys``, which windows and groups partition by next, into many small partitions.
+
+    Adaptive execution joins shuffle partitions up to a size on disk.  Short rows pack so
+    well there that sorting and numbering them takes a hundred times that size in memory.
+    A given number of partitions is left as it is.
+    """
+    spark = rows.sparkSession
+    number = max(int(spark.conf.get("spark.sql.shuffle.partitions")), PARTITIONS_PER_SLOT * cluster_parallelism(spark))
+    return rows.repartition(number, *keys)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.operators import spread_for_windows
+
 #: A longer pause ends a trip.
 MAX_GAP_MINUTES = 30
 _HOUR = 3_600_000_000
@@ -37,7 +39,8 @@ def trips(readings: DataFrame, max_gap_minutes: float = MAX_GAP_MINUTES, stretch
     in_time = within.orderBy("at")
     pause = F.col("micros") - F.lag("micros").over(in_time)
     numbered = (
-        moments.withColumn("_pause", pause)
+        spread_for_windows(moments, "car_id", "_stretch")
+        .withColumn("_pause", pause)
         .withColumn("_driven", F.when(F.col("_pause") <= gap, _distance(F.lag("speed").over(in_time), F.col("speed"), F.col("_pause"))))
         .withColumn("_piece", F.count_if(F.col("_pause") > gap).over(in_time))
         .withColumn("_last", F.max("_piece").over(within))
@@ -59,7 +62,7 @@ def trips(readings: DataFrame, max_gap_minutes: float = MAX_GAP_MINUTES, stretch
     in_order = Window.partitionBy("car_id").orderBy("started_at")
     pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
     joined = (
-        pieces.where(at_border)
+        spread_for_windows(pieces.where(at_border), "car_id")
         .withColumn("_pause", pause)
         .withColumn("_goes_on", F.coalesce(F.col("_pause") <= gap, F.lit(False)))
         .withColumn("_between", _distance(F.lag("_last_speed").over(in_order), F.col("_first_speed"), F.col("_pause")))

@@ -8,9 +8,11 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshore.plans import fleet
 from lakeshore.plans.fleet import transforms as t
+from lakeshore.plans.fleet.logbook import trips
 from lakeshore.plans.sql import plain_sql
 
 from tests.conftest import data_dir
@@ -48,6 +50,17 @@ def test_episodes_equal_a_plain_walk(spark, stretch):
     assert sorted(tuple(r) for r in found.collect()) == _expected(rows)
 
 
+@pytest.mark.parametrize("find", [t.speeding_episodes, trips])
+def test_windows_meet_few_rows_at_once(spark, find):
+    """However well short rows pack, no task sorts and numbers a large share of them."""
+    readings = spark.range(4000).selectExpr(
+        "cast(id % 2000 as int) as car_id", "timestamp_seconds(1715000000 + id) as `current_time`", "130 as speed"
+    )
+    per_task = find(readings).groupBy(F.spark_partition_id().alias("task")).count()
+    total, most = per_task.agg(F.sum("count"), F.max("count")).first()
+    assert total >= 2000 and most < total / 20
+
+
 def test_no_readings(spark):
     assert t.speeding_episodes(spark.createDataFrame([], SCHEMA)).count() == 0
 
