@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
@@ -29,8 +29,8 @@ LANDED_SCHEMA = StructType(
         StructField("received_at", TimestampType()),
     ]
 )
-#: Readings of a micro-batch up to this many are sent to the landed ones.
-BATCH_BROADCAST_ROWS = 500_000
+#: Fingerprints of repeated readings up to this many (about 50 bytes each) are broadcast.
+REPEATS_BROADCAST_ROWS = 1_000_000
 
 
 def readings_table(root: str) -> VersionedTable:
@@ -44,31 +44,58 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root}/quarantine").drop("batch")
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each distinct reading of some messages, with the offset and arrival of its first."""
+def readings_of(messages: DataFrame) -> DataFrame:
+    """The readings among some messages, one row per message, with a fingerprint.
+
+    Equal readings have equal fingerprints; different ones hardly ever do.
+    """
     readings = t.decode_readings(messages, keep=["offset", "timestamp"])
     readable = reduce(lambda a, b: a | b, (F.col(f"`{c}`").isNotNull() for c in READING))
-    first = F.min(F.struct("offset", "timestamp")).alias("first")
-    distinct = readings.where(readable).groupBy(*(F.col(f"`{c}`") for c in READING)).agg(first)
-    return distinct.select(
+    return readings.where(readable).select(
         F.to_date("`current_time`").alias("reading_date"),
-        *(F.col(f"`{c}`") for c in READING),
-        F.col("first.offset").alias("first_offset"),
-        F.col("first.timestamp").alias("received_at"),
+        *_fields(),
+        F.col("offset").alias("first_offset"),
+        F.col("timestamp").alias("received_at"),
+        _fingerprint(),
     )
 
 
+def _fields() -> list[Column]:
+    return [F.col(f"`{c}`") for c in READING]
+
+
+def _fingerprint() -> Column:
+    return F.xxhash64(*_fields()).alias("fingerprint")
+
+
+def first_deliveries(readings: DataFrame) -> DataFrame:
+    """Each distinct reading, with the offset and arrival of its first delivery."""
+    first = F.min(F.struct("first_offset", "received_at")).alias("first")
+    return readings.groupBy("reading_date", *_fields()).agg(first).select("reading_date", *_fields(), "first.*")
+
+
 def _not_among(new: DataFrame, old: DataFrame) -> DataFrame:
     """The readings of ``new`` that ``old`` does not hold, NULL equal to NULL."""
+    return new.join(old, reduce(and_, (new[c].eqNullSafe(old[c]) for c in READING)), "left_anti")
+
 
-    def same(a: DataFrame, b: DataFrame):
-        return reduce(and_, (a[c].eqNullSafe(b[c]) for c in READING))
+def possible_repeats(readings: DataFrame, landed: DataFrame) -> DataFrame:
+    """Fingerprints that stand more than once in a batch and what has landed."""
+    prints = readings.select("fingerprint").unionAll(landed.select(_fingerprint()))
+    return prints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
 
-    # The landed days are large and the batch is not: only what both hold is shuffled.
-    asked = broadcast_if_small(new.select(*(F.col(f"`{c}`") for c in READING)), BATCH_BROADCAST_ROWS)
-    seen = old.select(*(F.col(f"`{c}`") for c in READING))
-    seen = seen.join(asked, same(seen, asked), "left_semi")
-    return new.join(seen, same(new, seen), "left_anti")
+
+def not_landed(readings: DataFrame, landed: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The first delivery of each reading that has not landed.
+
+    Most readings come once.  Whole readings are compared only among those whose
+    fingerprint is one of ``repeats``.
+    """
+    repeats = broadcast_if_small(repeats, REPEATS_BROADCAST_ROWS)
+    once = readings.join(repeats, "fingerprint", "left_anti").drop("fingerprint")
+    again = first_deliveries(readings.join(repeats, "fingerprint", "left_semi"))
+    known = landed.select(*_fields(), _fingerprint()).join(repeats, "fingerprint", "left_semi")
+    return once.unionByName(_not_among(again, known))
 
 
 def land_readings(
@@ -93,10 +120,12 @@ def land_readings(
         t.decode_failures(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch={number}")
         # Even numbers are batches; the merge that may follow has the odd one after it.
         version = 2 * number
-        new = first_deliveries(batch).persist()
-        old = table.read(spark, version, table.folders_of(new))
-        table.write(_not_among(new, old), version)
-        new.unpersist()
+        readings = readings_of(batch).persist()
+        landed = table.read(spark, version, table.folders_of(readings))
+        repeats = possible_repeats(readings, landed).persist()
+        table.write(not_landed(readings, landed, repeats), version)
+        repeats.unpersist()
+        readings.unpersist()
         table.merge_parts(spark, version + 1, most_parts)
 
     messages = sensor_topic.read_stream(spark, fail_on_data_loss=False, max_files_per_trigger=max_files_per_trigger)

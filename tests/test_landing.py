@@ -56,6 +56,20 @@ def test_each_reading_lands_once_however_late_it_repeats(spark, tmp_path):
     assert table.read(spark).count() == 7
 
 
+def test_only_possible_repeats_are_compared_whole(spark):
+    """Made-up messages: reading 0 comes twice, reading 1 has landed, the others are new."""
+
+    def readings(sent):
+        rows = [(offset, START, json.dumps(_reading(i)).encode()) for offset, i in sent]
+        return landing.readings_of(spark.createDataFrame(rows, MESSAGES))
+
+    batch, landed = readings([(100 + i, i) for i in range(50)] + [(99, 0)]), readings([(1, 1), (2, 60)])
+    repeats = landing.possible_repeats(batch, landed)
+    assert sorted(r.event_id for r in batch.join(repeats, "fingerprint", "left_semi").collect()) == ["e0", "e0", "e1"]
+    new = landing.not_landed(batch, landed, repeats).collect()
+    assert sorted((r.first_offset, r.event_id) for r in new) == [(99, "e0"), *((100 + i, f"e{i}") for i in range(2, 50))]
+
+
 def test_a_repeated_version_is_not_written_again(spark, tmp_path):
     rows = spark.createDataFrame([(1, 1), (2, None)], "x int, part int")
     table = VersionedTable(str(tmp_path), rows.schema, "part")
