sensor_readings_to_lake: decode each landed batch once

Symptom: Landing the sensor topic spent most of its CPU time on parsing JSON, and read every batch of messages twice.
Evidence: The quarantine and the readings each scanned and decoded the batch; the filter on the readings was pushed below the decoding and parsed each message again. These stages took about 100 of 142 CPU seconds of the tasks at 1.3 million messages.
Fix: A batch is decoded into one kept table, from which both the quarantine and the readings are taken. The text stays there only for messages without a reading, so the kept table does not grow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1319 -> 1035 s, shuffle 1.98 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 11.73 -> 10.53 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5505 -> 3892 s, shuffle 11.88 -> 11.88 GB, spill 0.00 -> 0.00 GB, read 70.32 -> 63.14 GB, longest task 60 -> 43 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1244 -> 1028 s, shuffle 1.98 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 11.73 -> 10.53 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -47,11 +47,11 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def readings_of(messages: DataFrame) -> DataFrame:
     """The readings among some messages, one row per message, with a fingerprint.
 
-    Equal readings have equal fingerprints; different ones hardly ever do.
+    Equal readings have equal fingerprints; different ones hardly ever do.  Messages from
+    ``decode_messages`` are not decoded again.
     """
-    readings = t.decode_readings(messages, keep=["offset", "timestamp"])
-    readable = reduce(lambda a, b: a | b, (F.col(f"`{c}`").isNotNull() for c in READING))
-    return readings.where(readable).select(
+    readings = messages if "event_id" in messages.columns else t.decode_readings(messages, keep=["offset", "timestamp"])
+    return readings.where(t.has_reading()).select(
         F.to_date("`current_time`").alias("reading_date"),
         *_fields(),
         F.col("offset").alias("first_offset"),
@@ -117,15 +117,17 @@ def land_readings(
     table = readings_table(root)
 
     def land(batch: DataFrame, number: int) -> None:
-        t.decode_failures(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch={number}")
+        # Each message is read and decoded once, for the quarantine and all steps below.
+        decoded = t.decode_messages(batch).persist()
+        t.decode_failures(decoded).write.mode("overwrite").parquet(f"{root}/quarantine/batch={number}")
         # Even numbers are batches; the merge that may follow has the odd one after it.
         version = 2 * number
-        readings = readings_of(batch).persist()
+        readings = readings_of(decoded)
         landed = table.read(spark, version, table.folders_of(readings))
         repeats = possible_repeats(readings, landed).persist()
         table.write(not_landed(readings, landed, repeats), version)
         repeats.unpersist()
-        readings.unpersist()
+        decoded.unpersist()
         table.merge_parts(spark, version + 1, most_parts)
 
     messages = sensor_topic.read_stream(spark, fail_on_data_loss=False, max_files_per_trigger=max_files_per_trigger)

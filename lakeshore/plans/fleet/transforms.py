@@ -122,11 +122,28 @@ def decode_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parsed.select(*keep, *[F.col("r").getField(f).alias(f) for f in SENSOR_SCHEMA.fieldNames()])
 
 
+def has_reading() -> Column:
+    """Whether a decoded message has any reading column filled."""
+    return reduce(or_, [F.col(f"`{f}`").isNotNull() for f in SENSOR_SCHEMA.fieldNames()])
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Messages with their six reading columns; ``value`` stays only where there is no reading.
+
+    :func:`decode_failures` takes them as they are, so a batch that is kept in this form is
+    decoded once for its readings and its failures.
+    """
+    decoded = decode_readings(messages, keep=["offset", "timestamp", "value"])
+    return decoded.withColumn("value", F.when(~has_reading(), F.col("value")))
+
+
 def decode_failures(messages: DataFrame) -> DataFrame:
-    """Messages whose decoded reading has every column NULL."""
-    parsed = messages.withColumn("_r", decode_json("value", SENSOR_SCHEMA))
-    readable = reduce(or_, [F.col("_r").getField(f).isNotNull() for f in SENSOR_SCHEMA.fieldNames()])
-    return parsed.where(~readable).select(
+    """Messages whose decoded reading has every column NULL.
+
+    They may come from :func:`decode_messages`, or are decoded here.
+    """
+    decoded = messages if "event_id" in messages.columns else decode_messages(messages)
+    return decoded.where(~has_reading()).select(
         "offset", "timestamp", F.col("value").cast("string").alias("value_text")
     )
 

@@ -70,6 +70,23 @@ def test_only_possible_repeats_are_compared_whole(spark):
     assert sorted((r.first_offset, r.event_id) for r in new) == [(99, "e0"), *((100 + i, f"e{i}") for i in range(2, 50))]
 
 
+def test_a_kept_batch_is_decoded_once(spark):
+    """Made-up messages: a reading, text that is none, an empty object, no value, and one filled field."""
+    values = [json.dumps(_reading(1)).encode(), b"junk", b"{}", None, b'{"rpm": 5}']
+    messages = spark.createDataFrame([(i, START, v) for i, v in enumerate(values)], MESSAGES)
+    decoded = t.decode_messages(messages).persist()
+    readings, failures = landing.readings_of(decoded), t.decode_failures(decoded)
+    assert sorted(readings.collect(), key=str) == sorted(landing.readings_of(messages).collect(), key=str)
+    assert sorted((r.offset, r.value_text) for r in failures.collect()) == [(1, "junk"), (2, "{}"), (3, None)]
+    assert sorted(failures.collect(), key=str) == sorted(t.decode_failures(messages).collect(), key=str)
+    for kept in (readings, failures):
+        plan = kept._jdf.queryExecution().optimizedPlan().toString()
+        assert "InMemoryRelation" in plan and "from_json" not in plan.partition("InMemoryRelation")[0]
+    # Texts of readings are not kept with them.
+    assert decoded.where("value is not null").count() == 2
+    decoded.unpersist()
+
+
 def test_a_repeated_version_is_not_written_again(spark, tmp_path):
     rows = spark.createDataFrame([(1, 1), (2, None)], "x int, part int")
     table = VersionedTable(str(tmp_path), rows.schema, "part")
