@@ -114,12 +114,11 @@ def decode_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Message ``value`` bytes -> the six reading columns, one row per message, after
     the columns to ``keep``.
 
-    A message that is not a JSON object gives a row of NULLs.  The payload's
-    ``current_time`` field is selected by name from the parsed struct straight
-    away, so it never meets Spark's ``current_time()`` function.
+    A message that is not a JSON object gives a row of NULLs.
     """
-    parsed = messages.select(*keep, decode_json("value", SENSOR_SCHEMA).alias("r"))
-    return parsed.select(*keep, *[F.col("r").getField(f).alias(f) for f in SENSOR_SCHEMA.fieldNames()])
+    # As rows of their own, the readings are parsed before any filter on them.  A filter on
+    # fields of a column would be moved below it and parse the message again for each field.
+    return messages.select(*keep, F.inline(F.array(decode_json("value", SENSOR_SCHEMA))))
 
 
 def has_reading() -> Column:

@@ -157,3 +157,15 @@ def test_fleet_dimensions_content(spark, tmp_path):
     assert models == sorted(t.MODELS) and colors == sorted(t.COLORS)
     assert dims["car_models"].columns == ["modelId", "carBrand", "carModel"]
     assert dims["car_colors"].columns == ["colorId", "colorName"]
+
+
+def test_a_filter_on_readings_does_not_parse_messages_again(spark):
+    """Made-up messages: one too fast, one slow, two without a reading."""
+    values = [b'{"speed": 150, "gear": 5}', b'{"speed": 30, "gear": 1}', b"junk", None]
+    messages = spark.createDataFrame(list(enumerate(values)), "offset long, value binary")
+    readings = t.decode_readings(messages, keep=["offset"])
+    assert [r.speed for r in readings.orderBy("offset").collect()] == [150, 30, None, None]
+    fast = readings.where("speed > 120 or rpm > 6000 or gear > 5")
+    assert [r.offset for r in fast.collect()] == [0]
+    filters = [line for line in fast._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("from_json" in line for line in filters)
